@@ -72,4 +72,5 @@ def date_id(col) -> Column:
 
 
 def lit_date(day: dt.date) -> Column:
-    return F.lit(day).cast("date")
+    """A DATE literal; ISO text keeps years before 1000 intact."""
+    return F.lit(day.isoformat()).cast("date")

@@ -107,6 +107,61 @@ STAGING_TABLES: tuple[str, ...] = tuple(STAGING_DDL)
 
 
 def columns(table: str) -> list[str]:
-    """Column names of a staging table, in declared order."""
-    parts = re.split(r",\s*(?![^()]*\))", STAGING_DDL[table])
+    """Column names of a staging or document table, in declared order."""
+    parts = re.split(r",\s*(?![^()]*\))", {**STAGING_DDL, **DOCUMENT_DDL}[table])
     return [part.strip().split(" ")[0] for part in parts]
+
+# Documents the stock report reads besides the extracts above: sales and
+# purchase orders, reservations, lots, credit memos and companies.  A landing
+# folder may hold them under these names.
+DOCUMENT_DDL: dict[str, str] = {
+    "companies": ("id string, system_row_version bigint, name string, display_name string, " + AUDIT),
+    "sales_headers": (
+        "company_name string, system_row_version bigint, document_type string, no string, "
+        "status string, location_code string, sell_to_customer_no string, order_date string, " + AUDIT),
+    "sales_lines": (
+        "company_name string, system_row_version bigint, document_type string, document_no string, "
+        "line_no bigint, type string, no string, variant_code string, location_code string, "
+        "quantity decimal(38,20), outstanding_quantity decimal(38,20), unit_price decimal(38,20), "
+        + AUDIT),
+    "purchase_headers": (
+        "company_name string, system_row_version bigint, document_type string, no string, "
+        "status string, lsc_retail_status string, location_code string, buy_from_vendor_no string, "
+        "order_date string, " + AUDIT),
+    "purchase_lines": (
+        "company_name string, system_row_version bigint, document_type string, document_no string, "
+        "line_no bigint, type string, no string, variant_code string, location_code string, "
+        "quantity decimal(38,20), outstanding_quantity decimal(38,20), unit_cost_lcy decimal(38,20), "
+        "unit_price_lcy decimal(38,20), " + AUDIT),
+    "reservation_entries": (
+        "company_name string, system_row_version bigint, entry_no bigint, positive string, "
+        "item_no string, variant_code string, location_code string, quantity decimal(38,20), "
+        "source_type string, source_id string, " + AUDIT),
+    "lot_information": (
+        "company_name string, system_row_version bigint, item_no string, variant_code string, "
+        "lot_no string, qc_required string, last_location_code string, quantity decimal(38,20), "
+        + AUDIT),
+    "credit_memo_headers": (
+        "company_name string, system_row_version bigint, no string, store_no string, "
+        "location_code string, posting_date string, sell_to_customer_no string, "
+        "amount decimal(38,20), gross_profit decimal(38,20), inv_discount_amount decimal(38,20), "
+        + AUDIT),
+    "credit_memo_lines": (
+        "company_name string, system_row_version bigint, document_no string, line_no bigint, "
+        "type string, no string, variant_code string, location_code string, "
+        "quantity decimal(38,20), amount decimal(38,20), posting_date string, " + AUDIT),
+}
+
+KEYS.update({
+    "companies": ("name",),
+    "sales_headers": ("company_name", "document_type", "no"),
+    "sales_lines": ("company_name", "document_type", "document_no", "line_no"),
+    "purchase_headers": ("company_name", "document_type", "no"),
+    "purchase_lines": ("company_name", "document_type", "document_no", "line_no"),
+    "reservation_entries": ("company_name", "entry_no", "positive"),
+    "lot_information": ("company_name", "item_no", "variant_code", "lot_no"),
+    "credit_memo_headers": ("company_name", "no"),
+    "credit_memo_lines": ("company_name", "document_no", "line_no"),
+})
+
+ALL_DDL: dict[str, str] = {**STAGING_DDL, **DOCUMENT_DDL}

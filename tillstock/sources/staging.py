@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstock.sources.schemas import STAGING_DDL
+from tillstock.sources.schemas import ALL_DDL, STAGING_DDL
 
 
 def staging_path(base_dir: str, table: str) -> str:
@@ -14,7 +14,12 @@ def staging_path(base_dir: str, table: str) -> str:
 
 def read_staging(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read one staging table under ``base_dir`` with its declared schema."""
-    return spark.read.schema(STAGING_DDL[table]).parquet(staging_path(base_dir, table))
+    return spark.read.schema(ALL_DDL[table]).parquet(staging_path(base_dir, table))
+
+
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """A typed, empty staging or document table."""
+    return spark.createDataFrame([], ALL_DDL[table])
 
 
 class Staging:
