@@ -307,3 +307,7 @@ def active_stock_filter(spark, staging_dir, settings: Settings = DEFAULT):
 
 def current_stock(spark, staging_dir, settings: Settings = DEFAULT):
     return reports.current_stock(_inp(spark, staging_dir, settings))
+
+
+def item_version_history(spark, staging_dir):
+    return loads.item_version_history(spark, staging_dir)

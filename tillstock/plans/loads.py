@@ -185,3 +185,20 @@ def run_silver_loads(spark: SparkSession, staging_dir: str, warehouse: str | Non
 def load_table(spark: SparkSession, staging_dir: str, table: str) -> DataFrame:
     """The conformed table after loading every batch of ``staging_dir``."""
     return run_load(spark, staging_dir, table).result
+
+
+# Item cards with the version in the key: every version is kept as its own
+# row, and a replayed version overwrites itself.
+ITEM_HISTORY = LoadSpec("item_cards", MergeSpec(
+    keys=("company_name", "no", "system_row_version"), mode="overwrite", columns=_cols("item_cards")))
+
+
+def item_version_history(spark: SparkSession, staging_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every version of every item card, flagged current for the highest one."""
+    from pyspark.sql import Window
+    warehouse = warehouse or warehouse_for(spark, staging_dir)
+    table = VersionedTable(spark, f"{warehouse.rstrip('/')}/history/item_cards")
+    staging = read_staging(spark, staging_dir, "item_cards")
+    versions = apply_batches(spark, staging, ITEM_HISTORY, table).result
+    top = F.max("system_row_version").over(Window.partitionBy("company_name", "no"))
+    return versions.withColumn("is_current", F.col("system_row_version") == top)
