@@ -311,3 +311,17 @@ def current_stock(spark, staging_dir, settings: Settings = DEFAULT):
 
 def item_version_history(spark, staging_dir):
     return loads.item_version_history(spark, staging_dir)
+
+
+# ---------------------------------------------------------------- snapshots
+
+def weekly_closing_stock(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import snapshots
+    path = f"{loads.warehouse_for(spark, staging_dir)}/snapshots/weekly_closing_stock"
+    return snapshots.write_weekly_closing_stock(_inp(spark, staging_dir, settings), path)
+
+
+def closing_stock_pivot(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import snapshots
+    inp = _inp(spark, staging_dir, settings)
+    return snapshots.closing_stock_pivot(snapshots.weekly_closing_stock(inp), inp)
