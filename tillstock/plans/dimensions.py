@@ -28,7 +28,7 @@ ITEM_COLUMNS = ("company_name", "system_row_version", "no", "description", "base
 
 def _keys_of(inp: Inputs, table: str, skey: str, on: dict[str, str]) -> DataFrame:
     """Surrogate keys from the conformed table, renamed to the joining columns."""
-    conformed = load_table(inp.spark, inp.staging_dir, table)
+    conformed = load_table(inp.spark, inp.staging_dir, table, refresh=False)
     return conformed.select(skey, *[F.col(src).alias(dst) for dst, src in on.items()])
 
 

@@ -150,13 +150,27 @@ def _empty(spark: SparkSession, staging: DataFrame, spec: LoadSpec) -> DataFrame
     return staging.select(*cols).limit(0)
 
 
+# Loads already brought up to date in this application, so that jobs reading
+# surrogate keys do not re-check the same landing folder again and again.
+_UP_TO_DATE: dict[tuple, LoadOutcome] = {}
+
+
 def run_load(spark: SparkSession, staging_dir: str, table: str,
-             warehouse: str | None = None) -> LoadOutcome:
-    """Load one staging table of ``staging_dir`` into its conformed table."""
+             warehouse: str | None = None, refresh: bool = True) -> LoadOutcome:
+    """Load one staging table of ``staging_dir`` into its conformed table.
+
+    With ``refresh=False`` a load already run in this application is not
+    checked again for new batches.
+    """
     spec = LOADS[table]
     warehouse = warehouse or warehouse_for(spark, staging_dir)
+    memo = (spark.sparkContext.applicationId, staging_dir, table, warehouse)
+    if not refresh and memo in _UP_TO_DATE:
+        return _UP_TO_DATE[memo]
     staging = read_staging(spark, staging_dir, table)
-    return apply_batches(spark, staging, spec, VersionedTable(spark, conformed_root(warehouse, table)))
+    outcome = apply_batches(spark, staging, spec, VersionedTable(spark, conformed_root(warehouse, table)))
+    _UP_TO_DATE[memo] = outcome
+    return outcome
 
 
 def read_conformed(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
@@ -182,9 +196,9 @@ def run_silver_loads(spark: SparkSession, staging_dir: str, warehouse: str | Non
     return spark.createDataFrame(rows, "target string, staging_rows long, target_rows long")
 
 
-def load_table(spark: SparkSession, staging_dir: str, table: str) -> DataFrame:
+def load_table(spark: SparkSession, staging_dir: str, table: str, refresh: bool = True) -> DataFrame:
     """The conformed table after loading every batch of ``staging_dir``."""
-    return run_load(spark, staging_dir, table).result
+    return run_load(spark, staging_dir, table, refresh=refresh).result
 
 
 # Item cards with the version in the key: every version is kept as its own
@@ -202,3 +216,38 @@ def item_version_history(spark: SparkSession, staging_dir: str, warehouse: str |
     versions = apply_batches(spark, staging, ITEM_HISTORY, table).result
     top = F.max("system_row_version").over(Window.partitionBy("company_name", "no"))
     return versions.withColumn("is_current", F.col("system_row_version") == top)
+
+
+# Loads of the order, reservation, lot, credit-memo and company documents.
+DOCUMENT_LOADS: dict[str, LoadSpec] = {
+    "sales_headers": LoadSpec("sales_headers", MergeSpec(
+        keys=("company_name", "system_row_version", "document_type", "no"), mode="overwrite",
+        columns=_cols("sales_headers"))),
+    "sales_lines": LoadSpec("sales_lines", MergeSpec(
+        keys=("company_name", "document_type", "document_no", "line_no"), mode="if_newer",
+        columns=_cols("sales_lines"))),
+    "purchase_headers": LoadSpec("purchase_headers", MergeSpec(
+        keys=("company_name", "document_type", "no"), mode="if_newer", columns=_cols("purchase_headers"))),
+    "purchase_lines": LoadSpec("purchase_lines", MergeSpec(
+        keys=("company_name", "document_type", "document_no", "line_no"), mode="if_newer",
+        columns=_cols("purchase_lines"))),
+    "credit_memo_headers": LoadSpec("credit_memo_headers", MergeSpec(
+        keys=("company_name", "no"), mode="overwrite", columns=_cols("credit_memo_headers"),
+        loaded_columns=tuple(c for c in _cols("credit_memo_headers")
+                             if c not in ("gross_profit", "inv_discount_amount")))),
+    "credit_memo_lines": LoadSpec("credit_memo_lines", MergeSpec(
+        keys=("company_name", "document_no", "line_no"), mode="if_changed", columns=_cols("credit_memo_lines"))),
+    "reservation_entries": LoadSpec("reservation_entries", MergeSpec(
+        keys=("company_name", "entry_no", "positive"), mode="overwrite", columns=_cols("reservation_entries"))),
+    "lot_information": LoadSpec("lot_information", MergeSpec(
+        keys=("company_name", "item_no", "variant_code", "lot_no"), mode="overwrite",
+        columns=_cols("lot_information"))),
+    "companies": LoadSpec("companies", MergeSpec(
+        keys=("name",), mode="if_newer", columns=_cols("companies"), surrogate_key="company_skey")),
+}
+
+
+def load_document(spark: SparkSession, extracts: DataFrame, table: str, warehouse: str) -> LoadOutcome:
+    """Merge document extracts (a DataFrame) into their conformed table under ``warehouse``."""
+    spec = DOCUMENT_LOADS[table]
+    return apply_batches(spark, extracts, spec, VersionedTable(spark, conformed_root(warehouse, table)))

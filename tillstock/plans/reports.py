@@ -176,12 +176,12 @@ def current_stock_core(inp: Inputs) -> DataFrame:
     from tillstock.plans.dimensions import dim_item_variant
     m = stock_measures(inp).filter(F.col("_in_spine").isNotNull()).withColumn("qty_available", available_column())
     m = m.filter(active_filter())
-    items = loads.load_table(inp.spark, inp.staging_dir, "item_cards").select(
+    items = loads.load_table(inp.spark, inp.staging_dir, "item_cards", refresh=False).select(
         "company_name", F.col("no").alias("item_no"), "item_skey")
-    variants = (loads.load_table(inp.spark, inp.staging_dir, "item_variants")
+    variants = (loads.load_table(inp.spark, inp.staging_dir, "item_variants", refresh=False)
                 .filter(F.col("item_no").isNotNull() & F.col("variant").isNotNull())
                 .select("company_name", "item_no", F.col("variant").alias("variant_code"), "item_variant_skey"))
-    locations = loads.load_table(inp.spark, inp.staging_dir, "locations").select(
+    locations = loads.load_table(inp.spark, inp.staging_dir, "locations", refresh=False).select(
         "company_name", F.col("code").alias("location_code"), "location_skey")
     var_price = dim_item_variant(inp).select("company_name", "item_no", F.col("variant").alias("variant_code"),
                                              F.col("price").alias("_variant_dim_price"))

@@ -64,7 +64,8 @@ def ledger_with_costs(inp: Inputs) -> DataFrame:
 def ledger_measures(ledger: DataFrame, with_costs: bool = True) -> DataFrame:
     """One pass over ledger rows: balances, costs, movement dates, received and sold."""
     et, doc = F.col("entry_type"), F.col("document_type")
-    d = parse_text_date("posting_date")
+    ledger = ledger.withColumn("_posted", parse_text_date("posting_date"))
+    d = F.col("_posted")
     q = F.col("quantity")
     aggs = [
         F.sum(q).cast(MONEY).alias("qty_on_hand"),
