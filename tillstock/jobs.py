@@ -325,3 +325,26 @@ def closing_stock_pivot(spark, staging_dir, settings: Settings = DEFAULT):
     from tillstock.plans import snapshots
     inp = _inp(spark, staging_dir, settings)
     return snapshots.closing_stock_pivot(snapshots.weekly_closing_stock(inp), inp)
+
+
+# ---------------------------------------------------------------- gold layer
+
+def current_stock_detail(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import gold
+    return gold.current_stock_detail(_inp(spark, staging_dir, settings))
+
+
+def current_stock_snapshot(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import gold
+    path = f"{loads.warehouse_for(spark, staging_dir)}/snapshots/current_stock"
+    return gold.write_current_stock_snapshot(_inp(spark, staging_dir, settings), path)
+
+
+def fact_item_ledger(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import gold
+    return gold.fact_item_ledger(_inp(spark, staging_dir, settings))
+
+
+def refresh_gold_layer(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import gold
+    return gold.refresh_gold_layer(_inp(spark, staging_dir, settings), loads.warehouse_for(spark, staging_dir))
