@@ -13,4 +13,10 @@ _HERE = Path(__file__).parent / "plans"
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Whole-result SQL, one per job."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql")) if "." not in p.stem}
+
+
+def keyed_queries() -> dict[str, str]:
+    """SQL for every column of a job except its generated surrogate keys."""
+    return {p.name.split(".")[0]: p.read_text() for p in sorted(_HERE.glob("*.keyed.sql"))}
