@@ -1,11 +1,11 @@
 """Weekly closing stock: a periodic snapshot per stock key and week.
 
 Every key gets a row for each week from its first dated ledger row through
-as_of's week, with no gaps.  Gaps are filled by unioning a zero row per
-(key, week) with the weekly sums and aggregating once, so NULL key parts
-group like any value and no null-safe join is needed.  The closing balance
-is a running sum over a key's weeks, a window whose size is bounded by the
-number of weeks, not by the number of ledger rows.
+as_of's week, with no gaps.  Ledger rows are summed per key and week first;
+the closing balance is a running sum over a key's active weeks (a window
+bounded by the number of weeks, not by ledger rows); then each active week is
+exploded forward over the quiet weeks up to the next active one, inside the
+same partition, so the dense key-by-week rows are never shuffled to be made.
 """
 
 from __future__ import annotations
@@ -32,22 +32,27 @@ def weekly_closing_stock(inp: Inputs) -> DataFrame:
     last_week = py_week_start(s.as_of, s.week_start)
     rows = (ledger_with_costs(inp).withColumn("_d", parse_text_date("posting_date"))
             .filter(F.col("_d").isNotNull())
-            .withColumn("week_start", week_start("_d", s.week_start)))
+            .withColumn("week_start", week_start("_d", s.week_start))
+            .filter(F.col("week_start") <= lit_date(last_week)))
     zero = F.lit(0).cast(MONEY)
-    weekly = (rows.filter(F.col("week_start") <= lit_date(last_week))
-              .groupBy(*K, "week_start")
+    weekly = (rows.groupBy(*K, "week_start")
               .agg(F.coalesce(F.sum("quantity"), zero).alias("qty"),
                    F.coalesce(F.sum(F.col("_actual") + F.col("_expected")), zero).alias("cost"),
                    F.coalesce(F.sum("_actual"), zero).alias("cost_actual")))
-    first = rows.groupBy(*K).agg(F.min("week_start").alias("_first"))
-    grid = (first.filter(F.col("_first") <= lit_date(last_week))
-            .select(*K, F.explode(F.sequence("_first", lit_date(last_week), F.expr("INTERVAL 7 DAYS")))
-                    .alias("week_start"))
-            .select(*K, "week_start", zero.alias("qty"), zero.alias("cost"), zero.alias("cost_actual")))
-    dense = grid.unionByName(weekly).groupBy(*K, "week_start").agg(
-        F.sum("qty").alias("qty"), F.sum("cost").alias("cost"), F.sum("cost_actual").alias("cost_actual"))
-    running = Window.partitionBy(*K).orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
-    dense = dense.withColumn("closing_qty", F.sum("qty").over(running))
+    by_key = Window.partitionBy(*K).orderBy("week_start")
+    running = by_key.rowsBetween(Window.unboundedPreceding, 0)
+    # each active week also stands for the quiet weeks up to the next active one
+    upto = F.coalesce(F.date_sub(F.lead("week_start").over(by_key), 7), lit_date(last_week))
+    spans = (weekly.withColumn("closing_qty", F.sum("qty").over(running))
+             .withColumn("_upto", upto))
+    filled = spans.select(
+        *K, F.explode(F.sequence("week_start", "_upto", F.expr("INTERVAL 7 DAYS"))).alias("_week"),
+        "week_start", "qty", "cost", "cost_actual", "closing_qty")
+    active = F.col("_week") == F.col("week_start")
+    dense = filled.select(
+        *K, F.col("_week").alias("week_start"),
+        *[F.when(active, F.col(c)).otherwise(zero).alias(c) for c in ("qty", "cost", "cost_actual")],
+        "closing_qty")
     prices = (weekly_item_pricing(inp)
               .withColumn("week_start", week_start("date_day", s.week_start))
               .select("company_name", "item_no", "variant_code", "week_start", "item_price", "variant_price"))
