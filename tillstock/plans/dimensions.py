@@ -41,6 +41,10 @@ def dim_item(inp: Inputs) -> DataFrame:
 
 def dim_item_variant(inp: Inputs) -> DataFrame:
     """Current variants with their selling price and markdown flag."""
+    return inp.memo("dim_item_variant", lambda: _dim_item_variant(inp))
+
+
+def _dim_item_variant(inp: Inputs) -> DataFrame:
     vp, ip = variant_price_lookup(inp)
     var = inp.current("item_variants")
     joined = (var.join(vp, ["company_name", "item_no", "variant"], "left")
@@ -66,6 +70,10 @@ STORE_SCHEMA = ("store_skey long, company_name string, store_no string, name str
 
 def dim_store(inp: Inputs) -> DataFrame:
     """Current stores with an open or closed status, plus the unknown member."""
+    return inp.memo("dim_store", lambda: _dim_store(inp))
+
+
+def _dim_store(inp: Inputs) -> DataFrame:
     keys = _keys_of(inp, "stores", "store_skey", {"company_name": "company_name", "no": "no"})
     stores = inp.current("stores").join(keys, ["company_name", "no"], "left")
     known = stores.select(
@@ -88,6 +96,10 @@ LOCATION_SCHEMA = ("location_skey long, company_name string, store_no string, lo
 
 def dim_location(inp: Inputs) -> DataFrame:
     """One row per bridged store-location with decoded flags, plus the unknown member."""
+    return inp.memo("dim_location", lambda: _dim_location(inp))
+
+
+def _dim_location(inp: Inputs) -> DataFrame:
     keys = _keys_of(inp, "locations", "location_skey", {"company_name": "company_name", "code": "code"})
     loc = inp.current("locations").join(keys, ["company_name", "code"], "left")
     bridge = dim_store_location(inp)

@@ -22,12 +22,24 @@ class Inputs:
     """Staging tables of ``staging_dir`` and their current rows."""
 
     def __init__(self, spark: SparkSession, staging_dir: str, settings: Settings = DEFAULT,
-                 documents: dict[str, DataFrame] | None = None):
+                 documents: dict[str, DataFrame] | None = None, materialize: bool = False):
+        """``materialize``: write small shared intermediate results (such as
+        the per-key stock measures) once to the checkpoint folder, for jobs
+        that build long plans on top of them; later steps then analyse and
+        run a short plan."""
         self.spark = spark
         self.staging_dir = staging_dir
         self.settings = settings
         self.documents = dict(documents or {})
+        self.materialize = materialize
         self._current: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = {}
+
+    def memo(self, name: str, build) -> DataFrame:
+        """Build a shared intermediate result once per job."""
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     def staging(self, table: str) -> DataFrame:
         """A staging extract, or a document table given to the constructor,

@@ -79,6 +79,19 @@ def _part(df: DataFrame, cols: dict, flags: dict) -> DataFrame:
 
 
 def stock_measures(inp: Inputs) -> DataFrame:
+    """All measures per stock key; written once to the checkpoint folder in
+    report jobs, since it is one row per key and every later step reads it."""
+    def build():
+        m = _stock_measures(inp)
+        if inp.materialize:
+            from tillstock.session import work_root
+            work_root(inp.spark)
+            return m.checkpoint(eager=True)
+        return m
+    return inp.memo("stock_measures", build)
+
+
+def _stock_measures(inp: Inputs) -> DataFrame:
     """Every stock measure per stock key, from one tagged union and one aggregate.
 
     Each measure is first reduced to one row per key; rows with a NULL key
