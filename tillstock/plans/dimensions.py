@@ -4,13 +4,12 @@ facts need one."""
 
 from __future__ import annotations
 
-import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstock.config import Settings
-from tillstock.functions.dates import date_id, lit_date
+from tillstock.functions.dates import date_id, lit_date, parse_text_date
 from tillstock.functions.numbers import MONEY
 from tillstock.functions.text import decode_flag
 from tillstock.plans.inputs import Inputs
@@ -201,7 +200,6 @@ def calendar(spark: SparkSession, start: Column, end: Column, settings: Settings
 def calendar_for(inp: Inputs) -> DataFrame:
     """The calendar spanning every ledger posting date and the as-of date,
     widened to whole financial years."""
-    from tillstock.functions.dates import parse_text_date
     s = inp.settings
     span = inp.ledger.agg(F.min(parse_text_date("posting_date")).alias("lo"),
                           F.max(parse_text_date("posting_date")).alias("hi"))
@@ -231,7 +229,6 @@ def prior_year_month_end(cal: DataFrame) -> DataFrame:
 
 def dim_date(cal: DataFrame, settings: Settings) -> DataFrame:
     """Calendar with trading-month day numbers, a today flag and prior-year month ends."""
-    from pyspark.sql import Window
     w = Window.partitionBy("trading_month_id")
     ordered = w.orderBy("date_day_date")
     prior = prior_year_month_end(cal).select(

@@ -107,10 +107,25 @@ class LoadOutcome:
     through: dt.date | None
 
 
+def _code_fingerprint() -> str:
+    """Digest of the code that decides what a conformed table holds, so a
+    warehouse written by other load logic is never resumed."""
+    from pathlib import Path
+    here = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for rel in ("operators/merge.py", "operators/keys.py", "operators/current.py", "plans/loads.py",
+                "sources/schemas.py", "sources/tables.py", "functions/text.py", "functions/dates.py"):
+        digest.update((here / rel).read_bytes())
+    return digest.hexdigest()[:8]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def warehouse_for(spark: SparkSession, staging_dir: str) -> str:
     """Default warehouse folder for one landing folder, under the work root."""
     tag = hashlib.sha1(staging_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/tillstock/{tag}"
+    return f"{work_root(spark)}/tillstock/{tag}-{CODE_FINGERPRINT}"
 
 
 def conformed_root(warehouse: str, table: str) -> str:

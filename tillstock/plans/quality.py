@@ -10,6 +10,7 @@ from tillstock.functions.dates import text_date_form
 from tillstock.operators.chains import resolve_chains
 from tillstock.plans.inputs import Inputs
 from tillstock.sources.schemas import LEDGER_MAX_LENGTH, LEDGER_NOT_NULL, STAGING_TABLES
+from tillstock.sources.tables import replace_table
 
 LATE_TABLES = ("item_cards", "item_variants", "sales_prices", "item_ledger_entries", "value_entries",
                "pos_sales_entries", "pos_entry_status", "transfer_headers", "transfer_lines")
@@ -111,8 +112,8 @@ def conform_ledger_staging(inp: Inputs, out_dir: str | None = None) -> DataFrame
     passed, broken = conform(df, ["company_name", "entry_no", "extracted_at"], LEDGER_NOT_NULL,
                              LEDGER_MAX_LENGTH)
     if out_dir:
-        passed.write.mode("overwrite").parquet(f"{out_dir}/typed")
-        broken.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        replace_table(passed, f"{out_dir}/typed")
+        replace_table(broken, f"{out_dir}/quarantine")
         return inp.spark.read.parquet(f"{out_dir}/quarantine")
     return broken
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.dates import lit_date, parse_text_date, py_week_start, week_start
 from tillstock.functions.numbers import MONEY
-from tillstock.operators.current import top_per_group
 from tillstock.plans.inputs import K, Inputs, join_on_k
 
 WEEKS_BACK = 8  # weekly sales cover as_of's week and the eight before it
