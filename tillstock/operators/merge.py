@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from tillstock.operators.current import LANDED, VERSION, top_per_group
 from tillstock.operators.keys import assign_surrogate_keys
+from tillstock.session import work_root
 
 MODES = ("overwrite", "if_newer", "if_changed", "if_watched_changed")
 NULL_TIME = dt.datetime(1900, 1, 1)
@@ -128,7 +129,10 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec) -> Merge
             if c not in spec.loaded_columns and c not in keys:
                 src = src.withColumn(c, F.lit(None).cast(src.schema[c].dataType))
     carried = payload + ([spec.landed] if spec.landed not in payload else [])
-    src = src.select(*carried, "_batch").withColumn("_seq", _seq(F.col("_batch")))
+    # one shuffle by key serves both the within-batch collapse and the
+    # per-key history window below
+    src = (src.select(*carried, "_batch").withColumn("_seq", _seq(F.col("_batch")))
+           .repartition(*[F.col(k) for k in keys]))
 
     matchable = F.lit(True) if spec.null_keys_match else _all_keys_present(keys)
     within_batch = [F.col(spec.version).desc_nulls_last(), F.col(spec.landed).desc_nulls_last()]
@@ -163,8 +167,11 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec) -> Merge
         loose = loose.withColumn(skey, F.lit(None).cast("long")).withColumn("_first_seq", F.col("_seq"))
         base = payload + [spec.landed] + ["_first_seq", skey]
         base = list(dict.fromkeys(base))
-        need = final.filter(F.col(skey).isNull()).select(*base).unionByName(loose.select(*base))
-        have = final.filter(F.col(skey).isNotNull())
+        # written once: key assignment reads it twice (ranks and bucket sizes)
+        work_root(final.sparkSession)
+        keyed = final.select(*base).unionByName(loose.select(*base)).checkpoint(eager=True)
+        need = keyed.filter(F.col(skey).isNull())
+        have = keyed.filter(F.col(skey).isNotNull())
         order = [F.col("_first_seq")] + [F.col(k).asc_nulls_first() for k in keys] + [
             F.col(spec.version).asc_nulls_first(), F.col(spec.landed).asc_nulls_first()]
         fresh = assign_surrogate_keys(need.drop(skey), skey, order, keys, start=start)
