@@ -129,10 +129,10 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec) -> Merge
             if c not in spec.loaded_columns and c not in keys:
                 src = src.withColumn(c, F.lit(None).cast(src.schema[c].dataType))
     carried = payload + ([spec.landed] if spec.landed not in payload else [])
-    # one shuffle by key serves both the within-batch collapse and the
-    # per-key history window below
-    src = (src.select(*carried, "_batch").withColumn("_seq", _seq(F.col("_batch")))
-           .repartition(*[F.col(k) for k in keys]))
+    # The within-batch collapse is a top-1 window, so Spark keeps one row per
+    # key and batch in each map task before the shuffle: many landed copies
+    # of one key never reach a single task.
+    src = src.select(*carried, "_batch").withColumn("_seq", _seq(F.col("_batch")))
 
     matchable = F.lit(True) if spec.null_keys_match else _all_keys_present(keys)
     within_batch = [F.col(spec.version).desc_nulls_last(), F.col(spec.landed).desc_nulls_last()]
