@@ -14,18 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 64
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for key assignment: at least 64, and four per shuffle
+    partition, so each bucket's ranking task stays a fraction of a partition."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, 4 * parts)
 
 
 def assign_surrogate_keys(df: DataFrame, key_name: str, order: Sequence[Column],
                           hash_cols: Sequence[str], start: Column | int = 0,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Add ``key_name`` = start + 1, start + 2, ... to every row of ``df``.
 
     ``order`` must be a total order over the rows for the result to repeat
     exactly on a rerun; ``hash_cols`` spread rows over buckets.  ``start`` is
     the largest key already in use (a literal or a one-value column).
     """
+    buckets = buckets or bucket_count(df)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in hash_cols]), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     ranked = tagged.withColumn(

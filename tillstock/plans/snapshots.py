@@ -73,6 +73,9 @@ def write_weekly_closing_stock(inp: Inputs, path: str, weeks: list[dt.date] | No
     snap = weekly_closing_stock(inp)
     if weeks:
         snap = snap.filter(F.col("week_start").isin([lit_date(w) for w in weeks]))
+    # range partitioning by week, then key: each task writes a contiguous run
+    # of weeks, so a week is a few files rather than one per task
+    snap = snap.repartitionByRange(F.col("week_start"), *[F.col(k) for k in K])
     write_partitions(snap, path, ["week_start"])
     return inp.spark.read.schema(SNAPSHOT_DDL).parquet(path).select(*SNAPSHOT_COLUMNS)
 
