@@ -126,7 +126,8 @@ def dedupe_price_starts(spark, staging_dir, settings: Settings = DEFAULT):
 
 
 def weekly_item_pricing(spark, staging_dir, settings: Settings = DEFAULT):
-    return pricing.weekly_item_pricing(_inp(spark, staging_dir, settings))
+    path = f"{loads.warehouse_for(spark, staging_dir)}/snapshots/weekly_item_pricing"
+    return pricing.write_weekly_item_pricing(_inp(spark, staging_dir, settings), path)
 
 
 # ---------------------------------------------------------------- stock measures
