@@ -350,3 +350,8 @@ def refresh_gold_layer(spark, staging_dir, settings: Settings = DEFAULT):
     from tillstock.plans import gold
     return gold.refresh_gold_layer(Inputs(spark, staging_dir, settings, materialize=True),
                                    loads.warehouse_for(spark, staging_dir))
+
+
+def sell_through_rate(spark, staging_dir, settings: Settings = DEFAULT):
+    inp = _inp(spark, staging_dir, settings)
+    return sales.sell_through_rate(inp, stock.stock_on_hand(inp))

@@ -167,3 +167,22 @@ def unposted_pos_sales(inp: Inputs, locations: DataFrame) -> DataFrame:
         "company_name", F.col("location_code").alias("store_no"), F.col("location_code"))
     credited = counted.join(locs, ["company_name", "store_no"], "left")
     return credited.groupBy(*K).agg(F.sum("quantity").cast(MONEY).alias("quantity"))
+
+
+def sell_through_rate(inp: Inputs, on_hand: DataFrame) -> DataFrame:
+    """Share of the stock available over the last eight weeks that sold, per
+    stock key: units sold / (units sold + units on hand).
+
+    Keys with sales or stock on hand count; the rate is NULL when nothing was
+    available (the denominator is not above zero).
+    """
+    s = inp.settings
+    first = py_week_start(s.as_of, s.week_start) - dt.timedelta(weeks=PIVOT_WEEKS - 1)
+    sold = (weekly_sales(inp).filter(F.col("week_start") >= lit_date(first))
+            .select(*K, F.col("qty").alias("units_sold"), F.lit(None).cast(MONEY).alias("qty_on_hand")))
+    stock = on_hand.select(*K, F.lit(None).cast(MONEY).alias("units_sold"), "qty_on_hand")
+    per_key = sold.unionByName(stock).groupBy(*K).agg(
+        F.sum("units_sold").cast(MONEY).alias("units_sold"), F.sum("qty_on_hand").cast(MONEY).alias("qty_on_hand"))
+    available = F.coalesce("units_sold", F.lit(0)) + F.coalesce("qty_on_hand", F.lit(0))
+    rate = F.when(available > 0, F.coalesce("units_sold", F.lit(0)).cast("double") / available.cast("double"))
+    return per_key.select(*K, "units_sold", "qty_on_hand", rate.alias("sell_through"))
