@@ -96,3 +96,12 @@ def test_overwrite_keeps_last_batch_even_if_older_and_partial_columns(spark):
                      loaded_columns=("k", "v", "name"), version="v")
     got = sorted(tuple(r) for r in merge(target, src, spec).table.collect())
     assert got == [("a", 3, "older", "t-only"), ("c", 1, "new", None)]
+
+
+def test_delete_missing_drops_keys_absent_from_a_full_extract(spark):
+    target = spark.createDataFrame([("a", 1, "old a"), ("b", 1, "old b")], "k string, v long, name string")
+    src = _rows(spark, [("a", 2, "new a", t(1))])
+    keep = MergeSpec(keys=("k",), mode="if_newer", columns=("k", "v", "name"), version="v")
+    drop = MergeSpec(keys=("k",), mode="if_newer", columns=("k", "v", "name"), version="v", delete_missing=True)
+    assert sorted(r["name"] for r in merge(target, src, keep).table.collect()) == ["new a", "old b"]
+    assert [r["name"] for r in merge(target, src, drop).table.collect()] == ["new a"]

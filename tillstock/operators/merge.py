@@ -54,6 +54,8 @@ class MergeSpec:
     collapse_null_keys: collapse rows whose key has a NULL part within a
         batch too (a NULL part groups with NULL, as in PARTITION BY).
     null_keys_match: let NULL key parts match each other.
+    delete_missing: the batches are a full extract, so stored keys they do
+        not carry are removed (off by default: nothing is ever deleted).
     """
 
     keys: tuple[str, ...]
@@ -66,6 +68,7 @@ class MergeSpec:
     surrogate_key: str | None = None
     collapse_null_keys: bool = True
     null_keys_match: bool = False
+    delete_missing: bool = False
     version: str = VERSION
     landed: str = LANDED
 
@@ -180,7 +183,7 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec) -> Merge
     else:
         out_cols = payload
         result = final.select(*out_cols).unionByName(loose.select(*out_cols))
-    if kept is not None:
+    if kept is not None and not spec.delete_missing:
         result = result.unionByName(kept.select(*out_cols))
 
     loose_actions = src_loose.select("_batch", F.lit("insert").alias("_action"))
