@@ -54,11 +54,26 @@ def _is_received(et: Column, dt_: Column) -> Column:
 
 
 def ledger_with_costs(inp: Inputs) -> DataFrame:
-    """Current ledger rows with their rolled-up value entry costs (left join)."""
-    roll = value_entry_rollup(inp).select(
-        *K, F.col("item_ledger_entry_no").alias("entry_no"),
-        F.col("cost_amount_actual").alias("_actual"), F.col("cost_amount_expected").alias("_expected"))
-    return inp.ledger.join(roll, list(K) + ["entry_no"], "left")
+    """Current ledger rows with their rolled-up value entry costs (left join).
+
+    Selecting current ledger rows already hash-partitions the ledger by
+    (company, entry number).  Value entries are partitioned the same way
+    (by the ledger entry they belong to) before they are rolled up, and the
+    join keys on those two columns only, with the stock-key parts checked as
+    a residual condition, so the ledger is not shuffled again for the join.
+    A NULL key part never matches.
+    """
+    vals = inp.values.repartition("company_name", "item_ledger_entry_no")
+    roll = vals.groupBy(*K, "item_ledger_entry_no").agg(
+        F.sum("cost_amount_actual").alias("_actual"), F.sum("cost_amount_expected").alias("_expected"))
+    roll = roll.select(*[F.col(k).alias(f"_v_{k}") for k in K],
+                       F.col("item_ledger_entry_no").alias("_v_entry_no"), "_actual", "_expected")
+    led = inp.ledger
+    on = (led["company_name"] == roll["_v_company_name"]) & (led["entry_no"] == roll["_v_entry_no"])
+    for k in K[1:]:
+        on = on & F.coalesce(led[k] == roll[f"_v_{k}"], F.lit(False))
+    joined = led.join(roll, on, "left")
+    return joined.drop(*[f"_v_{k}" for k in K], "_v_entry_no")
 
 
 def ledger_measures(ledger: DataFrame, with_costs: bool = True) -> DataFrame:
