@@ -355,3 +355,88 @@ def refresh_gold_layer(spark, staging_dir, settings: Settings = DEFAULT):
 def sell_through_rate(spark, staging_dir, settings: Settings = DEFAULT):
     inp = _inp(spark, staging_dir, settings)
     return sales.sell_through_rate(inp, stock.stock_on_hand(inp))
+
+
+# ---------------------------------------------------------------- documents
+# Document tables are read from the landing folder when present.
+
+def _load_document(spark, staging_dir, table):
+    extracts = _inp(spark, staging_dir, DEFAULT).staging(table)
+    return loads.load_document(spark, extracts, table, loads.warehouse_for(spark, staging_dir)).result
+
+
+def load_sales_header(spark, staging_dir):
+    return _load_document(spark, staging_dir, "sales_headers")
+
+
+def load_sales_line(spark, staging_dir):
+    return _load_document(spark, staging_dir, "sales_lines")
+
+
+def load_purchase_header(spark, staging_dir):
+    return _load_document(spark, staging_dir, "purchase_headers")
+
+
+def load_purchase_line(spark, staging_dir):
+    return _load_document(spark, staging_dir, "purchase_lines")
+
+
+def load_credit_memo_header(spark, staging_dir):
+    return _load_document(spark, staging_dir, "credit_memo_headers")
+
+
+def load_credit_memo_line(spark, staging_dir):
+    return _load_document(spark, staging_dir, "credit_memo_lines")
+
+
+def load_reservation(spark, staging_dir):
+    return _load_document(spark, staging_dir, "reservation_entries")
+
+
+def load_lot_info(spark, staging_dir):
+    return _load_document(spark, staging_dir, "lot_information")
+
+
+def load_company(spark, staging_dir):
+    return _load_document(spark, staging_dir, "companies")
+
+
+def dim_company(spark, staging_dir, settings: Settings = DEFAULT):
+    return dimensions.dim_company(load_company(spark, staging_dir), settings)
+
+
+def open_sales_orders(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    return documents.open_sales_orders(_inp(spark, staging_dir, settings))
+
+
+def purchase_returns(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    return documents.purchase_returns(_inp(spark, staging_dir, settings))
+
+
+def open_purchase_orders(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    return documents.open_purchase_orders(_inp(spark, staging_dir, settings))
+
+
+def reserved_stock(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    return documents.reserved_stock(_inp(spark, staging_dir, settings))
+
+
+def quality_hold(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    return documents.quality_hold(_inp(spark, staging_dir, settings))
+
+
+def fact_credit_memo(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    inp = _inp(spark, staging_dir, settings)
+    return documents.fact_credit_memo(inp, dimensions.dim_store(inp), dimensions.dim_location(inp))
+
+
+def net_sales_56_days(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    inp = _inp(spark, staging_dir, settings)
+    return documents.net_sales_56_days(inp, reports._credit_memo_lines(inp))
