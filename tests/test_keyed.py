@@ -14,6 +14,7 @@ KEY_COLUMNS = {
     "dim_item": ["item_skey"], "dim_store": ["store_skey"], "dim_location": ["location_skey"],
     "ledger_surrogate_keys": ["item_skey", "item_variant_skey", "location_skey"],
     "fact_daily_sales": ["store_skey"], "item_version_history": [],
+    "fact_item_ledger": ["item_skey", "item_variant_skey", "location_skey"],
 }
 
 
