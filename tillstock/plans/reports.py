@@ -65,9 +65,6 @@ def has_stock(inp: Inputs) -> DataFrame:
 
 # ---------------------------------------------------------------- the stock report
 
-MEASURE_PRESENCE = ("_in_spine", "_has_transit", "_has_purchase_returns", "_has_reserved", "_has_unposted")
-
-
 def _part(df: DataFrame, cols: dict, flags: dict) -> DataFrame:
     sel = [F.col(k) for k in K]
     sel += [(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in cols.items()]
