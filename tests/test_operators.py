@@ -61,7 +61,7 @@ def test_if_newer_ignores_equal_and_older_versions(spark):
     res = merge(None, src, spec)
     got = sorted((r["k"] or "", r["name"]) for r in res.table.collect())
     assert got == [("", "null key"), ("", "null key"), ("a", "first"), ("b", "b3")]
-    counts = {r["batch_date"].day: (r["inserted"], r["updated"], r["unchanged"])
+    counts = {r["batch_date"].day: (r["inserted"], r["updated"], r["ignored"])
               for r in action_counts(res.actions).collect()}
     assert counts == {1: (2, 0, 0), 2: (2, 0, 1), 3: (0, 0, 1)}
 

@@ -277,12 +277,14 @@ def _fold_watched(history: DataFrame, keys, payload, spec: MergeSpec, skey):
 
 
 def action_counts(actions: DataFrame) -> DataFrame:
-    """Rows inserted, updated and left alone per batch date."""
+    """Per batch date: rows inserted, rows that updated a stored row, rows
+    ignored as not newer, and rows left out as unchanged."""
     return (
         actions.groupBy(F.col("_batch").alias("batch_date"))
         .agg(
             F.count(F.when(F.col("_action") == "insert", 1)).alias("inserted"),
             F.count(F.when(F.col("_action") == "update", 1)).alias("updated"),
-            F.count(F.when(F.col("_action").isin("ignored", "unchanged"), 1)).alias("unchanged"),
+            F.count(F.when(F.col("_action") == "ignored", 1)).alias("ignored"),
+            F.count(F.when(F.col("_action") == "unchanged", 1)).alias("unchanged"),
         )
     )
