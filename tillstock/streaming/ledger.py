@@ -51,7 +51,8 @@ def _pending(table: VersionedTable, batch: DataFrame) -> tuple[DataFrame, object
     return batch, current
 
 
-def stream_ledger_upsert(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
+def stream_ledger_upsert(spark: SparkSession, landing_dir: str, warehouse: str,
+                         files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Upsert each micro-batch of ledger extracts into the conformed ledger
     exactly as the nightly batch load does; returns the table at the end."""
     spec = LOADS["item_ledger_entries"]
@@ -60,7 +61,7 @@ def stream_ledger_upsert(spark: SparkSession, landing_dir: str, warehouse: str)
     def handle(batch: DataFrame, epoch_id: int) -> None:
         apply_batches(batch.sparkSession, batch, spec, table)
 
-    _run(extract_stream(spark, landing_dir, "item_ledger_entries"), handle,
+    _run(extract_stream(spark, landing_dir, "item_ledger_entries", files_per_batch), handle,
          f"{warehouse}/stream/checkpoints/item_ledger_entries", "ledger_upsert")
     return table.read(output_columns(spec))
 
@@ -79,7 +80,8 @@ def _next_state(state_table: VersionedTable, batch: DataFrame, table: str, colum
     return previous, current_rows(merged, KEYS[table]), last
 
 
-def stream_stock_on_hand(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
+def stream_stock_on_hand(spark: SparkSession, landing_dir: str, warehouse: str,
+                         files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Quantity on hand per stock key from the ledger stream; a newer version
     of an entry replaces its earlier contribution and repeats add nothing."""
     state_table = VersionedTable(spark, f"{warehouse}/stream/state/ledger_entries")
@@ -91,7 +93,7 @@ def stream_stock_on_hand(spark: SparkSession, landing_dir: str, warehouse: str)
         if step is not None:
             state_table.commit(step[1], step[2])
 
-    _run(extract_stream(spark, landing_dir, "item_ledger_entries"), handle,
+    _run(extract_stream(spark, landing_dir, "item_ledger_entries", files_per_batch), handle,
          f"{warehouse}/stream/checkpoints/stock_on_hand", "stock_on_hand")
     state = state_table.read()
     return state.groupBy(*K).agg(F.sum("quantity").cast("decimal(38,20)").alias("qty_on_hand"))
@@ -108,7 +110,8 @@ def _daily(lines: DataFrame) -> DataFrame:
                  F.countDistinct("pos_terminal_no", "transaction_no").alias("transactions")))
 
 
-def stream_store_daily_sales(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
+def stream_store_daily_sales(spark: SparkSession, landing_dir: str, warehouse: str,
+                             files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Per-store daily sales kept current as POS extracts stream in.
 
     Each micro-batch advances the per-line state (highest version per POS
@@ -149,6 +152,6 @@ def stream_store_daily_sales(spark: SparkSession, landing_dir: str, warehouse: s
         daily_table.commit(out, last)
         state_table.commit(state, last)
 
-    _run(extract_stream(spark, landing_dir, "pos_sales_entries"), handle,
+    _run(extract_stream(spark, landing_dir, "pos_sales_entries", files_per_batch), handle,
          f"{warehouse}/stream/checkpoints/store_daily_sales", "store_daily_sales")
     return daily_table.read()
