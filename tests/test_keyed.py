@@ -98,3 +98,16 @@ def test_top_items_cover_every_heavy_item(spark):
             assert abs(got[(c, i)] - units) <= 0.001 * total
         if units < 0.009 * total:
             assert (c, i) not in got
+
+
+def test_reports_can_read_the_conformed_tables(spark):
+    from tillstock.plans import stock
+    from tillstock.plans.inputs import Inputs
+    staging = data_dir("sf0.001")
+    plain = stock.stock_on_hand(Inputs(spark, staging))
+    conformed = stock.stock_on_hand(Inputs(spark, staging, from_conformed=True))
+    assert conformed.schema == plain.schema
+    assert conformed.count() > 0
+    led = jobs.load_item_ledger(spark, staging)
+    total = led.agg(F.sum("quantity")).first()[0]
+    assert conformed.agg(F.sum("qty_on_hand")).first()[0] == total

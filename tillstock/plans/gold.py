@@ -82,7 +82,7 @@ def fact_item_ledger(inp: Inputs) -> DataFrame:
         "item_skey", "item_variant_skey", "location_skey",
         *[c for c in inp.ledger.columns if c != "extracted_at"],
         date_id(posted).alias("posting_date_id"), posted.alias("posting_date_parsed"),
-        F.to_date("system_modified_at").alias("modified_date"), F.to_date("extracted_at").alias("extract_date"),
+        F.to_date("system_modified_at").alias("modified_date"),
         encode(decode_escapes("entry_type"), ENTRY_TYPE_CODES).alias("entry_type_code"),
         encode(decode_escapes("document_type"), DOCUMENT_TYPE_CODES).alias("document_type_code"),
         *[c for c in roll.columns if c.startswith("ve_")],

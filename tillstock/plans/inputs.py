@@ -18,20 +18,36 @@ from tillstock.sources.tables import path_exists
 K: tuple[str, ...] = ("company_name", "location_code", "item_no", "variant_code")
 
 
+# Staging extracts that have a conformed table.
+CONFORMED = ("locations", "stores", "store_locations", "item_cards", "item_variants", "sales_prices",
+             "item_ledger_entries", "value_entries", "pos_sales_entries", "pos_entry_status",
+             "transfer_headers", "transfer_lines")
+
+
 class Inputs:
     """Staging tables of ``staging_dir`` and their current rows."""
 
     def __init__(self, spark: SparkSession, staging_dir: str, settings: Settings = DEFAULT,
-                 documents: dict[str, DataFrame] | None = None, materialize: bool = False):
+                 documents: dict[str, DataFrame] | None = None, materialize: bool = False,
+                 from_conformed: bool = False):
         """``materialize``: write small shared intermediate results (such as
         the per-key stock measures) once to the checkpoint folder, for jobs
         that build long plans on top of them; later steps then analyse and
-        run a short plan."""
+        run a short plan.
+
+        ``from_conformed``: read the conformed tables the loads maintain
+        (bringing them up to date first) instead of selecting current rows
+        from the whole staging history.  This is the production path: each
+        table is already one row per key, and the POS table is partitioned
+        by month.  Its rows follow each load's own rule (for example, the
+        last batch wins for the ledger), so results can differ from the
+        highest-version rows where stale versions landed last."""
         self.spark = spark
         self.staging_dir = staging_dir
         self.settings = settings
         self.documents = dict(documents or {})
         self.materialize = materialize
+        self.from_conformed = from_conformed
         self._current: dict[str, DataFrame] = {}
         self._memo: dict[str, DataFrame] = {}
 
@@ -56,7 +72,13 @@ class Inputs:
 
     def current(self, table: str) -> DataFrame:
         if table not in self._current:
-            self._current[table] = current_rows(self.staging(table), KEYS[table])
+            if self.from_conformed and table in CONFORMED:
+                from tillstock.plans.loads import LOADS, load_table
+                skey = LOADS[table].merge.surrogate_key
+                conformed = load_table(self.spark, self.staging_dir, table, refresh=False)
+                self._current[table] = conformed.drop(skey) if skey else conformed
+            else:
+                self._current[table] = current_rows(self.staging(table), KEYS[table])
         return self._current[table]
 
     @cached_property
