@@ -324,8 +324,7 @@ def weekly_closing_stock(spark, staging_dir, settings: Settings = DEFAULT):
 
 def closing_stock_pivot(spark, staging_dir, settings: Settings = DEFAULT):
     from tillstock.plans import snapshots
-    inp = _inp(spark, staging_dir, settings)
-    return snapshots.closing_stock_pivot(snapshots.weekly_closing_stock(inp), inp)
+    return snapshots.closing_stock_pivot(_inp(spark, staging_dir, settings))
 
 
 # ---------------------------------------------------------------- gold layer

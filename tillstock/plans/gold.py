@@ -33,7 +33,7 @@ def current_stock_detail(inp: Inputs) -> DataFrame:
     """The stock report with names in place of surrogate keys and each of
     the last eight weeks' closing stock beside its sales."""
     core = reports.current_stock_core(inp)
-    closing = snapshots.closing_stock_pivot(snapshots.weekly_closing_stock(inp), inp).select(
+    closing = snapshots.closing_stock_pivot(inp).select(
         *K, *[f"close{i}" for i in range(8)], "weeks_with_stock")
     items, variants, locations = _names(inp)
     j = (core.join(items, ["company_name", "item_no"], "left")

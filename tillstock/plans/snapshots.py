@@ -26,8 +26,9 @@ SNAPSHOT_COLUMNS = ("company_name", "location_code", "item_no", "variant_code",
                     "cost_actual", "closing_qty", "item_price", "variant_price")
 
 
-def weekly_closing_stock(inp: Inputs) -> DataFrame:
-    """Weekly movement, cost and closing balance per stock key, with that week's prices."""
+def closing_spans(inp: Inputs) -> DataFrame:
+    """Per stock key and active week: the week's sums, the closing balance,
+    and the last quiet week (``_upto``) that shares that closing balance."""
     s = inp.settings
     last_week = py_week_start(s.as_of, s.week_start)
     rows = (ledger_with_costs(inp).withColumn("_d", parse_text_date("posting_date"))
@@ -41,10 +42,16 @@ def weekly_closing_stock(inp: Inputs) -> DataFrame:
                    F.coalesce(F.sum("_actual"), zero).alias("cost_actual")))
     by_key = Window.partitionBy(*K).orderBy("week_start")
     running = by_key.rowsBetween(Window.unboundedPreceding, 0)
-    # each active week also stands for the quiet weeks up to the next active one
     upto = F.coalesce(F.date_sub(F.lead("week_start").over(by_key), 7), lit_date(last_week))
-    spans = (weekly.withColumn("closing_qty", F.sum("qty").over(running))
-             .withColumn("_upto", upto))
+    return weekly.withColumn("closing_qty", F.sum("qty").over(running)).withColumn("_upto", upto)
+
+
+def weekly_closing_stock(inp: Inputs) -> DataFrame:
+    """Weekly movement, cost and closing balance per stock key, with that week's prices."""
+    s = inp.settings
+    zero = F.lit(0).cast(MONEY)
+    spans = closing_spans(inp)
+    # each active week also stands for the quiet weeks up to the next active one
     filled = spans.select(
         *K, F.explode(F.sequence("week_start", "_upto", F.expr("INTERVAL 7 DAYS"))).alias("_week"),
         "week_start", "qty", "cost", "cost_actual", "closing_qty")
@@ -80,14 +87,25 @@ def write_weekly_closing_stock(inp: Inputs, path: str, weeks: list[dt.date] | No
     return inp.spark.read.schema(SNAPSHOT_DDL).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
-def closing_stock_pivot(snapshot: DataFrame, inp: Inputs) -> DataFrame:
-    """The last eight weekly closing balances side by side per stock key."""
+def closing_stock_pivot(inp: Inputs) -> DataFrame:
+    """The last eight weekly closing balances side by side per stock key.
+
+    Read from the spans of active weeks: week i's closing is that of the
+    span holding it, and the weeks with stock are the span lengths of spans
+    closing above zero, so no dense key-by-week rows are made.
+    """
     s = inp.settings
     this_week = py_week_start(s.as_of, s.week_start)
     zero = F.lit(0).cast(MONEY)
-    closes = [F.coalesce(F.max(F.when(F.col("week_start") == lit_date(this_week - dt.timedelta(weeks=i)),
-                                      F.col("closing_qty"))), zero).cast(MONEY).alias(f"close{i}")
-              for i in range(8)]
-    out = snapshot.groupBy(*K).agg(*closes, F.count(F.when(F.col("closing_qty") > 0, 1)).alias("weeks_with_stock"))
+    spans = closing_spans(inp)
+    closes = []
+    for i in range(8):
+        week = lit_date(this_week - dt.timedelta(weeks=i))
+        holds = (F.col("week_start") <= week) & (F.col("_upto") >= week)
+        closes.append(F.coalesce(F.max(F.when(holds, F.col("closing_qty"))), zero).cast(MONEY).alias(f"close{i}"))
+    span_weeks = (F.datediff("_upto", "week_start") / 7 + 1).cast("long")
+    out = spans.groupBy(*K).agg(
+        *closes, F.coalesce(F.sum(F.when(F.col("closing_qty") > 0, span_weeks)), F.lit(0)).cast("long")
+        .alias("weeks_with_stock"))
     mean = sum(F.col(f"close{i}").cast("double") for i in range(8)) / 8
     return out.select(*K, *[f"close{i}" for i in range(8)], mean.alias("mean_close"), "weeks_with_stock")
