@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstock.llm.rows import text_key
 from tillstock.session import work_root
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -95,11 +96,6 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
         F.when(shown, F.col("start")).alias("start"), F.when(shown, F.col("end")).alias("end"))
 
 
-def text_key() -> Column:
-    """One value for each pair of doc_id and text."""
-    return F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit(""))))
-
-
 def secrets_by_text(docs: DataFrame, scope: int = 200) -> DataFrame:
     """One row for each row of ``docs``: counts by kind and all spans in order."""
     spans = find_secrets(docs, scope)
