@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstock.llm import benchmark, bpe, licenses, ngrams, pii, quality, secrets, simhash, urls, warc
@@ -42,11 +42,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts, a digest of the spans found by pattern, and all spans with disclosing words."""
     found = pii.find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
 
-    def listed(spans: str):
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
         return F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
 
     return found.select(
-        "doc_id", *(F.size(F.filter("base", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS),
+        "doc_id", *map(count, pii.KINDS),
         F.sha2(F.array_join(listed("base"), ","), 256).alias("base_sha256"),
         F.array_join(F.concat(listed("base"), listed("terms")), ",").alias("spans"))
 
