@@ -7,9 +7,9 @@ bounds the join from below.  The embedding is kept as one long with each pair's
 set bits moved to its right: the Manhattan distance is then the number of bits
 in which two of these longs differ.
 
-The grid: the segments are dealt to ``distance + 3`` groups.  Fingerprints
+The grid: the segments are dealt to ``distance + 4`` groups.  Fingerprints
 within the distance differ in at most ``distance`` groups and so agree in
-three whole groups; each choice of three groups is one band, and the counts in
+four whole groups; each choice of four groups is one band, and the counts in
 it name a cell.  Only members of one cell are compared.
 """
 
@@ -61,10 +61,10 @@ def _signed(mask: int) -> int:
 
 def _cells(counts: str, distance: int) -> Column:
     """The cell of the embedding ``counts`` in every band."""
-    groups = distance + 3
+    groups = distance + 4
     masks = [sum(3 << (2 * segment) for segment in range(32) if segment % groups == group) for group in range(groups)]
-    return F.array(*(F.struct(F.lit(band).alias("band"), F.col(counts).bitwiseAND(F.lit(_signed(a | b | c))).alias("cell"))
-                     for band, (a, b, c) in enumerate(combinations(masks, 3))))
+    return F.array(*(F.struct(F.lit(band).alias("band"), F.col(counts).bitwiseAND(F.lit(_signed(sum(four)))).alias("cell"))
+                     for band, four in enumerate(combinations(masks, 4))))
 
 
 def _near(a: str, b: str, distance: int) -> Column:
@@ -87,9 +87,11 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     right = F.shiftrightunsigned("fingerprint", 1)
     one, two = F.col("fingerprint").bitwiseOR(right).bitwiseAND(low), F.col("fingerprint").bitwiseAND(right).bitwiseAND(low)
     nodes = prints.select("fingerprint").distinct().withColumn("counts", one.bitwiseOR(F.shiftleft(two, 1)))
+    # Each row becomes one for every band, so few bytes must not mean few tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     member = F.struct("fingerprint", "counts")
-    celled = nodes.select(member.alias("x"), F.explode(_cells("counts", distance)).alias("at")).select("x", "at.*")
+    celled = nodes.repartition(tasks, "fingerprint").select(member.alias("x"), F.explode(_cells("counts", distance)).alias("at")).select("x", "at.*")
     before = F.lag("x").over(Window.partitionBy("band", "cell").orderBy("x.counts", "x.fingerprint"))
     chained = celled.withColumn("y", before).where(_near("x", "y", distance)).select(
         F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b"))
@@ -98,7 +100,7 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     sizes = first.groupBy("component").agg(F.count("*").alias("size"))
     grouped = nodes.join(first.join(sizes, "component").withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         F.struct("fingerprint", "counts", F.coalesce("component", "fingerprint").alias("component"),
-                 F.coalesce("size", F.lit(1)).alias("size")).alias("x")).checkpoint()
+                 F.coalesce("size", F.lit(1)).alias("size")).alias("x")).repartition(tasks, "x").checkpoint()
     celled = grouped.select("x", F.explode(_cells("x.counts", distance)).alias("at")).select("x", "at.*")
     largest = F.struct("x.size", "x.component")
     mixed = celled.groupBy("band", "cell").agg(F.max(largest).alias("most"), F.min(largest).alias("least")).where(
