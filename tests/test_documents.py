@@ -1,21 +1,15 @@
-"""Document measures against SQL over the derived document tables."""
+"""Document measures against SQL over the document tables of a landing folder."""
 
-import os
-import sys
 import tempfile
-from pathlib import Path
 
 import duckdb
 import pytest
 
-ROOT = Path(__file__).resolve().parents[2]
-sys.path.insert(0, str(ROOT))
-sys.path.insert(0, str(ROOT / "tests"))
-
 from compare import diff, rows_of
-from _checks.tillstock import documents as derived
+from conftest import data_dir
 from tillstock.plans import documents
 from tillstock.plans.inputs import Inputs
+from tillstock.sources.documents import PARTS
 
 CURRENT = {
     "sales_headers": "company_name, document_type, no",
@@ -48,13 +42,13 @@ SQL = {
                         ELSE l.outstanding_quantity END) AS qty
         FROM {_cur('sales_headers')} h JOIN {_cur('sales_lines')} l
           ON l.company_name = h.company_name AND l.document_type = h.document_type AND l.document_no = h.no
-        WHERE l.type = 'Item' AND h.status = 'Released' AND h.document_type IN ('Order', 'Return Order')
+        WHERE l.type = 'Item' AND lower(h.status) = 'released' AND h.document_type IN ('Order', 'Return Order')
         GROUP BY ALL HAVING sum(l.outstanding_quantity) <> 0""",
     "purchase_returns": f"""
         SELECT h.company_name, l.location_code, l.no AS item_no, l.variant_code, sum(l.quantity) AS qty
         FROM {_cur('purchase_headers')} h JOIN {_cur('purchase_lines')} l
           ON l.company_name = h.company_name AND l.document_type = h.document_type AND l.document_no = h.no
-        WHERE h.document_type = 'Return Order' AND h.status = 'Released'
+        WHERE h.document_type = 'Return Order' AND lower(h.status) = 'released'
         GROUP BY ALL HAVING sum(l.quantity) <> 0""",
     "open_purchase_orders": f"""
         SELECT h.company_name, l.location_code, l.no AS item_no, l.variant_code,
@@ -62,16 +56,16 @@ SQL = {
                sum(l.unit_price_lcy::DOUBLE * l.outstanding_quantity::DOUBLE) AS retail
         FROM {_cur('purchase_headers')} h JOIN {_cur('purchase_lines')} l
           ON l.company_name = h.company_name AND l.document_type = h.document_type AND l.document_no = h.no
-        WHERE h.document_type = 'Order' AND h.status = 'Released'
+        WHERE h.document_type = 'Order' AND lower(h.status) = 'released'
           AND h.lsc_retail_status IN ('New', 'Part. receipt', 'Sent') AND l.outstanding_quantity > 0
         GROUP BY ALL""",
     "reserved_stock": f"""
         SELECT company_name, location_code, item_no, variant_code, abs(sum(quantity)) AS qty
         FROM {_cur('reservation_entries')} r
         WHERE positive = 'False'
-          AND NOT EXISTS (SELECT 1 FROM {_cur('transfer_headers')} t WHERE t.status = 'Released'
+          AND NOT EXISTS (SELECT 1 FROM {_cur('transfer_headers')} t WHERE lower(t.status) = 'released'
                           AND t.company_name = r.company_name AND t.no = r.source_id)
-          AND NOT EXISTS (SELECT 1 FROM {_cur('sales_headers')} s WHERE s.status = 'Released'
+          AND NOT EXISTS (SELECT 1 FROM {_cur('sales_headers')} s WHERE lower(s.status) = 'released'
                           AND s.company_name = r.company_name AND s.no = r.source_id)
         GROUP BY ALL HAVING sum(quantity) <> 0""",
     "quality_hold": f"""
@@ -92,7 +86,7 @@ NET_56 = f"""
              coalesce({DAY.format(c='l.posting_date')}, {DAY.format(c='h.posting_date')}) AS d, l.type
       FROM {_cur('credit_memo_headers')} h
       LEFT JOIN {_cur('credit_memo_lines')} l ON l.company_name = h.company_name AND l.document_no = h.no
-      LEFT JOIN {_cur('stores')} s ON s.company_name = h.company_name AND s.no = h.store_no
+      LEFT JOIN {_cur('stores')} s ON s.company_name = h.company_name AND s.no = coalesce(l.store_no, h.store_no)
     )
     SELECT company_name, location_code, item_no, variant_code, sum(q) AS qty_sold_56d FROM (
       SELECT * FROM pos
@@ -103,21 +97,23 @@ NET_56 = f"""
 
 
 @pytest.fixture(scope="module")
-def setup():
-    from tillstock.session import local_session
-    scratch = tempfile.mkdtemp(prefix="docs-test-")
-    spark = local_session(extra={"spark.checkpoint.dir": f"{scratch}/checkpoints"})
-    sf = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-    inp = derived._document_inputs(spark, sf)
+def setup(spark):
+    scratch, folder = tempfile.mkdtemp(prefix="docs-test-"), data_dir("sf0.01")
+    inp = Inputs(spark, folder, materialize=True)
     con = duckdb.connect()
-    for name, df in inp.documents.items():
-        path = f"{scratch}/{name}.parquet"
-        df.write.parquet(path)
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    for name in PARTS:
+        inp.staging(name).write.parquet(f"{scratch}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{scratch}/{name}/*.parquet')")
     for table in ("transfer_headers", "stores", "store_locations", "pos_sales_entries"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf}/{table}.parquet')")
-    yield spark, inp, con
-    spark.stop()
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return spark, inp, con
+
+
+def test_parts_cover_the_combined_extracts(setup):
+    spark, inp, _ = setup
+    for extract in ("document_headers", "document_lines", "stock_holds"):
+        parts = [name for name, (source, _, _) in PARTS.items() if source == extract]
+        assert sum(inp.staging(name).count() for name in parts) == spark.read.parquet(f"{data_dir('sf0.01')}/{extract}.parquet").count()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -142,14 +138,14 @@ def test_net_sales_56_days(setup):
 
 
 CREDIT_MEMO = f"""
-    SELECT h.company_name, h.no AS document_no, l.line_no, h.store_no,
+    SELECT h.company_name, h.no AS document_no, l.line_no, coalesce(l.store_no, h.store_no) AS store_no,
            CASE WHEN l.location_code = '' THEN s.location_code ELSE l.location_code END AS location_code,
            l.no AS item_no, l.variant_code, l.type, l.quantity, l.amount,
            coalesce({DAY.format(c='l.posting_date')}, {DAY.format(c='h.posting_date')}) AS posting_date,
            h.sell_to_customer_no
     FROM {_cur('credit_memo_headers')} h
     LEFT JOIN {_cur('credit_memo_lines')} l ON l.company_name = h.company_name AND l.document_no = h.no
-    LEFT JOIN {_cur('stores')} s ON s.company_name = h.company_name AND s.no = h.store_no"""
+    LEFT JOIN {_cur('stores')} s ON s.company_name = h.company_name AND s.no = coalesce(l.store_no, h.store_no)"""
 
 
 def test_fact_credit_memo_columns_besides_keys(setup):

@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.functions.dates import lit_date, parse_text_date
 from tillstock.functions.numbers import MONEY, times
 from tillstock.plans.inputs import K, Inputs
 
-RELEASED = "Released"
 ORDER, RETURN_ORDER = "Order", "Return Order"
 ITEM_LINE = "Item"
 OPEN_PURCHASE_STATUSES = ("New", "Part. receipt", "Sent")
 
 
+def _released(status: str = "status") -> Column:
+    """Some extracts carry the status in lower case."""
+    return F.lower(status) == "released"
+
+
 def _header_lines(inp: Inputs, header: str, line: str) -> DataFrame:
     h = inp.current(header).select(
         "company_name", "document_type", F.col("no").alias("document_no"),
@@ -35,7 +39,7 @@ def open_sales_orders(inp: Inputs) -> DataFrame:
     return orders, at the header's location.  Keys whose unsigned
     outstanding sum is zero are left out."""
     j = _header_lines(inp, "sales_headers", "sales_lines").filter(
-        (F.col("type") == ITEM_LINE) & (F.col("_status") == RELEASED)
+        (F.col("type") == ITEM_LINE) & _released("_status")
         & F.col("document_type").isin(ORDER, RETURN_ORDER))
     signed = F.when(F.col("document_type") == RETURN_ORDER, -F.col("outstanding_quantity")) \
         .otherwise(F.col("outstanding_quantity"))
@@ -48,7 +52,7 @@ def open_sales_orders(inp: Inputs) -> DataFrame:
 def purchase_returns(inp: Inputs) -> DataFrame:
     """Quantity on released purchase return orders per stock key."""
     j = _header_lines(inp, "purchase_headers", "purchase_lines").filter(
-        (F.col("document_type") == RETURN_ORDER) & (F.col("_status") == RELEASED))
+        (F.col("document_type") == RETURN_ORDER) & _released("_status"))
     return (j.groupBy("company_name", "location_code", F.col("no").alias("item_no"), "variant_code")
             .agg(F.sum("quantity").cast(MONEY).alias("qty")).filter(F.col("qty") != 0))
 
@@ -56,7 +60,7 @@ def purchase_returns(inp: Inputs) -> DataFrame:
 def open_purchase_orders(inp: Inputs) -> DataFrame:
     """Outstanding quantity, cost and retail value on open released purchase orders."""
     j = _header_lines(inp, "purchase_headers", "purchase_lines").filter(
-        (F.col("document_type") == ORDER) & (F.col("_status") == RELEASED)
+        (F.col("document_type") == ORDER) & _released("_status")
         & F.col("lsc_retail_status").isin(*OPEN_PURCHASE_STATUSES) & (F.col("outstanding_quantity") > 0))
     return (j.groupBy("company_name", "location_code", F.col("no").alias("item_no"), "variant_code")
             .agg(F.sum("outstanding_quantity").cast(MONEY).alias("qty"),
@@ -67,9 +71,9 @@ def open_purchase_orders(inp: Inputs) -> DataFrame:
 def reserved_stock(inp: Inputs) -> DataFrame:
     """Reserved quantity (negative entries) not tied to a released transfer
     or sales document, as a positive number per stock key."""
-    tr = inp.current("transfer_headers").filter(F.col("status") == RELEASED).select(
+    tr = inp.current("transfer_headers").filter(_released()).select(
         "company_name", F.col("no").alias("source_id"))
-    so = inp.current("sales_headers").filter(F.col("status") == RELEASED).select(
+    so = inp.current("sales_headers").filter(_released()).select(
         "company_name", F.col("no").alias("source_id"))
     released = tr.unionByName(so).distinct()
     res = inp.current("reservation_entries").filter(F.col("positive") == "False")
@@ -90,20 +94,22 @@ def quality_hold(inp: Inputs) -> DataFrame:
 def fact_credit_memo(inp: Inputs, stores: DataFrame, locations: DataFrame) -> DataFrame:
     """Credit memo lines with store and location keys; headers without lines kept.
 
+    The store is the line's, or else the header's.
     A line location of '' falls back to the store's default location; a NULL
     location stays NULL.
     """
     h = inp.current("credit_memo_headers").select(
-        "company_name", F.col("no").alias("document_no"), "store_no",
+        "company_name", F.col("no").alias("document_no"), F.col("store_no").alias("header_store_no"),
         F.col("location_code").alias("header_location_code"),
         parse_text_date("posting_date").alias("header_posting_date"), "sell_to_customer_no")
     lines = inp.current("credit_memo_lines").select(
         "company_name", "document_no", "line_no", "type", F.col("no").alias("item_no"), "variant_code",
         F.col("location_code").alias("line_location_code"), "quantity", "amount",
-        parse_text_date("posting_date").alias("posting_date"))
+        parse_text_date("posting_date").alias("posting_date"), F.col("store_no").alias("line_store_no"))
     st = stores.filter(F.col("store_skey") != -9).select(
         "company_name", "store_no", "store_skey", F.col("location_code").alias("_store_location"))
-    j = h.join(lines, ["company_name", "document_no"], "left").join(st, ["company_name", "store_no"], "left")
+    j = h.join(lines, ["company_name", "document_no"], "left")
+    j = j.withColumn("store_no", F.coalesce("line_store_no", "header_store_no")).join(st, ["company_name", "store_no"], "left")
     loc = F.when(F.col("line_location_code") == "", F.col("_store_location")).otherwise(F.col("line_location_code"))
     j = j.withColumn("location_code", loc)
     lk = (locations.filter(F.col("location_skey") != -9)

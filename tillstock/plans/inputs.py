@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstock.config import DEFAULT, Settings
 from tillstock.operators.current import current_rows
+from tillstock.sources.documents import PARTS, read_part
 from tillstock.sources.schemas import KEYS
 from tillstock.sources.staging import empty_table, read_staging, staging_path
 from tillstock.sources.tables import path_exists
@@ -59,7 +60,8 @@ class Inputs:
 
     def staging(self, table: str) -> DataFrame:
         """A staging extract, or a document table given to the constructor,
-        found in the landing folder, or else empty."""
+        found in the landing folder, alone or in a combined extract, or else
+        empty."""
         if table in self.documents:
             return self.documents[table]
         if table in ("item_ledger_entries", "value_entries", "pos_sales_entries", "pos_entry_status",
@@ -68,6 +70,10 @@ class Inputs:
             return read_staging(self.spark, self.staging_dir, table)
         if path_exists(self.spark, staging_path(self.staging_dir, table)):
             return read_staging(self.spark, self.staging_dir, table)
+        if table in PARTS:
+            extract = staging_path(self.staging_dir, PARTS[table][0])
+            if path_exists(self.spark, extract):
+                return read_part(self.spark, extract, table)
         return empty_table(self.spark, table)
 
     def current(self, table: str) -> DataFrame:

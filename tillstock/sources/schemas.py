@@ -149,7 +149,7 @@ DOCUMENT_DDL: dict[str, str] = {
     "credit_memo_lines": (
         "company_name string, system_row_version bigint, document_no string, line_no bigint, "
         "type string, no string, variant_code string, location_code string, "
-        "quantity decimal(38,20), amount decimal(38,20), posting_date string, " + AUDIT),
+        "quantity decimal(38,20), amount decimal(38,20), posting_date string, store_no string, " + AUDIT),
 }
 
 KEYS.update({
