@@ -151,3 +151,41 @@ def test_run_silver_loads_reports_every_target(spark):
         assert 0 < r["target_rows"] <= r["staging_rows"]
     again = {r["target"]: r["target_rows"] for r in loads.run_silver_loads(spark, staging_dir, warehouse).collect()}
     assert again == {t: r["target_rows"] for t, r in out.items()}
+
+
+@pytest.mark.parametrize("table", ["item_ledger_entries", "item_cards", "item_variants", "stores"])
+def test_rows_landing_late_for_covered_dates_are_merged(spark, table):
+    """Half of every extract date lands first, the rest later: as if all had landed at once."""
+    from pyspark.sql import functions as F
+    spec = loads.LOADS[table]
+    staged = read_staging(spark, data_dir("sf0.001"), table)
+    part = F.pmod(F.xxhash64(*spec.merge.keys, "system_row_version"), F.lit(2)) == 0
+    late = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
+    first = loads.apply_batches(spark, staged.filter(part), spec, late).result.collect()
+    loads.apply_batches(spark, staged, spec, late)
+    whole = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
+    loads.apply_batches(spark, staged, spec, whole)
+    cols = list(spec.merge.columns)
+    bags = [sorted((_norm_out(tuple(r[c] for c in cols)) for r in t.read().collect()), key=repr) for t in (late, whole)]
+    assert bags[0] == bags[1]
+    counts = [sorted(map(tuple, t.batches().collect())) for t in (late, whole)]
+    assert counts[0] == counts[1]
+    assert sum(c[2] for c in counts[0]) == len(bags[0])
+    assert all(sum(c[2:]) <= c[1] for c in counts[0])
+    if key := spec.merge.surrogate_key:
+        after = {tuple(r[c] for c in spec.merge.keys): r[key] for r in late.read().collect()}
+        for r in first:
+            if all(r[c] is not None for c in spec.merge.keys):
+                assert after[tuple(r[c] for c in spec.merge.keys)] == r[key]
+
+
+def test_surrogate_keys_do_not_depend_on_shuffle_partitions(spark):
+    staged = read_staging(spark, data_dir("sf0.001"), "item_cards")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in ("8", "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        table = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
+        rows = loads.apply_batches(spark, staged, loads.LOADS["item_cards"], table).result.collect()
+        found.append({(r.company_name, r.no): r.item_skey for r in rows})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]

@@ -35,10 +35,10 @@ def test_chains_with_tails_cycles_and_self_loops(spark):
 
 def test_surrogate_keys_dense_unique_and_repeatable(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 501).alias("k"))
-    a = assign_surrogate_keys(df, "sk", [F.col("k")], ["k"], start=100, buckets=7)
+    a = assign_surrogate_keys(df, "sk", [F.col("k")], ["k"], start=100, bucket_bits=3)
     keys = sorted(r["sk"] for r in a.collect())
     assert keys == list(range(101, 601))
-    b = assign_surrogate_keys(df.repartition(5), "sk", [F.col("k")], ["k"], start=100, buckets=7)
+    b = assign_surrogate_keys(df.repartition(5), "sk", [F.col("k")], ["k"], start=100, bucket_bits=9)
     assert {r["k"]: r["sk"] for r in a.collect()} == {r["k"]: r["sk"] for r in b.collect()}
 
 
@@ -61,7 +61,7 @@ def test_if_newer_ignores_equal_and_older_versions(spark):
     res = merge(None, src, spec)
     got = sorted((r["k"] or "", r["name"]) for r in res.table.collect())
     assert got == [("", "null key"), ("", "null key"), ("a", "first"), ("b", "b3")]
-    counts = {r["batch_date"].day: (r["inserted"], r["updated"], r["ignored"])
+    counts = {r["extract_date"].day: (r["inserted"], r["updated"], r["ignored"])
               for r in action_counts(res.actions).collect()}
     assert counts == {1: (2, 0, 0), 2: (2, 0, 1), 3: (0, 0, 1)}
 
@@ -84,7 +84,7 @@ def test_watched_change_with_plain_inequality(spark):
     res = merge(None, src, spec)
     rows = res.table.collect()
     assert [(r["v"], r["name"], r["sk"]) for r in rows] == [(2, "m", 1)]
-    counts = {r["batch_date"].day: (r["updated"], r["unchanged"]) for r in action_counts(res.actions).collect()}
+    counts = {r["extract_date"].day: (r["updated"], r["unchanged"]) for r in action_counts(res.actions).collect()}
     assert counts == {1: (0, 0), 2: (0, 1), 3: (1, 0), 4: (1, 0)}
 
 

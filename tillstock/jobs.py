@@ -21,6 +21,10 @@ def _inp(spark: SparkSession, staging_dir: str, settings: Settings) -> Inputs:
 
 # ---------------------------------------------------------------- silver loads
 
+def load_change_counts(spark, staging_dir):
+    return loads.load_change_counts(spark, staging_dir)
+
+
 def load_item_ledger(spark, staging_dir):
     return loads.load_table(spark, staging_dir, "item_ledger_entries")
 

@@ -89,8 +89,11 @@ def resolve_chains(rows: DataFrame, group: Sequence[str], node: str, pointer: st
     nodes = rows.select(*group, F.col(node).alias("_x"), F.col(pointer).alias("_ptr"))
     exists = nodes.select(*[F.col(g).alias(f"_l_{g}") for g in group], F.col("_x").alias("_l_x"))
     valid = F.col("_ptr").isNotNull() & ~F.col("_ptr").isin(*stop_values)
+    # Most rows hold a value that ends the chain; joined, they would meet in one task.
+    ends = nodes.filter(~F.coalesce(valid, F.lit(False))).select(*group, "_x", F.lit(None).cast(nodes.schema["_ptr"].dataType).alias("_nx"))
+    nodes = nodes.filter(valid)
     linked = (nodes.join(exists, _on(nodes, exists, group, "_ptr", "_l_x"), "left")
-              .select(*group, "_x", F.when(valid & F.col("_l_x").isNotNull(), F.col("_ptr")).alias("_nx")))
+              .select(*group, "_x", F.when(F.col("_l_x").isNotNull(), F.col("_ptr")).alias("_nx"))).unionByName(ends)
     linked = linked.checkpoint(eager=True)
 
     state, unresolved = _double_until_stable(_initial(linked, group), group)

@@ -38,3 +38,9 @@ def current_rows(df: DataFrame, keys: Sequence[str], version: str = VERSION,
     NULL key parts group together, as in a SQL PARTITION BY.
     """
     return top_per_group(df, keys, latest_order(version, landed))
+
+
+def current_rows_with_ties(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``current_rows``, but rows that tie all stay, for a later choice between them."""
+    w = Window.partitionBy(*keys).orderBy(*latest_order())
+    return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")

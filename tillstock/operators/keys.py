@@ -1,9 +1,11 @@
 """Surrogate keys (assign_surrogate_keys).
 
 Parquet tables have no identity columns and monotonically_increasing_id
-changes with partitioning, so keys are a deterministic dense rank computed
-in parallel: members are hashed into buckets, ranked within their bucket, and
-each bucket gets an offset from the running total of bucket sizes.  Only the
+changes with partitioning, so keys are ranks in one total order: by the hash of
+the member's key, then by a given order.  They are computed in parallel.  A
+bucket is a range of hashes, members are ranked within it, and each bucket gets
+an offset from the running total of bucket sizes.  Ranges keep the order, so the
+numbers do not depend on how many buckets or partitions there are.  Only the
 bucket sizes (one row per bucket) meet in one place.
 """
 
@@ -14,30 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_BUCKETS = 64
-
-
-def bucket_count(df: DataFrame) -> int:
-    """Buckets for key assignment: at least 64, and four per shuffle
-    partition, so each bucket's ranking task stays a fraction of a partition."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(MIN_BUCKETS, 4 * parts)
+MAX_BUCKETS = 4096
 
 
 def assign_surrogate_keys(df: DataFrame, key_name: str, order: Sequence[Column],
                           hash_cols: Sequence[str], start: Column | int = 0,
-                          buckets: int | None = None) -> DataFrame:
+                          bucket_bits: int = 10) -> DataFrame:
     """Add ``key_name`` = start + 1, start + 2, ... to every row of ``df``.
 
-    ``order`` must be a total order over the rows for the result to repeat
-    exactly on a rerun; ``hash_cols`` spread rows over buckets.  ``start`` is
-    the largest key already in use (a literal or a one-value column).
+    ``hash_cols`` and then ``order`` must be a total order over the rows for
+    the result to repeat exactly on a rerun.  ``start`` is the largest key
+    already in use (a literal or a one-value column).  ``bucket_bits`` only
+    sets how finely the work is split.
     """
-    buckets = buckets or bucket_count(df)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in hash_cols]), F.lit(buckets)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
+    if not 0 < 1 << bucket_bits <= MAX_BUCKETS:
+        raise ValueError(f"at most {MAX_BUCKETS} buckets")
+    tagged = df.withColumn("_hash", F.xxhash64(*[F.col(c) for c in hash_cols])).withColumn(
+        "_bucket", F.shiftright("_hash", 64 - bucket_bits))
     ranked = tagged.withColumn(
-        "_in_bucket", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
+        "_in_bucket", F.row_number().over(Window.partitionBy("_bucket").orderBy("_hash", *order)))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
@@ -48,5 +45,5 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order: Sequence[Column],
     return (
         ranked.join(F.broadcast(offsets), "_bucket")
         .withColumn(key_name, (start_col + F.col("_offset") + F.col("_in_bucket")).cast("long"))
-        .drop("_bucket", "_in_bucket", "_offset")
+        .drop("_hash", "_bucket", "_in_bucket", "_offset")
     )

@@ -118,8 +118,15 @@ def _all_keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec) -> MergeResult:
-    """Apply every batch of ``source`` in date order to ``target`` (None for empty)."""
+def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec,
+          numbered: DataFrame | None = None) -> MergeResult:
+    """Apply every batch of ``source`` in date order to ``target`` (None for empty).
+
+    ``numbered`` is a table built before from part of the same batches: its
+    members keep their surrogate keys when the table is built anew.  Rows whose
+    key has a NULL part are never matched, and are numbered anew.
+    """
+    work_root(source.sparkSession)
     keys = list(spec.keys)
     payload = [c for c in spec.columns]
     skey = spec.surrogate_key
@@ -157,8 +164,12 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec) -> Merge
         start = int(start or 0)
     else:
         kept = None
-        history = src_match if skey is None else src_match.withColumn(skey, F.lit(None).cast("long"))
-        start = 0
+        history, start = src_match, 0
+        if skey is not None and numbered is not None:
+            history = src_match.join(numbered.filter(matchable).select(*keys, skey), keys, "left")
+            start = int(numbered.agg(F.max(skey)).first()[0] or 0)
+        elif skey is not None:
+            history = src_match.withColumn(skey, F.lit(None).cast("long"))
 
     if spec.mode == "if_watched_changed":
         final, actions = _fold_watched(history, keys, payload, spec, skey)
@@ -171,7 +182,6 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec) -> Merge
         base = payload + [spec.landed] + ["_first_seq", skey]
         base = list(dict.fromkeys(base))
         # written once: key assignment reads it twice (ranks and bucket sizes)
-        work_root(final.sparkSession)
         keyed = final.select(*base).unionByName(loose.select(*base)).checkpoint(eager=True)
         need = keyed.filter(F.col(skey).isNull())
         have = keyed.filter(F.col(skey).isNotNull())
@@ -222,6 +232,8 @@ def _rank_history(history: DataFrame, keys, payload, spec: MergeSpec, skey):
                 classified = classified.withColumn(
                     c, F.first(F.when(is_target, F.col(c)), ignorenulls=True).over(w_all))
 
+    # written once, so that the table and its counts do not merge twice
+    classified = classified.checkpoint()
     stored = classified.filter(F.col("_action").isin("target", "insert", "update"))
     final = top_per_group(stored, keys, [F.col("_seq").desc()])
     actions = classified.filter(~is_target).select("_batch", "_action")
@@ -266,6 +278,7 @@ def _fold_watched(history: DataFrame, keys, payload, spec: MergeSpec, skey):
         head["_seq"].alias("_first_seq"),
         *([head[skey].alias("_first_key")] if skey else []),
     )
+    folded = folded.checkpoint()
     final = folded.select("_f.cur.*", "_first_seq", *(["_first_key"] if skey else []))
     if skey is not None:
         # the stored key was fixed by the first row of the key
@@ -277,14 +290,10 @@ def _fold_watched(history: DataFrame, keys, payload, spec: MergeSpec, skey):
 
 
 def action_counts(actions: DataFrame) -> DataFrame:
-    """Per batch date: rows inserted, rows that updated a stored row, rows
-    ignored as not newer, and rows left out as unchanged."""
-    return (
-        actions.groupBy(F.col("_batch").alias("batch_date"))
-        .agg(
-            F.count(F.when(F.col("_action") == "insert", 1)).alias("inserted"),
-            F.count(F.when(F.col("_action") == "update", 1)).alias("updated"),
-            F.count(F.when(F.col("_action") == "ignored", 1)).alias("ignored"),
-            F.count(F.when(F.col("_action") == "unchanged", 1)).alias("unchanged"),
-        )
-    )
+    """Per extract date: rows inserted, rows that took the place of a stored
+    row, rows ignored as not newer, and rows left out as unchanged."""
+    return actions.groupBy(F.col("_batch").alias("extract_date")).agg(
+        F.count_if(F.col("_action") == "insert").alias("inserted"),
+        F.count_if(F.col("_action") == "update").alias("updated"),
+        F.count_if(F.col("_action") == "ignored").alias("ignored"),
+        F.count_if(F.col("_action") == "unchanged").alias("unchanged"))

@@ -15,7 +15,7 @@ FROM l WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.company_name = l.company_name A
 UNION ALL
 SELECT l.company_name, l.entry_no, 'quantity_mismatch', l.quantity, s.valued_qty
 FROM l JOIN s ON s.company_name = l.company_name AND s.entry_no = l.entry_no
-WHERE s.valued_qty IS DISTINCT FROM l.quantity
+WHERE (s.valued_qty = l.quantity) IS NOT TRUE
 UNION ALL
 SELECT l.company_name, l.entry_no, 'location_mismatch', l.quantity, s.valued_qty
 FROM l JOIN s ON s.company_name = l.company_name AND s.entry_no = l.entry_no

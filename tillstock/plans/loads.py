@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from tillstock.functions.text import decode_spaces
 from tillstock.operators.merge import MergeSpec, action_counts, batch_of, merge
 from tillstock.session import work_root
 from tillstock.sources.schemas import columns as staging_columns
-from tillstock.sources.staging import read_staging
-from tillstock.sources.tables import VersionedTable
+from tillstock.sources.staging import read_staging, staging_path
+from tillstock.sources.tables import VersionedTable, path_size
 
 
 def _cols(table: str, drop=("extracted_at",)) -> tuple[str, ...]:
@@ -99,11 +100,14 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
+BATCH_COUNTS = "extract_date date, staging_rows long, inserted long, updated long, ignored long, unchanged long"
+
+
 @dataclass
 class LoadOutcome:
     table: str
     result: DataFrame           # the conformed table after the load
-    report: DataFrame | None    # inserted / updated / unchanged per batch date
+    report: DataFrame | None    # BATCH_COUNTS of the extract dates just merged
     through: dt.date | None
 
 
@@ -139,23 +143,62 @@ def output_columns(spec: LoadSpec) -> list[str]:
 
 def apply_batches(spark: SparkSession, staging: DataFrame, spec: LoadSpec,
                   table: VersionedTable) -> LoadOutcome:
-    """Merge every staging batch newer than the table's last batch, and commit."""
+    """Merge every staging row the table does not hold yet, and commit.
+
+    Beside each version stands how many rows of each extract date it holds, so
+    rows that land later for a date already covered are noticed.  Later dates
+    are merged into the table.  When an earlier date has grown, the table is
+    built anew from the staging history, in which that date comes in its place;
+    members keep their surrogate keys.
+    """
+    day = batch_of(spec.merge.landed).alias("extract_date")
+    landed = {r.extract_date: r.staging_rows for r in staging.groupBy(day).agg(F.count("*").alias("staging_rows")).collect()}
     current = table.current()
     target = spark.read.parquet(current.path).select(*output_columns(spec)) if current else None
-    pending = staging
-    if current is not None and current.through is not None:
-        pending = staging.filter(batch_of(spec.merge.landed) > F.lit(current.through))
-    last = pending.agg(F.max(batch_of(spec.merge.landed))).first()[0]
-    if last is None:
+    before = {r.extract_date: r for r in table.batches().collect()} if current else {}
+    grown = [d for d, rows in landed.items() if d not in before or rows > before[d].staging_rows]
+    if not grown:
         result = target if target is not None else _empty(spark, staging, spec)
         return LoadOutcome(spec.table, result, None, current.through if current else None)
-    merged = merge(target, pending, spec.merge)
+    dates = [d for d in grown if d is not None]
+    if current is None or (current.through is not None and None not in grown and min(dates) > current.through):
+        merged = merge(target, staging.filter(day.isin(dates)) if current else staging, spec.merge)
+    else:
+        if any(rows.staging_rows > landed.get(d, 0) for d, rows in before.items()):
+            raise RuntimeError(f"{spec.table}: rows landed late for {sorted(map(str, grown))}, "
+                               "but earlier extracts they must be merged with are gone")
+        merged, before = merge(None, staging, spec.merge, numbered=target), {}
+    counts = {r.extract_date: r for r in action_counts(merged.actions).collect()}
+    rows = [tuple(r) for r in before.values()] + [
+        (d, landed[d], *(counts[d][1:] if d in counts else (0, 0, 0, 0)))
+        for d in landed if d not in before]
+    batches = spark.createDataFrame(rows, BATCH_COUNTS)
     out = merged.table
     if spec.partition is not None:
         out = spec.partition(out)
-    version = table.commit(out, last, spec.partition_by)
+    through = max(d for d in landed if d is not None) if any(landed) else None
+    version = table.commit(out, through, spec.partition_by, batches)
     result = spark.read.parquet(version.path).select(*output_columns(spec))
-    return LoadOutcome(spec.table, result, action_counts(merged.actions), last)
+    return LoadOutcome(spec.table, result, batches.filter(F.col("extract_date").isin(dates)), through)
+
+
+def load_change_counts(spark: SparkSession, staging_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rows landed, inserted, updated and left unchanged by every load, per target and extract date.
+
+    Rows ignored because they were not newer count as unchanged.
+    """
+    warehouse = warehouse or warehouse_for(spark, staging_dir)
+    parts = []
+    for table in LOAD_ORDER:
+        run_load(spark, staging_dir, table, warehouse)
+        batches = VersionedTable(spark, conformed_root(warehouse, table)).batches()
+        if batches is not None:
+            parts.append(batches.select(F.lit(table).alias("target"), "extract_date", "staging_rows", "inserted", "updated",
+                                        (F.col("ignored") + F.col("unchanged")).alias("unchanged")))
+    if not parts:
+        return spark.createDataFrame(
+            [], "target string, extract_date date, staging_rows long, inserted long, updated long, unchanged long")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _empty(spark: SparkSession, staging: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -175,11 +218,12 @@ def run_load(spark: SparkSession, staging_dir: str, table: str,
     """Load one staging table of ``staging_dir`` into its conformed table.
 
     With ``refresh=False`` a load already run in this application is not
-    checked again for new batches.
+    checked again unless files were added to its extract.
     """
     spec = LOADS[table]
     warehouse = warehouse or warehouse_for(spark, staging_dir)
-    memo = (spark.sparkContext.applicationId, staging_dir, table, warehouse)
+    memo = (spark.sparkContext.applicationId, staging_dir, table, warehouse,
+            path_size(spark, staging_path(staging_dir, table)))
     if not refresh and memo in _UP_TO_DATE:
         return _UP_TO_DATE[memo]
     staging = read_staging(spark, staging_dir, table)

@@ -76,7 +76,10 @@ SNAPSHOT_DDL = ("company_name string, location_code string, item_no string, vari
 
 
 def write_weekly_closing_stock(inp: Inputs, path: str, weeks: list[dt.date] | None = None) -> DataFrame:
-    """Write the snapshot partitioned by week; only the weeks written are replaced."""
+    """Write the snapshot partitioned by week and return the weeks computed.
+
+    Only these are replaced; later weeks of an earlier run stay in the folder.
+    """
     snap = weekly_closing_stock(inp)
     if weeks:
         snap = snap.filter(F.col("week_start").isin([lit_date(w) for w in weeks]))
@@ -84,7 +87,9 @@ def write_weekly_closing_stock(inp: Inputs, path: str, weeks: list[dt.date] | No
     # of weeks, so a week is a few files rather than one per task
     snap = snap.repartitionByRange(F.col("week_start"), *[F.col(k) for k in K])
     write_partitions(snap, path, ["week_start"])
-    return inp.spark.read.schema(SNAPSHOT_DDL).parquet(path).select(*SNAPSHOT_COLUMNS)
+    written = inp.spark.read.schema(SNAPSHOT_DDL).parquet(path).select(*SNAPSHOT_COLUMNS)
+    last = py_week_start(inp.settings.as_of, inp.settings.week_start)
+    return written.filter(F.col("week_start").isin([lit_date(w) for w in weeks]) if weeks else F.col("week_start") <= lit_date(last))
 
 
 def closing_stock_pivot(inp: Inputs) -> DataFrame:

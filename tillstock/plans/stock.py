@@ -61,9 +61,10 @@ def ledger_with_costs(inp: Inputs) -> DataFrame:
     (by the ledger entry they belong to) before they are rolled up, and the
     join keys on those two columns only, with the stock-key parts checked as
     a residual condition, so the ledger is not shuffled again for the join.
-    A NULL key part never matches.
+    A NULL key part never matches, so value entries without a ledger entry
+    number are left out before they meet in one task.
     """
-    vals = inp.values.repartition("company_name", "item_ledger_entry_no")
+    vals = inp.values.filter(F.col("item_ledger_entry_no").isNotNull()).repartition("company_name", "item_ledger_entry_no")
     roll = vals.groupBy(*K, "item_ledger_entry_no").agg(
         F.sum("cost_amount_actual").alias("_actual"), F.sum("cost_amount_expected").alias("_expected"))
     roll = roll.select(*[F.col(k).alias(f"_v_{k}") for k in K],
@@ -266,7 +267,10 @@ def fifo_remaining_check(inp: Inputs) -> DataFrame:
 
 
 def ledger_cost_reconciliation(inp: Inputs) -> DataFrame:
-    """Ledger entries whose value entries are missing, orphaned or disagree."""
+    """Ledger entries whose value entries are missing, orphaned or disagree.
+
+    A quantity that is NULL agrees with nothing.
+    """
     led = inp.ledger.select("company_name", "entry_no", "quantity",
                             F.col("location_code").alias("_led_loc"))
     val = inp.values.select("company_name", F.col("item_ledger_entry_no").alias("entry_no"),
@@ -290,7 +294,7 @@ def _reconcile(led: DataFrame, val: DataFrame) -> DataFrame:
     in_val = F.col("_rows").isNotNull()
     issues = F.array_compact(F.array(
         F.when(in_led & ~in_val, F.lit("missing_value")),
-        F.when(in_led & in_val & ~F.col("valued_qty").eqNullSafe(F.col("quantity")), F.lit("quantity_mismatch")),
+        F.when(in_led & in_val & ~F.coalesce(F.col("valued_qty") == F.col("quantity"), F.lit(False)), F.lit("quantity_mismatch")),
         F.when(in_led & F.col("_loc_bad").isNotNull(), F.lit("location_mismatch")),
         F.when(~in_led & in_val, F.lit("orphan_value")),
     ))

@@ -30,6 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Files and bytes under ``path``."""
+    fs, p = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getFileCount(), summary.getLength()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -73,12 +80,22 @@ class VersionedTable:
         df = self.spark.read.parquet(version.path)
         return df.select(*columns) if columns else df
 
+    def batches(self) -> DataFrame | None:
+        """What was kept beside the current version about the batches it holds."""
+        version = self.current()
+        path = version and f"{self.root}/batches/{version.path.rsplit('/', 1)[1]}"
+        return self.spark.read.parquet(path) if path and path_exists(self.spark, path) else None
+
     def commit(self, df: DataFrame, through: dt.date | None,
-               partition_by: Sequence[str] = ()) -> Version:
+               partition_by: Sequence[str] = (), batches: DataFrame | None = None) -> Version:
+        """Write ``df`` as the next version, after the small ``batches`` table that describes it."""
         taken = self._all()
         number = (taken[-1][0] + 1) if taken else 1
         name = f"v{number:06d}_{through.isoformat() if through else 'none'}"
         path = f"{self.root}/{name}"
+        if batches is not None:
+            # a stopped commit may have left this file without its version
+            batches.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/batches/{name}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -102,10 +119,3 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     """Replace only the partitions present in ``df`` (a periodic snapshot)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-
-
-def named_view(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Register ``df`` as a temporary view, renaming columns by position."""
-    out = df.toDF(*columns) if columns else df
-    out.createOrReplaceTempView(name)
-    return out

@@ -1,12 +1,13 @@
 """Streaming upserts and running state over nightly extract files.
 
-Extract files land in a folder per table, one or more per extract date, in
-date order.  Each stream reads them with a declared schema, a bounded number
-of files per micro-batch, and a checkpoint.  Every micro-batch is applied
-with ``foreachBatch`` to a versioned table that records the last extract
-date it covers; a replayed micro-batch (after a stop between the table commit
-and the checkpoint commit) finds its dates already covered and applies
-nothing, so a restart neither loses nor double-applies a batch.
+Extract files land in a folder per table, one or more per extract date.  Each
+stream reads them with a declared schema, a bounded number of files per
+micro-batch, and a checkpoint.  Every micro-batch is applied with
+``foreachBatch`` to a versioned table whose rows keep what decides between two
+rows of one key: extract date, version and landing time.  The row kept is then
+the same in whatever order, and however often, rows arrive.  So one date may
+come in many files, late files count, and a micro-batch replayed after a stop
+changes nothing.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstock.operators.current import current_rows
+from tillstock.operators.current import LANDED, VERSION, current_rows, top_per_group
 from tillstock.operators.merge import batch_of
 from tillstock.plans.inputs import K
-from tillstock.plans.loads import LOADS, apply_batches, output_columns
+from tillstock.plans.loads import LOADS, output_columns
 from tillstock.sources.schemas import ALL_DDL, KEYS
 from tillstock.sources.tables import VersionedTable
 
@@ -44,40 +45,36 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _pending(table: VersionedTable, batch: DataFrame) -> tuple[DataFrame, object]:
-    current = table.current()
-    if current is not None and current.through is not None:
-        batch = batch.filter(batch_of() > F.lit(current.through))
-    return batch, current
-
-
 def stream_ledger_upsert(spark: SparkSession, landing_dir: str, warehouse: str,
                          files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Upsert each micro-batch of ledger extracts into the conformed ledger
     exactly as the nightly batch load does; returns the table at the end."""
     spec = LOADS["item_ledger_entries"]
     table = VersionedTable(spark, f"{warehouse}/stream/conformed/item_ledger_entries")
+    keys = list(spec.merge.keys)
+    # a key with a NULL part matches nothing: one row stays for each extract date
+    unmatched = F.when(F.greatest(*(F.col(k).isNull() for k in keys)), batch_of())
+    latest = [batch_of().desc_nulls_last(), F.col(VERSION).desc_nulls_last(), F.col(LANDED).desc_nulls_last()]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        apply_batches(batch.sparkSession, batch, spec, table)
+        incoming = spec.merge.transform(batch).select(*spec.merge.columns, LANDED)
+        previous = table.read()
+        rows = incoming if previous is None else previous.unionByName(incoming)
+        table.commit(top_per_group(rows.withColumn("_unmatched", unmatched), [*keys, "_unmatched"], latest).drop("_unmatched"), None)
 
     _run(extract_stream(spark, landing_dir, "item_ledger_entries", files_per_batch), handle,
          f"{warehouse}/stream/checkpoints/item_ledger_entries", "ledger_upsert")
     return table.read(output_columns(spec))
 
 
-def _next_state(state_table: VersionedTable, batch: DataFrame, table: str, columns: list[str]):
-    """The per-key state after this micro-batch: the highest version, then
-    latest landing, seen so far.  Returns (previous state, new state, last
-    extract date), or None when the micro-batch holds only applied dates."""
-    pending, current = _pending(state_table, batch)
-    last = pending.agg(F.max(batch_of())).first()[0]
-    if last is None:
-        return None
-    previous = batch.sparkSession.read.parquet(current.path) if current else None
-    incoming = pending.select(*columns)
-    merged = incoming if previous is None else previous.select(*columns).unionByName(incoming)
-    return previous, current_rows(merged, KEYS[table]), last
+def _next_state(state_table: VersionedTable, batch: DataFrame, table: str,
+                columns: list[str]) -> tuple[DataFrame | None, DataFrame]:
+    """The state before and after this micro-batch: per key, the highest
+    version, then latest landing, seen so far."""
+    previous = state_table.read(columns)
+    incoming = batch.select(*columns)
+    merged = incoming if previous is None else previous.unionByName(incoming)
+    return previous, current_rows(merged, KEYS[table])
 
 
 def stream_stock_on_hand(spark: SparkSession, landing_dir: str, warehouse: str,
@@ -89,9 +86,7 @@ def stream_stock_on_hand(spark: SparkSession, landing_dir: str, warehouse: str,
                "item_no", "variant_code", "quantity"]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        step = _next_state(state_table, batch, "item_ledger_entries", columns)
-        if step is not None:
-            state_table.commit(step[1], step[2])
+        state_table.commit(_next_state(state_table, batch, "item_ledger_entries", columns)[1], None)
 
     _run(extract_stream(spark, landing_dir, "item_ledger_entries", files_per_batch), handle,
          f"{warehouse}/stream/checkpoints/stock_on_hand", "stock_on_hand")
@@ -126,10 +121,7 @@ def stream_store_daily_sales(spark: SparkSession, landing_dir: str, warehouse: s
     pos_keys = list(KEYS["pos_sales_entries"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        step = _next_state(state_table, batch, "pos_sales_entries", columns)
-        if step is None:
-            return
-        previous, state, last = step
+        previous, state = _next_state(state_table, batch, "pos_sales_entries", columns)
         touched_keys = batch.select(*pos_keys).distinct()
         day = parse_text_date("date").alias("sales_date")
         touched = state.join(touched_keys, pos_keys, "left_semi").select("company_name", "store_no", day)
@@ -149,8 +141,8 @@ def stream_store_daily_sales(spark: SparkSession, landing_dir: str, warehouse: s
                     old.sales_date.eqNullSafe(touched._day)]
             out = old.join(touched, gone, "left_anti").unionByName(recomputed)
         # the daily table first: a replay recomputes the same days from the same state
-        daily_table.commit(out, last)
-        state_table.commit(state, last)
+        daily_table.commit(out, None)
+        state_table.commit(state, None)
 
     _run(extract_stream(spark, landing_dir, "pos_sales_entries", files_per_batch), handle,
          f"{warehouse}/stream/checkpoints/store_daily_sales", "store_daily_sales")
