@@ -189,3 +189,23 @@ def test_surrogate_keys_do_not_depend_on_shuffle_partitions(spark):
         found.append({(r.company_name, r.no): r.item_skey for r in rows})
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+def test_a_load_rewrites_only_buckets_with_new_keys(spark):
+    """Made-up entries: a second night changes one entry; the folders of all other buckets stay."""
+    from pyspark.sql import functions as F
+    spec = loads.LOADS["item_ledger_entries"]
+    staged = read_staging(spark, data_dir("sf0.001"), "item_ledger_entries")
+    first = staged.where("extracted_at IS NOT NULL").limit(1)
+    night = first.drop("entry_no").crossJoin(spark.range(40).select((F.col("id") * 1_000_000).alias("entry_no")))
+    night = night.select(*staged.columns).checkpoint()
+    later = night.where("entry_no = 7000000").withColumn("extracted_at", F.expr("extracted_at + interval 1 day")).withColumn(
+        "quantity", F.lit(99).cast("decimal(38,20)"))
+    table = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
+    loads.apply_batches(spark, night, spec, table)
+    before = table.folders()
+    result = loads.apply_batches(spark, night.union(later), spec, table).result
+    after = table.folders()
+    assert sum(before[b] != after[b] for b in before) == 1 < len({b for b, f in before.items() if f})
+    assert result.count() == 40
+    assert [r.entry_no for r in result.where("quantity = 99").collect()] == [7_000_000]

@@ -119,12 +119,14 @@ def _all_keys_present(keys: Sequence[str]) -> Column:
 
 
 def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec,
-          numbered: DataFrame | None = None) -> MergeResult:
+          numbered: DataFrame | None = None, highest: int | None = None) -> MergeResult:
     """Apply every batch of ``source`` in date order to ``target`` (None for empty).
 
     ``numbered`` is a table built before from part of the same batches: its
     members keep their surrogate keys when the table is built anew.  Rows whose
-    key has a NULL part are never matched, and are numbered anew.
+    key has a NULL part are never matched, and are numbered anew.  ``highest``
+    is the largest surrogate key in use, where ``target`` is only the part of a
+    table that holds the keys of ``source``.
     """
     work_root(source.sparkSession)
     keys = list(spec.keys)
@@ -160,7 +162,7 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec,
         kept = tgt.join(src_keys, keys, "left_anti")
         touched = tgt.join(src_keys, keys, "left_semi")
         history = touched.unionByName(src_match, allowMissingColumns=True)
-        start = target.agg(F.max(skey)).first()[0] if skey else None
+        start = target.agg(F.max(skey)).first()[0] if skey and highest is None else highest
         start = int(start or 0)
     else:
         kept = None

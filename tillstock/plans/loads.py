@@ -100,6 +100,10 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
+# A new table gets a bucket for so many landed rows, within a bound that keeps
+# the list of buckets small.
+ROWS_PER_BUCKET, MAX_BUCKETS = 2_000_000, 4096
+
 BATCH_COUNTS = "extract_date date, staging_rows long, inserted long, updated long, ignored long, unchanged long"
 
 
@@ -150,19 +154,31 @@ def apply_batches(spark: SparkSession, staging: DataFrame, spec: LoadSpec,
     are merged into the table.  When an earlier date has grown, the table is
     built anew from the staging history, in which that date comes in its place;
     members keep their surrogate keys.
+
+    Later dates read and rewrite only the buckets that hold their keys, unless
+    the table has outgrown its number of buckets.
     """
     day = batch_of(spec.merge.landed).alias("extract_date")
     landed = {r.extract_date: r.staging_rows for r in staging.groupBy(day).agg(F.count("*").alias("staging_rows")).collect()}
     current = table.current()
-    target = spark.read.parquet(current.path).select(*output_columns(spec)) if current else None
+    target = table.read(output_columns(spec))
     before = {r.extract_date: r for r in table.batches().collect()} if current else {}
     grown = [d for d, rows in landed.items() if d not in before or rows > before[d].staging_rows]
     if not grown:
         result = target if target is not None else _empty(spark, staging, spec)
         return LoadOutcome(spec.table, result, None, current.through if current else None)
     dates = [d for d in grown if d is not None]
-    if current is None or (current.through is not None and None not in grown and min(dates) > current.through):
-        merged = merge(target, staging.filter(day.isin(dates)) if current else staging, spec.merge)
+    keys, touched = spec.merge.keys, None
+    table.buckets = min(MAX_BUCKETS, max(table.buckets, sum(landed.values()) // ROWS_PER_BUCKET))
+    if current is None:
+        merged = merge(None, staging, spec.merge)
+    elif current.through is not None and None not in grown and min(dates) > current.through:
+        later = staging.filter(day.isin(dates))
+        if table.buckets <= 4 * len(table.folders()):
+            touched = table.touched(later, keys)
+        skey = spec.merge.surrogate_key
+        highest = target.agg(F.max(skey)).first()[0] if skey else None
+        merged = merge(table.read(output_columns(spec), touched), later, spec.merge, highest=highest)
     else:
         if any(rows.staging_rows > landed.get(d, 0) for d, rows in before.items()):
             raise RuntimeError(f"{spec.table}: rows landed late for {sorted(map(str, grown))}, "
@@ -177,9 +193,8 @@ def apply_batches(spark: SparkSession, staging: DataFrame, spec: LoadSpec,
     if spec.partition is not None:
         out = spec.partition(out)
     through = max(d for d in landed if d is not None) if any(landed) else None
-    version = table.commit(out, through, spec.partition_by, batches)
-    result = spark.read.parquet(version.path).select(*output_columns(spec))
-    return LoadOutcome(spec.table, result, batches.filter(F.col("extract_date").isin(dates)), through)
+    table.commit(out, through, keys, spec.partition_by, batches, touched)
+    return LoadOutcome(spec.table, table.read(output_columns(spec)), batches.filter(F.col("extract_date").isin(dates)), through)
 
 
 def load_change_counts(spark: SparkSession, staging_dir: str, warehouse: str | None = None) -> DataFrame:

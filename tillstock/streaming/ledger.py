@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstock.functions.dates import parse_text_date
 from tillstock.operators.current import LANDED, VERSION, current_rows, top_per_group
 from tillstock.operators.merge import batch_of
 from tillstock.plans.inputs import K
@@ -58,92 +59,53 @@ def stream_ledger_upsert(spark: SparkSession, landing_dir: str, warehouse: str,
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         incoming = spec.merge.transform(batch).select(*spec.merge.columns, LANDED)
-        previous = table.read()
+        touched = table.touched(incoming, keys) if table.current() else None
+        previous = table.read(buckets=touched)
         rows = incoming if previous is None else previous.unionByName(incoming)
-        table.commit(top_per_group(rows.withColumn("_unmatched", unmatched), [*keys, "_unmatched"], latest).drop("_unmatched"), None)
+        table.commit(top_per_group(rows.withColumn("_unmatched", unmatched), [*keys, "_unmatched"], latest).drop("_unmatched"),
+                     None, keys, touched=touched)
 
     _run(extract_stream(spark, landing_dir, "item_ledger_entries", files_per_batch), handle,
          f"{warehouse}/stream/checkpoints/item_ledger_entries", "ledger_upsert")
     return table.read(output_columns(spec))
 
 
-def _next_state(state_table: VersionedTable, batch: DataFrame, table: str,
-                columns: list[str]) -> tuple[DataFrame | None, DataFrame]:
-    """The state before and after this micro-batch: per key, the highest
-    version, then latest landing, seen so far."""
-    previous = state_table.read(columns)
-    incoming = batch.select(*columns)
-    merged = incoming if previous is None else previous.unionByName(incoming)
-    return previous, current_rows(merged, KEYS[table])
+def _advance(state: VersionedTable, batch: DataFrame, table: str, columns: list[str]) -> None:
+    """Bring the state up to this micro-batch: per key, the highest version,
+    then latest landing, seen so far.  Only buckets with keys of the
+    micro-batch are read and written."""
+    incoming, keys = batch.select(*columns), KEYS[table]
+    touched = state.touched(incoming, keys) if state.current() else None
+    previous = state.read(columns, touched)
+    rows = incoming if previous is None else previous.unionByName(incoming)
+    state.commit(current_rows(rows, keys), None, keys, touched=touched)
 
 
 def stream_stock_on_hand(spark: SparkSession, landing_dir: str, warehouse: str,
                          files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Quantity on hand per stock key from the ledger stream; a newer version
     of an entry replaces its earlier contribution and repeats add nothing."""
-    state_table = VersionedTable(spark, f"{warehouse}/stream/state/ledger_entries")
+    state = VersionedTable(spark, f"{warehouse}/stream/state/ledger_entries")
     columns = ["company_name", "entry_no", "system_row_version", "extracted_at", "location_code",
                "item_no", "variant_code", "quantity"]
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        state_table.commit(_next_state(state_table, batch, "item_ledger_entries", columns)[1], None)
-
-    _run(extract_stream(spark, landing_dir, "item_ledger_entries", files_per_batch), handle,
+    _run(extract_stream(spark, landing_dir, "item_ledger_entries", files_per_batch),
+         lambda batch, epoch_id: _advance(state, batch, "item_ledger_entries", columns),
          f"{warehouse}/stream/checkpoints/stock_on_hand", "stock_on_hand")
-    state = state_table.read()
-    return state.groupBy(*K).agg(F.sum("quantity").cast("decimal(38,20)").alias("qty_on_hand"))
-
-
-DAY_KEYS = ["company_name", "store_no", "sales_date"]
-
-
-def _daily(lines: DataFrame) -> DataFrame:
-    from tillstock.functions.dates import parse_text_date
-    return (lines.withColumn("sales_date", parse_text_date("date")).groupBy(*DAY_KEYS)
-            .agg((-F.sum("quantity")).cast("decimal(38,20)").alias("qty_sold"),
-                 (-F.sum("net_amount")).cast("decimal(38,20)").alias("net_amount"),
-                 F.countDistinct("pos_terminal_no", "transaction_no").alias("transactions")))
+    return state.read().groupBy(*K).agg(F.sum("quantity").cast("decimal(38,20)").alias("qty_on_hand"))
 
 
 def stream_store_daily_sales(spark: SparkSession, landing_dir: str, warehouse: str,
                              files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Per-store daily sales kept current as POS extracts stream in.
-
-    Each micro-batch advances the per-line state (highest version per POS
-    key) and recomputes only the store-days it touched: the days of the
-    incoming lines and the days their earlier versions counted on.
-    """
-    from tillstock.functions.dates import parse_text_date
-    state_table = VersionedTable(spark, f"{warehouse}/stream/state/pos_lines")
-    daily_table = VersionedTable(spark, f"{warehouse}/stream/store_daily_sales")
+    """Per-store daily sales from the POS stream; a newer version of a line
+    replaces its earlier contribution, also where it moves to another day."""
+    state = VersionedTable(spark, f"{warehouse}/stream/state/pos_lines")
     columns = ["company_name", "store_no", "pos_terminal_no", "transaction_no", "line_no",
                "system_row_version", "extracted_at", "quantity", "net_amount", "date"]
-    pos_keys = list(KEYS["pos_sales_entries"])
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        previous, state = _next_state(state_table, batch, "pos_sales_entries", columns)
-        touched_keys = batch.select(*pos_keys).distinct()
-        day = parse_text_date("date").alias("sales_date")
-        touched = state.join(touched_keys, pos_keys, "left_semi").select("company_name", "store_no", day)
-        if previous is not None:
-            touched = touched.unionByName(
-                previous.join(touched_keys, pos_keys, "left_semi").select("company_name", "store_no", day))
-        touched = touched.distinct().withColumnRenamed("sales_date", "_day")
-        dated = state.withColumn("_day", parse_text_date("date"))
-        on = [dated.company_name == touched.company_name, dated.store_no == touched.store_no,
-              dated._day.eqNullSafe(touched._day)]
-        recomputed = _daily(dated.join(touched, on, "left_semi"))
-        old = daily_table.read()
-        if old is None:
-            out = recomputed
-        else:
-            gone = [old.company_name == touched.company_name, old.store_no == touched.store_no,
-                    old.sales_date.eqNullSafe(touched._day)]
-            out = old.join(touched, gone, "left_anti").unionByName(recomputed)
-        # the daily table first: a replay recomputes the same days from the same state
-        daily_table.commit(out, None)
-        state_table.commit(state, None)
-
-    _run(extract_stream(spark, landing_dir, "pos_sales_entries", files_per_batch), handle,
+    _run(extract_stream(spark, landing_dir, "pos_sales_entries", files_per_batch),
+         lambda batch, epoch_id: _advance(state, batch, "pos_sales_entries", columns),
          f"{warehouse}/stream/checkpoints/store_daily_sales", "store_daily_sales")
-    return daily_table.read()
+    return (state.read().withColumn("sales_date", parse_text_date("date"))
+            .groupBy("company_name", "store_no", "sales_date")
+            .agg((-F.sum("quantity")).cast("decimal(38,20)").alias("qty_sold"),
+                 (-F.sum("net_amount")).cast("decimal(38,20)").alias("net_amount"),
+                 F.countDistinct("pos_terminal_no", "transaction_no").alias("transactions")))
