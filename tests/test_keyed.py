@@ -14,7 +14,7 @@ KEY_COLUMNS = {
     "dim_item": ["item_skey"], "dim_store": ["store_skey"], "dim_location": ["location_skey"],
     "ledger_surrogate_keys": ["item_skey", "item_variant_skey", "location_skey"],
     "fact_daily_sales": ["store_skey"], "item_version_history": [],
-    "fact_item_ledger": ["item_skey", "item_variant_skey", "location_skey"],
+    "fact_item_ledger": ["company_skey", "item_skey", "item_variant_skey", "location_skey"],
 }
 
 
@@ -111,3 +111,9 @@ def test_reports_can_read_the_conformed_tables(spark):
     led = jobs.load_item_ledger(spark, staging)
     total = led.agg(F.sum("quantity")).first()[0]
     assert conformed.agg(F.sum("qty_on_hand")).first()[0] == total
+
+
+def test_ledger_fact_has_every_column_once(spark):
+    columns = jobs.fact_item_ledger(spark, data_dir("sf0.001")).columns
+    assert len(columns) == len(set(columns)) == 73
+    assert columns[:4] == ["company_skey", "item_skey", "item_variant_skey", "location_skey"]

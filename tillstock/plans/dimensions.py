@@ -125,8 +125,8 @@ def lookup_key(fact: DataFrame, keys: DataFrame, on: list[str], skey: str) -> Da
     return fact.join(keys, on, "left").withColumn(skey, F.coalesce(F.col(skey), F.lit(UNKNOWN_KEY)).cast("long"))
 
 
-def ledger_surrogate_keys(inp: Inputs) -> DataFrame:
-    """Item, variant and location surrogate keys of every current ledger entry."""
+def add_ledger_keys(inp: Inputs, entries: DataFrame) -> DataFrame:
+    """Ledger entries with their item, variant and location surrogate keys."""
     items = _keys_of(inp, "item_cards", "item_skey", {"company_name": "company_name", "item_no": "no"})
     variants = _keys_of(inp, "item_variants", "item_variant_skey", {
         "company_name": "company_name", "item_no": "item_no", "variant_code": "variant"})
@@ -134,11 +134,15 @@ def ledger_surrogate_keys(inp: Inputs) -> DataFrame:
                                & F.col("variant_code").isNotNull())
     locations = _keys_of(inp, "locations", "location_skey", {
         "company_name": "company_name", "location_code": "code"})
-    led = inp.ledger.select("company_name", "entry_no", "item_no", "variant_code", "location_code")
-    out = lookup_key(led, items, ["company_name", "item_no"], "item_skey")
+    out = lookup_key(entries, items, ["company_name", "item_no"], "item_skey")
     out = lookup_key(out, variants, ["company_name", "item_no", "variant_code"], "item_variant_skey")
-    out = lookup_key(out, locations, ["company_name", "location_code"], "location_skey")
-    return out.select("company_name", "entry_no", "item_skey", "item_variant_skey", "location_skey")
+    return lookup_key(out, locations, ["company_name", "location_code"], "location_skey")
+
+
+def ledger_surrogate_keys(inp: Inputs) -> DataFrame:
+    """Item, variant and location surrogate keys of every current ledger entry."""
+    entries = inp.ledger.select("company_name", "entry_no", "item_no", "variant_code", "location_code")
+    return add_ledger_keys(inp, entries).select("company_name", "entry_no", "item_skey", "item_variant_skey", "location_skey")
 
 
 # ---------------------------------------------------------------- dates

@@ -11,12 +11,17 @@ WITH l AS (
   SELECT * FROM value_entries
   QUALIFY row_number() OVER (PARTITION BY company_name, entry_no
                              ORDER BY system_row_version DESC NULLS LAST, extracted_at DESC NULLS LAST) = 1
+), x AS (
+  SELECT * FROM item_ledger_details
+  QUALIFY row_number() OVER (PARTITION BY company_name, entry_no
+                             ORDER BY system_row_version DESC NULLS LAST, extracted_at DESC NULLS LAST) = 1
 ), r AS (
   SELECT company_name, location_code, item_no, variant_code, item_ledger_entry_no,
          sum(cost_amount_actual) AS a, sum(cost_amount_expected) AS e
   FROM v GROUP BY ALL
 )
-SELECT l.company_name, l.entry_no, strftime(l.d, '%Y%m%d') AS posting_date_id, l.d AS posting_date_parsed,
+SELECT l.company_name, l.entry_no, strftime(l.d, '%Y%m%d') AS posting_date_id, l.quantity, l.item_tracking,
+  x.global_dimension_1_code, x.document_line_no, x.shipped_qty_not_returned,
   CASE l.et WHEN 'Purchase' THEN 0 WHEN 'Sale' THEN 1 WHEN 'Positive Adjustment' THEN 2
     WHEN 'Negative Adjustment' THEN 3 WHEN 'Transfer' THEN 4 WHEN 'Consumption' THEN 5 WHEN 'Output' THEN 6 END
     AS entry_type_code,
@@ -27,7 +32,8 @@ SELECT l.company_name, l.entry_no, strftime(l.d, '%Y%m%d') AS posting_date_id, l
     WHEN 'Service Invoice' THEN 12 WHEN 'Service Credit Memo' THEN 13 WHEN 'Posted Assembly' THEN 14
     WHEN 'Inventory Receipt' THEN 15 WHEN 'Inventory Shipment' THEN 16 WHEN 'Direct Transfer' THEN 17 END
     AS document_type_code,
-  r.a + r.e AS net_cost
-FROM l LEFT JOIN r
+  r.a AS cost_amount_actual, r.e AS cost_amount_expected, r.a + r.e AS net_cost
+FROM l LEFT JOIN x ON x.company_name = l.company_name AND x.entry_no = l.entry_no
+LEFT JOIN r
   ON r.company_name = l.company_name AND r.item_no = l.item_no AND r.location_code = l.location_code
  AND r.variant_code = l.variant_code AND r.item_ledger_entry_no = l.entry_no

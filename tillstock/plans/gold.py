@@ -11,10 +11,12 @@ from tillstock.functions.dates import date_id, parse_text_date
 from tillstock.functions.enums import DOCUMENT_TYPE_CODES, ENTRY_TYPE_CODES, encode
 from tillstock.functions.numbers import MONEY
 from tillstock.functions.text import decode_escapes
-from tillstock.plans import dimensions, loads, reports, snapshots, stock
+from tillstock.plans import dimensions, documents, loads, pricing, reports, sales, snapshots, stock
 from tillstock.plans.inputs import K, Inputs
 from tillstock.sources.tables import write_partitions
 
+AUDIT_COLUMNS = ("system_modified_at", "extracted_at")
+
 
 def _names(inp: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     items = inp.current("item_cards").select(
@@ -68,38 +70,42 @@ def write_current_stock_snapshot(inp: Inputs, path: str) -> DataFrame:
 
 
 def fact_item_ledger(inp: Inputs) -> DataFrame:
-    """Item ledger fact: current entries with item, variant, location and
-    company surrogate keys (-9 on a miss), the posting date id, encoded entry
-    and document types, parsed dates, the rolled-up costs and net cost."""
-    roll = stock.value_entry_rollup(inp).withColumnRenamed("item_ledger_entry_no", "entry_no")
-    roll = roll.select(*K, "entry_no", *[F.col(c).alias(f"ve_{c}") for c in roll.columns
-                                         if c not in K and c != "entry_no"])
-    led = inp.ledger.join(roll, list(K) + ["entry_no"], "left")
-    keys = dimensions.ledger_surrogate_keys(inp)
-    led = led.join(keys, ["company_name", "entry_no"], "left")
-    posted = parse_text_date("posting_date")
+    """Item ledger fact: one row per current entry.
+
+    Company, item, variant and location surrogate keys (-9 on a miss), the
+    posting date id, entry and document types as text and as codes, all other
+    columns of the entry with its dates parsed, and its rolled-up costs.
+    Columns extracted apart are NULL for an entry that has none.
+    """
+    companies = loads.load_document(inp.spark, inp.staging("companies"), "companies",
+                                    loads.warehouse_for(inp.spark, inp.staging_dir)).result
+    companies = companies.select(F.col("name").alias("company_name"), "company_skey")
+    details = inp.current("item_ledger_details").drop("system_row_version", *AUDIT_COLUMNS)
+    led = stock.ledger_with_costs(inp).join(details, ["company_name", "entry_no"], "left")
+    led = dimensions.lookup_key(dimensions.add_ledger_keys(inp, led), companies, ["company_name"], "company_skey")
+    dates = ("document_date", "last_invoice_date", "warranty_date", "expiration_date")
+    rest = [c for c in details.columns if c not in ("company_name", "entry_no")]
     return led.select(
-        "item_skey", "item_variant_skey", "location_skey",
-        *[c for c in inp.ledger.columns if c != "extracted_at"],
-        date_id(posted).alias("posting_date_id"), posted.alias("posting_date_parsed"),
-        F.to_date("system_modified_at").alias("modified_date"),
-        encode(decode_escapes("entry_type"), ENTRY_TYPE_CODES).alias("entry_type_code"),
+        "company_skey", "item_skey", "item_variant_skey", "location_skey", "company_name", "entry_no", "item_no",
+        date_id(parse_text_date("posting_date")).alias("posting_date_id"), "entry_type",
+        encode(decode_escapes("entry_type"), ENTRY_TYPE_CODES).alias("entry_type_code"), "document_type",
         encode(decode_escapes("document_type"), DOCUMENT_TYPE_CODES).alias("document_type_code"),
-        *[c for c in roll.columns if c.startswith("ve_")],
-        (F.col("ve_cost_amount_actual") + F.col("ve_cost_amount_expected")).cast(MONEY).alias("net_cost"))
-
-
-GOLD_TABLES = ("dim_item", "dim_item_variant", "dim_store", "dim_store_location", "dim_location",
-               "current_variant_price", "current_item_price", "weekly_item_pricing", "fact_item_ledger",
-               "fact_daily_sales", "current_stock", "current_stock_detail")
+        "source_no", "document_no", "description", "location_code", "variant_code", "quantity", "remaining_quantity",
+        "invoiced_quantity", "applies_to_entry", "open", "positive", "item_tracking",
+        *[parse_text_date(c).alias(c) if c in dates else c for c in rest],
+        F.col("_expected").cast(MONEY).alias("cost_amount_expected"),
+        F.col("_actual").cast(MONEY).alias("cost_amount_actual"),
+        (F.col("_actual") + F.col("_expected")).cast(MONEY).alias("net_cost"))
 
 
 def refresh_gold_layer(inp: Inputs, warehouse: str) -> DataFrame:
-    """Run every silver load, rebuild every gold table under ``warehouse``
-    for the as-of date, and report the rows written per table."""
-    from tillstock.plans import pricing, sales
+    """Run every load, rebuild every gold table under ``warehouse`` for the
+    as-of date, and report the rows written per table."""
     loads.run_silver_loads(inp.spark, inp.staging_dir, warehouse)
+    companies = loads.load_document(inp.spark, inp.staging("companies"), "companies", warehouse).result
     builders = {
+        "dim_company": lambda: dimensions.dim_company(companies, inp.settings),
+        "dim_date": lambda: dimensions.dim_date(dimensions.calendar_for(inp), inp.settings),
         "dim_item": lambda: dimensions.dim_item(inp),
         "dim_item_variant": lambda: dimensions.dim_item_variant(inp),
         "dim_store": lambda: dimensions.dim_store(inp),
@@ -109,14 +115,17 @@ def refresh_gold_layer(inp: Inputs, warehouse: str) -> DataFrame:
         "current_item_price": lambda: pricing.current_item_price(inp),
         "weekly_item_pricing": lambda: pricing.weekly_item_pricing(inp),
         "fact_item_ledger": lambda: fact_item_ledger(inp),
+        "fact_credit_memo": lambda: documents.fact_credit_memo(inp, dimensions.dim_store(inp), dimensions.dim_location(inp)),
         "fact_daily_sales": lambda: sales.fact_daily_sales(inp, dimensions.dim_store(inp)),
+        "weekly_closing_stock": lambda: snapshots.weekly_closing_stock(inp),
         "current_stock": lambda: reports.current_stock(inp),
         "current_stock_detail": lambda: current_stock_detail(inp),
+        "current_stock_snapshot": lambda: current_stock_snapshot(inp),
     }
     rows = []
     stamp = inp.settings.as_of.isoformat()
-    for name in GOLD_TABLES:
+    for name, build in builders.items():
         path = f"{warehouse.rstrip('/')}/gold/{name}/as_of={stamp}"
-        builders[name]().write.mode("overwrite").parquet(path)
+        build().write.mode("overwrite").parquet(path)
         rows.append((name, stamp, inp.spark.read.parquet(path).count()))
     return inp.spark.createDataFrame(rows, "table_name string, as_of string, rows long")

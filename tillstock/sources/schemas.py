@@ -115,6 +115,21 @@ def columns(table: str) -> list[str]:
 # purchase orders, reservations, lots, credit memos and companies.  A landing
 # folder may hold them under these names.
 DOCUMENT_DDL: dict[str, str] = {
+    # the columns of a ledger entry that are extracted apart from the rest
+    "item_ledger_details": (
+        "company_name string, system_row_version bigint, entry_no bigint, global_dimension_1_code string, "
+        "global_dimension_2_code string, shpt_method_code string, source_type string, drop_shipment string, "
+        "transaction_type string, transport_method string, country_region_code string, entry_exit_point string, "
+        "document_date string, external_document_no string, area string, transaction_specification string, "
+        "no_series string, document_line_no bigint, order_type string, order_no string, order_line_no bigint, "
+        "dimension_set_id bigint, assemble_to_order string, job_no string, job_task_no string, job_purchase string, "
+        "qty_per_unit_of_measure decimal(38,20), unit_of_measure_code string, derived_from_blanket_order string, "
+        "cross_reference_no string, originally_ordered_no string, originally_ordered_var_code string, "
+        "out_of_stock_substitution string, item_category_code string, nonstock string, purchasing_code string, "
+        "retail_product_code string, item_reference_no string, completely_invoiced string, last_invoice_date string, "
+        "applied_entry_to_adjust string, correction string, shipped_qty_not_returned decimal(38,20), "
+        "prod_order_comp_line_no bigint, serial_no string, lot_no string, warranty_date string, "
+        "expiration_date string, return_reason_code string, " + AUDIT),
     "companies": ("id string, system_row_version bigint, name string, display_name string, " + AUDIT),
     "sales_headers": (
         "company_name string, system_row_version bigint, document_type string, no string, "
@@ -153,6 +168,7 @@ DOCUMENT_DDL: dict[str, str] = {
 }
 
 KEYS.update({
+    "item_ledger_details": ("company_name", "entry_no"),
     "companies": ("name",),
     "sales_headers": ("company_name", "document_type", "no"),
     "sales_lines": ("company_name", "document_type", "document_no", "line_no"),
