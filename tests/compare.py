@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("locations", "stores", "store_locations", "item_cards", "item_variants", "sales_prices",
           "item_ledger_entries", "value_entries", "pos_sales_entries", "pos_entry_status",
-          "transfer_headers", "transfer_lines", "item_ledger_details")
+          "transfer_headers", "transfer_lines", "item_ledger_details", "document_headers", "document_lines")
 
 
 def duck(staging_dir: str, sql: str):

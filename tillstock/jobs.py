@@ -288,6 +288,15 @@ def conform_ledger_staging(spark, staging_dir, settings: Settings = DEFAULT):
     return quality.conform_ledger_staging(_inp(spark, staging_dir, settings), out_dir)
 
 
+def conform_sales_header_staging(spark, staging_dir, settings: Settings = DEFAULT):
+    out_dir = f"{loads.warehouse_for(spark, staging_dir)}/checks/sales_headers"
+    return quality.conform_sales_header_staging(_inp(spark, staging_dir, settings), out_dir)
+
+
+def abc_classification(spark, staging_dir, settings: Settings = DEFAULT):
+    return sales.abc_classification(_inp(spark, staging_dir, settings))
+
+
 def ledger_application_root(spark, staging_dir, settings: Settings = DEFAULT):
     return quality.ledger_application_root(_inp(spark, staging_dir, settings))
 

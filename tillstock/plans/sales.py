@@ -42,6 +42,28 @@ def fact_daily_sales(inp: Inputs, stores: DataFrame, store_no: str | None = None
                     "qty_sold", "net_amount"))
 
 
+def abc_classification(inp: Inputs, days: int = 365) -> DataFrame:
+    """Each company's items classed by their share of net sales over the ``days`` days up to as_of.
+
+    Class A holds the best sellers up to 80% of a company's sales, B those up to
+    95%, C the rest and every item without net sales.
+    """
+    as_of = lit_date(inp.settings.as_of)
+    lines = pos_lines(inp).filter((F.col("sales_date") > F.date_sub(as_of, days)) & (F.col("sales_date") <= as_of)
+                                  & F.col("item_no").isNotNull())
+    items = lines.groupBy("company_name", "item_no").agg(
+        F.coalesce(F.sum("net_amount"), F.lit(0)).cast(MONEY).alias("net_sales"))
+    # one row per item is left, so a company's window holds its catalogue, not its sales
+    ranked = Window.partitionBy("company_name").orderBy(F.col("net_sales").desc(), "item_no")
+    sold = F.greatest("net_sales", F.lit(0))
+    before = F.coalesce(F.sum(sold).over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum(sold).over(Window.partitionBy("company_name"))
+    return items.select(
+        "company_name", "item_no", "net_sales", F.row_number().over(ranked).cast("long").alias("sales_rank"),
+        F.when(F.col("net_sales") <= 0, "C").when(before * 100 < total * 80, "A")
+        .when(before * 100 < total * 95, "B").otherwise("C").alias("abc_class"))
+
+
 def top_selling_items(inp: Inputs, top: int = 10, days: int = 28) -> DataFrame:
     """The ``top`` best-selling items per store over the ``days`` days up to as_of."""
     as_of = inp.settings.as_of

@@ -103,6 +103,14 @@ LEDGER_MAX_LENGTH: dict[str, int] = {
 }
 LEDGER_NOT_NULL: tuple[str, ...] = ("company_name", "system_row_version", "entry_no")
 
+# The same for sales order headers; numbers have 20 digits, 5 of them decimals.
+SALES_HEADER_MAX_LENGTH: dict[str, int] = {
+    "company_name": 30, "document_type": 40, "no": 20, "sell_to_customer_no": 20, "location_code": 10,
+    "external_document_no": 35, "order_date": 30, "shipment_date": 30, "status": 40,
+}
+SALES_HEADER_NOT_NULL: tuple[str, ...] = ("company_name", "system_row_version", "document_type", "no")
+SALES_HEADER_PRECISION: dict[str, tuple[int, int]] = {"quantity": (20, 5), "outstanding_quantity": (20, 5)}
+
 STAGING_TABLES: tuple[str, ...] = tuple(STAGING_DDL)
 
 
