@@ -422,6 +422,11 @@ def open_sales_orders(spark, staging_dir, settings: Settings = DEFAULT):
     return documents.open_sales_orders(_inp(spark, staging_dir, settings))
 
 
+def sales_order_allocation(spark, staging_dir, settings: Settings = DEFAULT):
+    from tillstock.plans import documents
+    return documents.sales_order_allocation(_inp(spark, staging_dir, settings))
+
+
 def purchase_returns(spark, staging_dir, settings: Settings = DEFAULT):
     from tillstock.plans import documents
     return documents.purchase_returns(_inp(spark, staging_dir, settings))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.dates import lit_date, parse_text_date
 from tillstock.functions.numbers import MONEY, times
+from tillstock.plans import stock
 from tillstock.plans.inputs import K, Inputs
 
 ORDER, RETURN_ORDER = "Order", "Return Order"
@@ -139,3 +140,25 @@ def net_sales_56_days(inp: Inputs, credit_memos: DataFrame, days: int = 56) -> D
                               & (F.col("quantity") != 0) & (F.col("posting_date") >= lit_date(start)))
           .select(*K, (-F.col("quantity")).alias("q")))
     return pos.unionByName(cm).groupBy(*K).agg(F.sum("q").cast(MONEY).alias("qty_sold_56d"))
+
+
+def sales_order_allocation(inp: Inputs) -> DataFrame:
+    """Stock on hand dealt to released sales order lines, oldest order first.
+
+    ``allocated`` is what a line gets of the stock at its location, and
+    ``backordered`` what it still lacks.  Orders without a readable date come last.
+    """
+    headers = inp.current("sales_headers").filter((F.col("document_type") == "Order") & (F.col("status") == "Released")).select(
+        "company_name", F.col("no").alias("document_no"), "location_code", parse_text_date("order_date").alias("_day"))
+    lines = inp.current("sales_lines").filter(
+        (F.col("document_type") == "Order") & (F.col("type") == "Item") & (F.col("outstanding_quantity") > 0)).select(
+        "company_name", "document_no", "line_no", F.col("no").alias("item_no"), "variant_code", "outstanding_quantity")
+    demand = stock.running_sum(
+        lines.join(headers, ["company_name", "document_no"]), K, [F.col("_day").asc_nulls_last(), F.col("document_no"), F.col("line_no")],
+        "outstanding_quantity", F.trunc("_day", "month"), "_demand")
+    on_hand = stock.stock_on_hand(inp).select(*K, "qty_on_hand")
+    left = F.coalesce("qty_on_hand", F.lit(0)) - (F.col("_demand") - F.col("outstanding_quantity"))
+    allocated = F.greatest(F.lit(0), F.least("outstanding_quantity", left)).cast(MONEY)
+    return demand.join(on_hand, list(K), "left").select(
+        "company_name", "document_no", "line_no", "location_code", "item_no", "variant_code", "outstanding_quantity",
+        allocated.alias("allocated"), (F.col("outstanding_quantity") - allocated).cast(MONEY).alias("backordered"))
