@@ -72,3 +72,20 @@ def test_stock_on_hand_stream_counts_each_entry_once(spark):
     a, b = rows_of(got), rows_of(want)
     problem = diff(a[0], a[1], b[0], b[1])
     assert not problem, problem
+
+
+def test_daily_sales_stream_equals_the_batch_job(spark):
+    from tillstock import jobs
+    staging = data_dir("sf0.001")
+    table = "pos_sales_entries"
+    days = sorted(r[0] for r in read_staging(spark, staging, table)
+                  .select(F.to_date("extracted_at")).distinct().collect())
+    landing = tempfile.mkdtemp(prefix="landing-")
+    warehouse = tempfile.mkdtemp(prefix="stream-wh-")
+    _land(spark, staging, table, landing, days[: len(days) // 2])
+    ledger.stream_store_daily_sales(spark, landing, warehouse)
+    _land(spark, staging, table, landing, days[len(days) // 2:])
+    got = ledger.stream_store_daily_sales(spark, landing, warehouse)
+    a, b = rows_of(got), rows_of(jobs.store_daily_sales(spark, staging).select(*got.columns))
+    problem = diff(a[0], a[1], b[0], b[1])
+    assert not problem, problem
