@@ -67,3 +67,13 @@ def test_rounding_and_products(spark):
                   times("c", "e").alias("p")).first()
     assert (r["a"], r["b"]) == (3, -3)
     assert r["p"] == d("1.2345612345")
+
+
+def test_products_keep_small_fractions_and_large_values(spark):
+    d = decimal.Decimal
+    pairs = [("3000000000000.5", "2"), ("0.0000000001", "0.5"), ("-12.345678901234", "1000.25"), ("-0.5", "-0.25"), (None, "1")]
+    df = spark.createDataFrame([(i, a and d(a), d(b)) for i, (a, b) in enumerate(pairs)],
+                               "i int, a decimal(38,20), b decimal(38,20)")
+    got = {r["i"]: r["p"] for r in df.select("i", times("a", "b").alias("p")).collect()}
+    with decimal.localcontext(prec=60):
+        assert got == {i: a and d(a) * d(b) for i, (a, b) in enumerate(pairs)}

@@ -12,6 +12,8 @@ import tempfile
 
 import pytest
 
+from conftest import data_dir
+from tillstock import jobs
 from tillstock.config import Settings
 from tillstock.plans import reports
 from tillstock.plans.inputs import Inputs
@@ -86,7 +88,7 @@ def report(spark):
     w("credit_memo_headers", [])
     w("credit_memo_lines", [])
     inp = Inputs(spark, folder, Settings(as_of=AS_OF), materialize=True)
-    return {r["location_code"]: r.asDict() for r in reports.current_stock(inp).collect()}
+    return {r["location_code"]: r.asDict() for r in reports.current_stock_core(inp).collect()}
 
 
 def _f(v):
@@ -114,3 +116,9 @@ def test_location_two(report):
     assert {k: _f(r[k]) for k in want} == {k: _f(v) for k, v in want.items()}
     assert (r["receipt_band"], r["receipt_sort"]) == ("Not received yet", 9)
     assert r["has_stock"] == "YES"
+
+
+def test_stock_report_names_its_members_by_key_only(spark):
+    columns = jobs.current_stock(spark, data_dir("sf0.001")).columns
+    assert columns[:3] == ["location_skey", "item_skey", "item_variant_skey"]
+    assert len(columns) == len(set(columns)) == 56

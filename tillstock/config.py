@@ -49,8 +49,6 @@ class Settings:
     company_short_names: dict[str, str] = field(
         default_factory=lambda: dict(DEFAULT_COMPANY_SHORT_NAMES))
     excluded_location_keys: tuple[int, ...] = ()
-    calendar_start: dt.date = dt.date(2019, 7, 1)
-    calendar_end: dt.date = dt.date(2026, 6, 30)
     financial_year_start_month: int = 7
 
     def with_(self, **kw) -> "Settings":

@@ -297,6 +297,10 @@ def abc_classification(spark, staging_dir, settings: Settings = DEFAULT):
     return sales.abc_classification(_inp(spark, staging_dir, settings))
 
 
+def inventory_turnover(spark, staging_dir, settings: Settings = DEFAULT):
+    return stock.inventory_turnover(_inp(spark, staging_dir, settings))
+
+
 def ledger_application_root(spark, staging_dir, settings: Settings = DEFAULT):
     return quality.ledger_application_root(_inp(spark, staging_dir, settings))
 

@@ -228,5 +228,6 @@ def current_stock_core(inp: Inputs) -> DataFrame:
 
 def current_stock(inp: Inputs) -> DataFrame:
     """The stock report: one row per active stock key with stock, availability,
-    value, age and weekly sales."""
-    return current_stock_core(inp)
+    value, age and weekly sales.  Location, item and variant are given by
+    their surrogate keys; the detailed report names them."""
+    return current_stock_core(inp).drop(*K)

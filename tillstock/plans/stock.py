@@ -301,3 +301,40 @@ def _reconcile(led: DataFrame, val: DataFrame) -> DataFrame:
     return joined.select(
         "company_name", "entry_no", F.explode(issues).alias("issue"),
         F.col("quantity").cast(MONEY).alias("ledger_qty"), F.col("valued_qty").cast(MONEY).alias("valued_qty"))
+
+
+def inventory_turnover(inp: Inputs) -> DataFrame:
+    """Turnover and margin return on stock per item over the twelve full months before as_of's month.
+
+    The stock value is the mean cost of the item's entries at the twelve month
+    ends.  An entry counts at each month end from its posting on, so its cost
+    is weighted by their number and the ledger is read once.  Both ratios are
+    NULL where the stock value is not above zero.
+    """
+    end = inp.settings.as_of.replace(day=1)
+    start = lit_date(end.replace(year=end.year - 1))
+    end = lit_date(end)
+    item = ("company_name", "item_no")
+    nothing = F.lit(0).cast(MONEY)
+
+    lines = inp.pos.select(*item, parse_text_date("date").alias("day"), "net_amount").filter(F.col("day") < end)
+    sold = lines.groupBy(*item).agg(F.sum(F.when(F.col("day") >= start, F.col("net_amount"))).alias("net_sales"))
+
+    values = inp.values.filter(F.col("item_ledger_entry_no").isNotNull()).groupBy(
+        "company_name", F.col("item_ledger_entry_no").alias("entry_no")).agg(
+        (F.coalesce(F.sum("cost_amount_actual"), nothing) + F.coalesce(F.sum("cost_amount_expected"), nothing)).alias("cost"))
+    entries = inp.ledger.select(*item, "entry_no", "entry_type", parse_text_date("posting_date").alias("day"))
+    entries = entries.filter(F.col("day") < end).join(values, ["company_name", "entry_no"], "left")
+    months_held = F.least(F.lit(12), F.months_between(end, F.trunc("day", "month")).cast("int")).cast("decimal(2,0)")
+    held = entries.groupBy(*item).agg(
+        (-F.sum(F.when((F.col("entry_type") == SALE) & (F.col("day") >= start), F.col("cost")))).alias("cost_of_sales"),
+        F.sum(F.col("cost") * months_held).alias("cost_months"))
+
+    both = sold.unionByName(held, allowMissingColumns=True).groupBy(*item).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("net_sales", "cost_of_sales", "cost_months")))
+    margin = (F.col("net_sales") - F.col("cost_of_sales")).cast(MONEY)
+    value = F.col("cost_months").cast("double") / 12
+    return both.select(
+        *item, "net_sales", "cost_of_sales", margin.alias("gross_margin"), value.alias("stock_value"),
+        F.when(value > 0, F.col("cost_of_sales").cast("double") / value).alias("turnover"),
+        F.when(value > 0, margin.cast("double") / value).alias("margin_return"))
