@@ -78,9 +78,10 @@ def find_personal_data(docs: DataFrame, context: int = 4, min_texts: int = 3,
     ``base`` holds the spans found by pattern, ``terms`` those of disclosing
     words as ``remove`` or ``generalise``.  A word discloses a value when it
     stands among the ``context`` words on either side of it in ``min_texts``
-    different surroundings (the 60 characters before and after), ``min_share`` of the texts that hold the word hold
-    it beside the value, and it narrows the value down by ``generalise_bits``
-    or more.  Copies of one passage count as one surrounding, so a word is not
+    different surroundings (the 60 characters before and after), when
+    ``min_share`` of the texts that hold the word hold it beside the value, and
+    when it narrows the value down by ``generalise_bits`` or more.  Copies of
+    one passage count as one surrounding, so a word is not
     flagged only because its text was copied.  Texts without personal data
     never have terms.  NULL counts as empty; repeated rows each get a result;
     other columns of ``docs`` are not read.

@@ -116,13 +116,20 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
-def read_records(index: DataFrame, folder: str, max_gap: int = 65_536, max_range: int = 4_194_304) -> DataFrame:
+def read_records(index: DataFrame, folder: str, max_gap: int = 65_536, max_range: int = 4_194_304,
+                 task_bytes: int = 67_108_864) -> DataFrame:
     """The records that ``index`` lists, read from the archives under ``folder``; one row for each index row.
 
     Records at most ``max_gap`` bytes apart are read together, up to about
     ``max_range`` bytes at once.  A record listed twice is returned twice.
     The digest of every stored payload is checked.
+
+    The ranges are few and small beside the bytes they stand for, so the number
+    of tasks follows from those bytes: about ``task_bytes`` for each task, and
+    at least one task for each core.
     """
+    stored = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-stored // task_bytes))
     in_file = Window.partitionBy("file").orderBy("offset")
     end = F.lag(F.col("offset") + F.col("length")).over(in_file)
     apart = F.coalesce((F.col("offset") - end > max_gap).cast("int"), F.lit(0))
@@ -141,4 +148,4 @@ def read_records(index: DataFrame, folder: str, max_gap: int = 65_536, max_range
                 yield pa.RecordBatch.from_pylist([_parse(zlib.decompress(data[at:at + length], wbits=31)) for at, length in places],
                                                  schema=_STORED)
 
-    return ranges.repartition("file", "part", "block").mapInArrow(read, _ddl(_STORED))
+    return ranges.repartition(tasks, "file", "part", "block").mapInArrow(read, _ddl(_STORED))
