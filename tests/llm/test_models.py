@@ -244,6 +244,19 @@ def test_disclosing_words_are_found_once_contexts_differ(spark):
         assert named == ({"Zorblatt"} if 3 <= i < 9 else set())
 
 
+def test_words_disclose_values_of_two_texts_and_of_a_shared_signature(spark):
+    signature = ("thank you and with kind regards, Wendeline Oxbarrow, harbour office, wen@mail.example.com, "
+                 "open on weekdays from nine to five, closed on all the usual holidays")
+    texts = [f"{prose(i, 30)} ask Zorblatt at zed@mail.example.com {prose(i + 50, 30)}" for i in range(2)]
+    texts += [f"{prose(i, 40)} {signature}" for i in range(100, 105)]
+    texts += [f"{prose(i, 60)} ask the harbour office, open on weekdays, regards" for i in range(200, 300)]
+    rows = {r.doc_id: r for r in pii.find_personal_data(docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        named = {text[s.start:s.end] for s in rows[i].terms}
+        assert named & {"Zorblatt", "Wendeline", "Oxbarrow", "harbour", "ask"} == (
+            {"Zorblatt"} if i < 2 else {"Oxbarrow", "Wendeline"} if i < 7 else set())
+
+
 # --- archives
 
 

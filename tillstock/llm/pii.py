@@ -14,7 +14,6 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,25 +70,30 @@ def _nearby(text: str, start: int, end: int, words: int, reach: int = 200) -> li
     return before + [m for m, _ in zip(_WORD.finditer(text, end, end + reach), range(words), strict=False)]
 
 
-def find_personal_data(docs: DataFrame, context: int = 4, min_texts: int = 3,
-                       generalise_bits: float = 4.0, remove_bits: float = 8.0, min_share: float = 0.5) -> DataFrame:
+def find_personal_data(docs: DataFrame, context: int = 4, generalise_bits: float = 4.0, remove_bits: float = 8.0,
+                       min_share: float = 0.5) -> DataFrame:
     """Spans of personal data of each row of ``docs`` (doc_id, text), one row for each.
 
     ``base`` holds the spans found by pattern, ``terms`` those of disclosing
     words as ``remove`` or ``generalise``.  A word discloses a value when it
-    stands among the ``context`` words on either side of it in ``min_texts``
-    different surroundings (the 60 characters before and after), when
+    stands among the ``context`` words on either side of it, when an estimated
     ``min_share`` of the texts that hold the word hold it beside the value, and
-    when it narrows the value down by ``generalise_bits`` or more.  Copies of
-    one passage count as one surrounding, so a word is not
-    flagged only because its text was copied.  Texts without personal data
-    never have terms.  NULL counts as empty; repeated rows each get a result;
-    other columns of ``docs`` are not read.
+    when it narrows the value down by ``generalise_bits`` or more.
+
+    Few texts make a share look larger than it is.  So the texts that show a
+    word beside a value count less by the discount n1 / (n1 + 2 n2), where n1
+    and n2 are how many pairs of value and word one text and two texts show.
+    Where pairs hardly ever recur, a single text says almost nothing; where
+    most do, it is enough.  Exact copies of a text count as one text.
+
+    Texts without personal data never have terms.  NULL counts as empty;
+    repeated rows each get a result; other columns of ``docs`` are not read.
     """
     work_root(docs.sparkSession)
     span = "struct<kind:string,start:long,end:long>"
+    text_key = F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
 
-    @F.pandas_udf(f"base array<{span}>, near array<struct<value:string,around:long,word:string,start:long,end:long>>")
+    @F.pandas_udf(f"base array<{span}>, near array<struct<value:string,word:string,start:long,end:long>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
@@ -99,28 +103,39 @@ def find_personal_data(docs: DataFrame, context: int = 4, min_texts: int = 3,
                 for _, start, end in base:
                     words = [m for m in _nearby(text, start, end, context)
                              if not any(s < m.end() and m.start() < e for _, s, e in base)]
-                    around = xxhash.xxh64_intdigest(text[max(0, start - 60):end + 60]) - (1 << 63)
-                    near += [{"value": text[start:end], "around": around, "word": m[0].lower(), "start": m.start(), "end": m.end()}
-                             for m in words]
+                    near += [{"value": text[start:end], "word": m[0].lower(), "start": m.start(), "end": m.end()} for m in words]
                 rows.append(([dict(zip(("kind", "start", "end"), s, strict=True)) for s in base], near))
             yield pd.DataFrame(rows, columns=["base", "near"])
 
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scan("text").alias("f")).select(
-        "doc_id", "row", "f.*").checkpoint()
-    near = found.select("row", F.inline("near"))
-
-    # Every word of the corpus is counted, once for each text that holds it.
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    texts = words.where(F.length("word") >= 3).groupBy("word").agg(F.count("*").alias("texts"))
-    beside = near.groupBy("value", "word").agg(F.count_distinct("row").alias("beside"), F.count_distinct("around").alias("arounds"))
-    values = near.groupBy("value").agg(F.count_distinct("row").alias("holding"))
-    total = found.agg(F.count("*").alias("total"))
-    share = F.col("beside") / F.greatest("texts", "beside")
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_key, scan("text").alias("f")).select(
+        "doc_id", "row", "text_key", "f.*").checkpoint()
+    near = found.select("row", "text_key", F.inline("near"))
+
+    # Every word of the corpus is counted, once for each different text that holds it.
+    texts = _texts_with_word(docs.select(text_key, F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")), found)
+    beside = near.groupBy("value", "word").agg(F.count_distinct("text_key").alias("beside"))
+    values = near.groupBy("value").agg(F.count_distinct("text_key").alias("holding"))
+    total = found.agg(F.count_distinct("text_key").alias("total"))
+    once, twice = beside.agg(F.count_if(F.col("beside") == 1), F.count_if(F.col("beside") == 2)).first()
+    share = (F.col("beside") - once / max(1, once + 2 * twice)) / F.greatest("texts", "beside")
     bits = F.log2(share * F.col("total") / F.col("holding"))
-    disclosing = beside.where(F.col("arounds") >= min_texts).join(texts, "word").join(values, "value").join(
+    disclosing = beside.join(texts, "word").join(values, "value").join(
         F.broadcast(total)).where((share >= min_share) & (bits >= generalise_bits)).select(
         "value", "word", F.when(bits >= remove_bits, "remove").otherwise("generalise").alias("kind"))
     terms = near.join(disclosing, ["value", "word"]).groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("terms"))
     return found.select("doc_id", "row", "base").join(terms, "row", "left").select(
         "doc_id", "base", F.coalesce("terms", F.array().cast(f"array<{span}>")).alias("terms"))
+
+
+def _texts_with_word(words: DataFrame, keys: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """How many different texts hold each word of ``words`` (text_key, words).
+
+    Each of n copies counts as 1/n; the rounded sum is exact.
+    """
+    copied = keys.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    if copied.count() <= broadcast_rows:
+        copied = F.broadcast(copied)
+    return words.join(copied, "text_key", "left").select(
+        F.explode("words").alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part")).groupBy("word").agg(
+        F.round(F.sum("part")).cast("long").alias("texts"))
