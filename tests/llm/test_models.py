@@ -257,6 +257,26 @@ def test_words_disclose_values_of_two_texts_and_of_a_shared_signature(spark):
             {"Zorblatt"} if i < 2 else {"Oxbarrow", "Wendeline"} if i < 7 else set())
 
 
+def test_disclosing_words_are_marked_wherever_they_stand(spark):
+    far = prose(1, 300)
+    texts = [f"Zorblatt called. {prose(i, 300)}\n\nwrite to zed@mail.example.com {far}\n\nso said ZORBLATT" for i in range(6)]
+    texts += [f"{prose(9, 30)} Zorblatt went home", "people called and said so, write home"]
+    texts += [f"{prose(i, 60)} people called and said so, write home, they went" for i in range(200, 400)]
+    rows = {r.doc_id: r for r in pii.find_personal_data(docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        places = [m.span() for m in re.finditer("zorblatt", text, re.IGNORECASE)]
+        assert [(s.start, s.end) for s in rows[i].terms] == places
+        assert len(places) == (2 if i < 6 else i == 6)
+
+
+def test_long_lists_of_values_are_paired_once_with_each_word(spark):
+    people = " ".join(f"n{i}@mail.example.com" for i in range(3000))
+    texts = [f"{people} Zorblatt {prose(i, 20)}" for i in range(3)] + [f"nobody {prose(i, 20)}" for i in range(100)]
+    rows = {r.doc_id: r for r in pii.find_personal_data(docs(spark, texts)).collect()}
+    assert all(len(rows[i].base) == 3000 and len(rows[i].terms) == 1 for i in range(3))
+    assert not any(rows[i].terms for i in range(3, len(texts)))
+
+
 # --- archives
 
 

@@ -2,18 +2,21 @@
 
 Addresses, card and phone numbers are found by pattern.  Blanking them is not
 enough where other words reveal them: a nickname that stands only beside one
-address discloses it.  So each word near a protected value is weighed by the
-share of all texts with the word that also hold the value.  From that share
-follow the bits by which the word narrows the value down.  Words above the
-upper threshold are to be removed, those above the lower one generalised.
+address discloses it.  So each word of a text that holds a protected value is
+weighed by the share of all texts with the word that also hold the value.  From
+that share follow the bits by which the word narrows the value down.  Words above
+the upper threshold are to be removed, those above the lower one generalised,
+wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,78 +67,120 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _nearby(text: str, start: int, end: int, words: int, reach: int = 200) -> list[re.Match]:
-    """The ``words`` words on either side that end or start within ``reach`` characters."""
-    before = list(_WORD.finditer(text, max(0, start - reach), start))[-words:]
-    return before + [m for m, _ in zip(_WORD.finditer(text, end, end + reach), range(words), strict=False)]
+def _free_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """The words of ``text`` that no span touches."""
+    taken, at = sorted((start, end) for _, start, end in spans), 0
+    for match in _WORD.finditer(text):
+        while at < len(taken) and taken[at][1] <= match.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= match.end():
+            yield match
 
 
-def find_personal_data(docs: DataFrame, context: int = 4, generalise_bits: float = 4.0, remove_bits: float = 8.0,
-                       min_share: float = 0.5) -> DataFrame:
+def _listed(words: Iterable[str]) -> str:
+    return " ".join({word.lower() for word in words})
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    """What Spark's xxhash64 gives for each word in lower case."""
+    return np.array([xxhash.xxh64_intdigest(word.lower().encode(), 42) for word in words], np.uint64).view(np.int64)
+
+
+def find_personal_data(docs: DataFrame, generalise_bits: float = 4.0, remove_bits: float = 8.0, min_share: float = 0.5) -> DataFrame:
     """Spans of personal data of each row of ``docs`` (doc_id, text), one row for each.
 
     ``base`` holds the spans found by pattern, ``terms`` those of disclosing
-    words as ``remove`` or ``generalise``.  A word discloses a value when it
-    stands among the ``context`` words on either side of it, when an estimated
-    ``min_share`` of the texts that hold the word hold it beside the value, and
-    when it narrows the value down by ``generalise_bits`` or more.
-
-    Few texts make a share look larger than it is.  So the texts that show a
-    word beside a value count less by the discount n1 / (n1 + 2 n2), where n1
-    and n2 are how many pairs of value and word one text and two texts show.
-    Where pairs hardly ever recur, a single text says almost nothing; where
-    most do, it is enough.  Exact copies of a text count as one text.
-
-    Texts without personal data never have terms.  NULL counts as empty;
-    repeated rows each get a result; other columns of ``docs`` are not read.
+    words as ``remove`` or ``generalise``: all places of such a word, also in
+    texts that do not hold the value it discloses.  ``disclosing_words`` says
+    which words these are; 9 bytes for each are held in memory.  NULL counts as
+    empty; repeated rows each get a result; other columns of ``docs`` are not read.
     """
-    work_root(docs.sparkSession)
+    words = disclosing_words(docs, generalise_bits, remove_bits, min_share).toArrow().sort_by("word")
+    known, remove = words["word"].to_numpy(), words["remove"].to_numpy()
     span = "struct<kind:string,start:long,end:long>"
-    text_key = F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
 
-    @F.pandas_udf(f"base array<{span}>, near array<struct<value:string,word:string,start:long,end:long>>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                text = text or ""
-                base, near = personal_spans(text), []
-                for _, start, end in base:
-                    words = [m for m in _nearby(text, start, end, context)
-                             if not any(s < m.end() and m.start() < e for _, s, e in base)]
-                    near += [{"value": text[start:end], "word": m[0].lower(), "start": m.start(), "end": m.end()} for m in words]
-                rows.append(([dict(zip(("kind", "start", "end"), s, strict=True)) for s in base], near))
-            yield pd.DataFrame(rows, columns=["base", "near"])
-
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_key, scan("text").alias("f")).select(
-        "doc_id", "row", "text_key", "f.*").checkpoint()
-    near = found.select("row", "text_key", F.inline("near"))
-
-    # Every word of the corpus is counted, once for each different text that holds it.
-    texts = _texts_with_word(docs.select(text_key, F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")), found)
-    beside = near.groupBy("value", "word").agg(F.count_distinct("text_key").alias("beside"))
-    values = near.groupBy("value").agg(F.count_distinct("text_key").alias("holding"))
-    total = found.agg(F.count_distinct("text_key").alias("total"))
-    once, twice = beside.agg(F.count_if(F.col("beside") == 1), F.count_if(F.col("beside") == 2)).first()
-    share = (F.col("beside") - once / max(1, once + 2 * twice)) / F.greatest("texts", "beside")
-    bits = F.log2(share * F.col("total") / F.col("holding"))
-    disclosing = beside.join(texts, "word").join(values, "value").join(
-        F.broadcast(total)).where((share >= min_share) & (bits >= generalise_bits)).select(
-        "value", "word", F.when(bits >= remove_bits, "remove").otherwise("generalise").alias("kind"))
-    terms = near.join(disclosing, ["value", "word"]).groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("terms"))
-    return found.select("doc_id", "row", "base").join(terms, "row", "left").select(
-        "doc_id", "base", F.coalesce("terms", F.array().cast(f"array<{span}>")).alias("terms"))
-
-
-def _texts_with_word(words: DataFrame, keys: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """How many different texts hold each word of ``words`` (text_key, words).
-
-    Each of n copies counts as 1/n; the rounded sum is exact.
+    def terms(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+        spelled = list(set(_WORD.findall(text))) if len(known) else []
+        if not spelled:
+            return []
+        hashes = _hashes(spelled)
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        kinds = {spelled[i]: "remove" if remove[at[i]] else "generalise" for i in np.flatnonzero(known[at] == hashes)}
+        return [(kinds[m[0]], m.start(), m.end()) for m in _free_words(text, base) if m[0] in kinds] if kinds else []
+
+    @F.pandas_udf(f"base array<{span}>, terms array<{span}>")
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            base = personal_spans(text or "")
+            rows.append([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans]
+                         for spans in (base, terms(text or "", base))])
+        return pd.DataFrame(rows, columns=["base", "terms"])
+
+    return docs.select("doc_id", scan("text").alias("f")).select("doc_id", "f.*")
+
+
+def disclosing_words(docs: DataFrame, generalise_bits: float = 4.0, remove_bits: float = 8.0, min_share: float = 0.5) -> DataFrame:
+    """Words that disclose a protected value: the hash of each, and whether to ``remove`` it.
+
+    A word discloses a value when an estimated ``min_share`` of the texts that
+    hold the word hold the value too, anywhere, and when it narrows the value
+    down by ``generalise_bits`` or more; from ``remove_bits`` on it is to be removed.
+
+    Few texts make a share look larger than it is.  So the texts that hold both
+    count less by the discount n1 / (n1 + 2 n2), where n1 and n2 are how many
+    pairs of value and word one text and two texts hold.  Where pairs hardly
+    ever recur, a single text says almost nothing; where most do, it is enough.
+    Exact copies of a text count as one text.
     """
-    copied = keys.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
-    if copied.count() <= broadcast_rows:
+    work_root(docs.sparkSession)
+    text_key = F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
+
+    @F.pandas_udf("values array<string>, words string")
+    def protected(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            spans = personal_spans(text or "")
+            rows.append((list({text[start:end] for _, start, end in spans}),
+                         _listed(m[0] for m in _free_words(text, spans)) if spans else ""))
+        return pd.DataFrame(rows, columns=["values", "words"])
+
+    @F.pandas_udf("string")
+    def all_words(texts: pd.Series) -> pd.Series:
+        return pd.Series([_listed(_WORD.findall(text or "")) for text in texts], dtype=object)
+
+    word = F.explode(F.split("words", " ")).alias("word")
+    found = docs.select(text_key, protected("text").alias("f")).select("text_key", "f.*").where(
+        "words <> ''").dropDuplicates(["text_key"]).checkpoint()
+
+    # Values that stand in just the same texts are weighed as one: a long list
+    # of addresses would else be paired with each of its words.
+    shown = found.select("text_key", F.explode("values").alias("value"))
+    values = shown.groupBy("value").agg(
+        F.count("*").alias("holding"), F.bit_xor(F.xxhash64("text_key")).alias("a"), F.bit_xor(F.xxhash64("text_key", F.lit(1))).alias("b"))
+    groups = shown.join(values, "value").select("text_key", "holding", "a", "b").distinct()
+    pairs = found.join(groups, "text_key").select("holding", "a", "b", word).groupBy(
+        "holding", "a", "b", F.xxhash64("word").alias("word")).agg(F.count("*").alias("both")).checkpoint()
+    once, twice = pairs.agg(F.count_if(F.col("both") == 1), F.count_if(F.col("both") == 2)).first()
+    counted = F.col("both") - once / max(1, once + 2 * twice)
+
+    # Each of n copies counts as 1/n; the rounded sum is exact.
+    copied = docs.groupBy(text_key).agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    n_copied, copies = copied.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    total = docs.count() - copies + n_copied
+    if n_copied <= 1_000_000:
         copied = F.broadcast(copied)
-    return words.join(copied, "text_key", "left").select(
-        F.explode("words").alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part")).groupBy("word").agg(
-        F.round(F.sum("part")).cast("long").alias("texts"))
+    texts = docs.select(text_key, all_words("text").alias("words")).where("words <> ''").join(copied, "text_key", "left").select(
+        word, (1 / F.coalesce("copies", F.lit(1))).alias("part")).select(F.xxhash64("word").alias("word"), "part")
+
+    # As all texts with a word are at least those that hold both, pairs that fail here would fail below.
+    likely = pairs.where(counted >= min_share * F.col("both"))
+    sought = likely.select("word").distinct()
+    if sought.count() <= 1_000_000:
+        texts = texts.join(F.broadcast(sought), "word", "left_semi")
+    texts = texts.groupBy("word").agg(F.round(F.sum("part")).cast("long").alias("texts"))
+
+    share = counted / F.col("texts")
+    bits = F.log2(share * total / F.col("holding"))
+    return likely.join(texts, "word").where((share >= min_share) & (bits >= generalise_bits)).groupBy("word").agg(
+        (F.max(bits) >= remove_bits).alias("remove"))
