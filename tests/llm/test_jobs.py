@@ -18,6 +18,7 @@ JOBS = {
     jobs.warc_archives: "page_id payload_bytes payload_digest record_type refers_to",
     jobs.language_model_scores: "doc_id held_out n_tokens n_known train_tokens base_score score",
     jobs.contaminated_documents: "doc_id n_words n_hit n_items items_sha256 contaminated",
+    jobs.token_alignment: "doc_id n_a n_b n_groups n_links groups_sha256 n_best count_sum",
 }
 
 

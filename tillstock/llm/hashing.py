@@ -55,3 +55,12 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for at in range(width):
         total = total * _BASE + words[at:at + count]
     return mixed(total)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as planes of bytes; the many zeros of the high planes compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()

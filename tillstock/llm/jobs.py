@@ -2,7 +2,8 @@
 
 The folder holds ``documents.parquet`` (doc_id, text) and, for the jobs that
 need them, ``pages.parquet`` (page_id, url, html), ``benchmark.parquet``
-(item_id, text) and ``labels.parquet`` (doc_id, quality, toxic).
+(item_id, text), ``labels.parquet`` (doc_id, quality, toxic) and
+``embeddings.parquet`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstock.llm import benchmark, bpe, licenses, ngrams, pii, quality, secrets, simhash, urls, warc
+from tillstock.llm import alignment, benchmark, bpe, lexical, licenses, neighbours, ngrams, pii, quality, secrets, simhash, urls, warc
 from tillstock.session import work_root
 
 
@@ -94,3 +95,24 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = benchmark.find_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id", "benchmark_hits.*")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def nearest_vectors(spark: SparkSession, folder: str, every: int = 100) -> DataFrame:
+    """The ten nearest other vectors of each one whose vec_id is divisible by ``every``."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    index = f"{work_root(spark)}/neighbours-{uuid.uuid4().hex}"
+    neighbours.build_index(vectors).write.parquet(index)
+    found = neighbours.search(spark.read.parquet(index), vectors.where(F.col("vec_id") % every == 0))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokens of each document match."""
+    models = os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(spark.read.parquet(f"{folder}/documents.parquet"), rank_file(), os.path.join(models, "piece_bpe_32k.model"))
+    return found.withColumnsRenamed({"n_left": "n_a", "n_right": "n_b"})
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.rank_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

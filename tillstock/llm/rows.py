@@ -1,7 +1,10 @@
-"""Naming the rows of a documents table, whose ids can repeat or be missing."""
+"""Naming and picking rows of tables whose ids can repeat or be missing."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +12,13 @@ from pyspark.sql import functions as F
 def text_key() -> Column:
     """One value for each pair of doc_id and text."""
     return F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit(""))))
+
+
+def first_rows(table: pa.Table, key: str, order: list[tuple[str, str]], k: int) -> pa.Table:
+    """The first ``k`` rows of each ``key``, a column without NULLs, in the given order; NULLs come first."""
+    table = table.take(pc.sort_indices(table, [(key, "ascending"), *order], null_placement="at_start")).combine_chunks()
+    if len(table) <= 1:
+        return table
+    keys = table[key].combine_chunks()
+    starts = np.flatnonzero(np.concatenate(([True], pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False))))
+    return table.filter(pa.array(np.arange(len(table)) - np.repeat(starts, np.diff(starts, append=len(table))) < k))
