@@ -63,10 +63,8 @@ SQL = {
         SELECT company_name, location_code, item_no, variant_code, abs(sum(quantity)) AS qty
         FROM {_cur('reservation_entries')} r
         WHERE positive = 'False'
-          AND NOT EXISTS (SELECT 1 FROM {_cur('transfer_headers')} t WHERE lower(t.status) = 'released'
-                          AND t.company_name = r.company_name AND t.no = r.source_id)
-          AND NOT EXISTS (SELECT 1 FROM {_cur('sales_headers')} s WHERE lower(s.status) = 'released'
-                          AND s.company_name = r.company_name AND s.no = r.source_id)
+          AND source_id NOT IN (SELECT no FROM {_cur('transfer_headers')} t WHERE lower(t.status) = 'released')
+          AND source_id NOT IN (SELECT no FROM {_cur('sales_headers')} s WHERE lower(s.status) = 'released')
         GROUP BY ALL HAVING sum(quantity) <> 0""",
     "quality_hold": f"""
         SELECT company_name, last_location_code AS location_code, item_no, variant_code, sum(quantity) AS qty

@@ -134,6 +134,10 @@ def weekly_item_pricing(spark, staging_dir, settings: Settings = DEFAULT):
     return pricing.write_weekly_item_pricing(_inp(spark, staging_dir, settings), path)
 
 
+def price_at_sale(spark, staging_dir, settings: Settings = DEFAULT):
+    return pricing.price_at_sale(_inp(spark, staging_dir, settings))
+
+
 # ---------------------------------------------------------------- stock measures
 
 def value_entry_rollup(spark, staging_dir, settings: Settings = DEFAULT):
@@ -144,6 +148,10 @@ def stock_on_hand(spark, staging_dir, settings: Settings = DEFAULT):
     return stock.stock_on_hand(_inp(spark, staging_dir, settings))
 
 
+def standard_cost_variance(spark, staging_dir, settings: Settings = DEFAULT):
+    return stock.standard_cost_variance(_inp(spark, staging_dir, settings))
+
+
 def movement_dates(spark, staging_dir, settings: Settings = DEFAULT):
     return stock.movement_dates(_inp(spark, staging_dir, settings))
 

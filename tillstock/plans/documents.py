@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.dates import lit_date, parse_text_date
 from tillstock.functions.numbers import MONEY, times
+from tillstock.operators.exclusion import not_in
 from tillstock.plans import stock
 from tillstock.plans.inputs import K, Inputs
 
@@ -69,16 +70,18 @@ def open_purchase_orders(inp: Inputs) -> DataFrame:
                  F.sum(times("unit_price_lcy", "outstanding_quantity")).cast(MONEY).alias("retail")))
 
 
-def reserved_stock(inp: Inputs) -> DataFrame:
+def reserved_stock(inp: Inputs, within_company: bool = False) -> DataFrame:
     """Reserved quantity (negative entries) not tied to a released transfer
-    or sales document, as a positive number per stock key."""
-    tr = inp.current("transfer_headers").filter(_released()).select(
-        "company_name", F.col("no").alias("source_id"))
-    so = inp.current("sales_headers").filter(_released()).select(
-        "company_name", F.col("no").alias("source_id"))
-    released = tr.unionByName(so).distinct()
-    res = inp.current("reservation_entries").filter(F.col("positive") == "False")
-    free = res.join(released, ["company_name", "source_id"], "left_anti")
+    or sales document, as a positive number per stock key.
+
+    A reservation without a source is not known to be free, so it counts only
+    while no document is released.  Document numbers are held against those of
+    all companies, or with ``within_company`` of the reservation's own.
+    """
+    within = ("company_name",) if within_company else ()
+    free = inp.current("reservation_entries").filter(F.col("positive") == "False")
+    for headers in ("transfer_headers", "sales_headers"):
+        free = not_in(free, "source_id", inp.current(headers).filter(_released()).select(*within, "no"), within)
     return (free.groupBy(*K).agg(F.sum("quantity").alias("_sum"))
             .filter(F.col("_sum") != 0)
             .select(*K, F.abs("_sum").cast(MONEY).alias("qty")))

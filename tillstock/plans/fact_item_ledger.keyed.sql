@@ -16,7 +16,7 @@ WITH l AS (
   QUALIFY row_number() OVER (PARTITION BY company_name, entry_no
                              ORDER BY system_row_version DESC NULLS LAST, extracted_at DESC NULLS LAST) = 1
 ), r AS (
-  SELECT company_name, location_code, item_no, variant_code, item_ledger_entry_no,
+  SELECT company_name, item_no, variant_code, item_ledger_entry_no,
          sum(cost_amount_actual) AS a, sum(cost_amount_expected) AS e
   FROM v GROUP BY ALL
 )
@@ -35,5 +35,5 @@ SELECT l.company_name, l.entry_no, strftime(l.d, '%Y%m%d') AS posting_date_id, l
   r.a AS cost_amount_actual, r.e AS cost_amount_expected, r.a + r.e AS net_cost
 FROM l LEFT JOIN x ON x.company_name = l.company_name AND x.entry_no = l.entry_no
 LEFT JOIN r
-  ON r.company_name = l.company_name AND r.item_no = l.item_no AND r.location_code = l.location_code
+  ON r.company_name = l.company_name AND r.item_no = l.item_no
  AND r.variant_code = l.variant_code AND r.item_ledger_entry_no = l.entry_no

@@ -74,14 +74,16 @@ def fact_item_ledger(inp: Inputs) -> DataFrame:
 
     Company, item, variant and location surrogate keys (-9 on a miss), the
     posting date id, entry and document types as text and as codes, all other
-    columns of the entry with its dates parsed, and its rolled-up costs.
+    columns of the entry with its dates parsed, and its rolled-up costs.  Goods
+    may be valued at another location than they were posted to, so the costs of
+    all locations count.
     Columns extracted apart are NULL for an entry that has none.
     """
     companies = loads.load_document(inp.spark, inp.staging("companies"), "companies",
                                     loads.warehouse_for(inp.spark, inp.staging_dir)).result
     companies = companies.select(F.col("name").alias("company_name"), "company_skey")
     details = inp.current("item_ledger_details").drop("system_row_version", *AUDIT_COLUMNS)
-    led = stock.ledger_with_costs(inp).join(details, ["company_name", "entry_no"], "left")
+    led = stock.ledger_with_costs(inp, ("company_name", "item_no", "variant_code")).join(details, ["company_name", "entry_no"], "left")
     led = dimensions.lookup_key(dimensions.add_ledger_keys(inp, led), companies, ["company_name"], "company_skey")
     dates = ("document_date", "last_invoice_date", "warranty_date", "expiration_date")
     rest = [c for c in details.columns if c not in ("company_name", "entry_no")]

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tillstock.config import AGE_BAND_BOUNDS, AGE_BAND_LABELS, Settings
 from tillstock.functions.dates import lit_date, parse_text_date, weeks_between
 from tillstock.functions.enums import DOCUMENT_TYPE_CODES, ENTRY_TYPE_CODES, encode
-from tillstock.functions.numbers import MONEY
+from tillstock.functions.numbers import MONEY, times
 from tillstock.functions.text import decode_escapes
+from tillstock.operators.intervals import join_valid
 from tillstock.plans.inputs import K, Inputs, join_on_k
 
 VALUE_SUMS: tuple[str, ...] = (
@@ -43,6 +44,41 @@ def value_entry_rollup(inp: Inputs) -> DataFrame:
     return inp.values.groupBy(*keys).agg(*aggs)
 
 
+def entry_costs(inp: Inputs) -> DataFrame:
+    """Actual and expected cost of each ledger entry: company_name, entry_no, _actual and _expected.
+
+    An entry's value rows may name another location, item or variant than the
+    entry does; all of them count.
+    """
+    return inp.values.where("item_ledger_entry_no IS NOT NULL").groupBy(
+        "company_name", F.col("item_ledger_entry_no").alias("entry_no")).agg(
+        F.count("*").alias("_rows"), F.sum("cost_amount_actual").alias("_actual"), F.sum("cost_amount_expected").alias("_expected"))
+
+
+def standard_cost_variance(inp: Inputs) -> DataFrame:
+    """What each dated ledger entry cost beside the item's unit cost valid on its posting date.
+
+    The valid item card is the newest version among those made by the end of
+    that day.  Entries posted before the first one have no standard cost, and
+    entries without value rows no actual cost; their variance is NULL.
+    """
+    cards = inp.staging("item_cards").select(
+        "company_name", F.col("no").alias("item_no"), F.col("system_row_version").alias("card_version"),
+        F.col("extracted_at").alias("card_landed"), F.to_date("system_modified_at").alias("card_since"), "unit_cost")
+    entries = inp.ledger.select("company_name", "entry_no", "item_no", parse_text_date("posting_date").alias("posting_date"),
+                                "quantity").where("posting_date IS NOT NULL")
+    entries = entries.join(entry_costs(inp), ["company_name", "entry_no"], "left")
+    entries = join_valid(entries, cards, ["company_name", "item_no"], "posting_date", "card_since", ["card_version", "card_landed"])
+    nothing = F.lit(0).cast(MONEY)
+    valued = F.col("_rows").isNotNull()
+    actual = F.when(valued, F.coalesce("_actual", nothing) + F.coalesce("_expected", nothing))
+    standard, actual = (F.round(cost, 6).cast("decimal(38,6)") for cost in (times("quantity", "unit_cost"), actual))
+    return entries.select(
+        "company_name", "entry_no", "item_no", "posting_date", "card_version", F.col("quantity").cast(MONEY).alias("quantity"),
+        F.col("unit_cost").cast(MONEY).alias("unit_cost"), standard.alias("standard_cost"), actual.alias("actual_cost"),
+        (actual - standard).cast("decimal(38,6)").alias("variance"))
+
+
 def _is_receipt(et: Column, dt_: Column) -> Column:
     return (((et == PURCHASE) & (dt_ == BLANK_DOC)) | ((et == TRANSFER) & (dt_ == TRANSFER_RECEIPT))
             | (et == POSITIVE_ADJUSTMENT))
@@ -53,9 +89,12 @@ def _is_received(et: Column, dt_: Column) -> Column:
             | ((et == POSITIVE_ADJUSTMENT) & (dt_ == BLANK_DOC)))
 
 
-def ledger_with_costs(inp: Inputs) -> DataFrame:
+def ledger_with_costs(inp: Inputs, match: tuple[str, ...] = K) -> DataFrame:
     """Current ledger rows with their rolled-up value entry costs (left join).
 
+    Value entries count where they name the ledger entry and agree with it in
+    ``match``, which starts with the company.
+
     Selecting current ledger rows already hash-partitions the ledger by
     (company, entry number).  Value entries are partitioned the same way
     (by the ledger entry they belong to) before they are rolled up, and the
@@ -65,16 +104,16 @@ def ledger_with_costs(inp: Inputs) -> DataFrame:
     number are left out before they meet in one task.
     """
     vals = inp.values.filter(F.col("item_ledger_entry_no").isNotNull()).repartition("company_name", "item_ledger_entry_no")
-    roll = vals.groupBy(*K, "item_ledger_entry_no").agg(
+    roll = vals.groupBy(*match, "item_ledger_entry_no").agg(
         F.sum("cost_amount_actual").alias("_actual"), F.sum("cost_amount_expected").alias("_expected"))
-    roll = roll.select(*[F.col(k).alias(f"_v_{k}") for k in K],
+    roll = roll.select(*[F.col(k).alias(f"_v_{k}") for k in match],
                        F.col("item_ledger_entry_no").alias("_v_entry_no"), "_actual", "_expected")
     led = inp.ledger
     on = (led["company_name"] == roll["_v_company_name"]) & (led["entry_no"] == roll["_v_entry_no"])
-    for k in K[1:]:
+    for k in match[1:]:
         on = on & F.coalesce(led[k] == roll[f"_v_{k}"], F.lit(False))
     joined = led.join(roll, on, "left")
-    return joined.drop(*[f"_v_{k}" for k in K], "_v_entry_no")
+    return joined.drop(*[f"_v_{k}" for k in match], "_v_entry_no")
 
 
 def ledger_measures(ledger: DataFrame, with_costs: bool = True) -> DataFrame:
