@@ -13,7 +13,7 @@ _SPACE[[32, *range(9, 14)]] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
+_powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]  # of both, as far as a chunk has needed them
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -37,15 +37,17 @@ def word_hashes(data: bytes) -> np.ndarray:
 
 def _hashes(data: bytes) -> np.ndarray:
     codes = np.frombuffer(data, dtype=np.uint8)
-    if len(codes) >= len(_powers[0]):
-        size = 2 * len(codes) + 1
-        for k, factor in enumerate((_BASE, _INVERSE)):
-            _powers[k] = np.cumprod(np.concatenate(([np.uint64(1)], np.full(size - 1, factor))), dtype=np.uint64)
+    powers = _powers
+    if len(codes) >= len(powers[0]):
+        size = min(2 * len(codes), max(len(codes), _CHUNK)) + 1
+        powers = [np.cumprod(np.concatenate(([np.uint64(1)], np.full(size - 1, factor))), dtype=np.uint64) for factor in (_BASE, _INVERSE)]
+        if size <= _CHUNK + 1:  # those of a single word of over a megabyte aren't kept
+            _powers[:] = powers
     edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[codes], [True])).astype(np.int8)))
     starts, ends = edges[0::2], edges[1::2]
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum((codes + np.uint64(1)) * _powers[0][:len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers[1][starts])
+    np.cumsum((codes + np.uint64(1)) * powers[0][:len(codes)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * powers[1][starts])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.llm.hashing import window_hashes, word_hashes
+from tillstock.llm.rows import in_parts
 
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS = b" \t\n\r\x0b\x0c"
@@ -124,10 +125,11 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 3000) -> Quali
               for side in (True, False)]
 
     @F.pandas_udf("which binary, weight binary")
-    def features(texts: pd.Series) -> pd.DataFrame:
-        found = [text_features(data, word_hashes(data)) for data in ((text or "").encode().lower() for text in texts)]
-        return pd.DataFrame([(which.astype("<u2").tobytes(), values.astype("<f2").tobytes()) for which, values in found],
-                            columns=["which", "weight"])
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_parts(batches):
+            found = (text_features(data, word_hashes(data)) for data in ((text or "").encode().lower() for text in texts))
+            yield pd.DataFrame([(which.astype("<u2").tobytes(), values.astype("<f2").tobytes()) for which, values in found],
+                               columns=["which", "weight"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select(
         "doc_id", "good", features("text").alias("f")).groupBy("doc_id", "good").agg(F.min("f").alias("f")).orderBy(
@@ -153,16 +155,18 @@ def judge(docs: DataFrame, model: QualityModel | None, min_words: int = 20, max_
 
     @F.pandas_udf(f"{fields}, base_failed boolean, good_probability double, kept boolean")
     def verdict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            lower = [(text or "").encode().lower() for text in texts]
-            hashes = [word_hashes(data) for data in lower]
-            rows = pd.DataFrame([text_counts(text, words) for text, words in zip(texts, hashes, strict=True)],
-                                columns=[field.split()[0] for field in fields.split(", ")])
+        for texts in in_parts(batches):
+            counts, scores = [], []
+            for text in texts:  # one at a time: the features of a whole batch would take many times its texts
+                data = (text or "").encode().lower()
+                words = word_hashes(data)
+                counts.append(text_counts(text, words))
+                if model:
+                    which, values = text_features(data, words)
+                    scores.append(float(values @ model.weights[which]))
+            rows = pd.DataFrame(counts, columns=[field.split()[0] for field in fields.split(", ")])
             rows["base_failed"] = (rows["n_words"] < min_words) | (100 * rows["n_repeat_words"] > max_repeated * rows["n_words"])
-            rows["good_probability"] = 1.0
-            if model:
-                found = [text_features(data, words) for data, words in zip(lower, hashes, strict=True)]
-                rows["good_probability"] = model.probability(np.array([values @ model.weights[which] for which, values in found]))
+            rows["good_probability"] = model.probability(np.array(scores)) if model else 1.0
             rows["kept"] = ~rows["base_failed"] & (rows["good_probability"] >= threshold)
             yield rows
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -14,6 +17,17 @@ def text_key() -> Column:
     return F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.coalesce("text", F.lit(""))))
 
 
+def in_parts(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """Spark's batches in smaller parts, so that a worker never holds the results of ten thousand texts.
+
+    Workers live on for later jobs, so what Arrow kept of a batch is given back.
+    """
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.iloc[low:low + rows]
+        pa.default_memory_pool().release_unused()
+
+
 def first_rows(table: pa.Table, key: str, order: list[tuple[str, str]], k: int) -> pa.Table:
     """The first ``k`` rows of each ``key``, a column without NULLs, in the given order; NULLs come first."""
     table = table.take(pc.sort_indices(table, [(key, "ascending"), *order], null_placement="at_start")).combine_chunks()
