@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.llm.rows import in_parts
+
 #: How texts are split before merging; each match is encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -30,7 +32,7 @@ _EDGE = re.compile(r"\S(?=[ \n])")
 class Tokenizer:
     """A rank file's encoding, with long texts encoded as a tree."""
 
-    def __init__(self, ranks: bytes, leaf: int = 65_536) -> None:
+    def __init__(self, ranks: bytes, leaf: int = 1024) -> None:
         pairs = map(bytes.split, ranks.splitlines())
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
@@ -96,12 +98,27 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", output: s
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = Tokenizer(ranks.value)
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pd.Series([np.array(tokenizer.encode(t or ""), dtype="<u4").tobytes() for t in texts], dtype=object)
 
     return docs.withColumn(output, encode(F.col(text)))
 
 
+def encode_checked(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``docs`` with ``tokens`` as of ``encode_texts``, and ``round_trip``: whether they decode to the text's bytes."""
+    ranks = _tokenizer(docs, ranks_path)
+
+    @F.pandas_udf("tokens binary, round_trip boolean")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = Tokenizer(ranks.value)
+        for texts in in_parts(batches):
+            ids = [tokenizer.encode(t or "") for t in texts]
+            same = [tokenizer.decode(i) == (t or "").encode() for i, t in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"tokens": [np.array(i, dtype="<u4").tobytes() for i in ids], "round_trip": same})
+
+    return docs.withColumn("tokens", both("text")).withColumns({"round_trip": F.col("tokens.round_trip"), "tokens": F.col("tokens.tokens")})
+
+
 def decode_tokens(docs: DataFrame, ranks_path: str, tokens: str = "tokens", output: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the packed ``tokens`` stand for; NULL tokens give none."""
     ranks = _tokenizer(docs, ranks_path)
@@ -109,7 +126,7 @@ def decode_tokens(docs: DataFrame, ranks_path: str, tokens: str = "tokens", outp
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = Tokenizer(ranks.value)
-        for packed in batches:
+        for packed in in_parts(batches):
             yield pd.Series([tokenizer.decode(np.frombuffer(p or b"", dtype="<u4").tolist()) for p in packed], dtype=object)
 
     return docs.withColumn(output, decode(F.col(tokens)))

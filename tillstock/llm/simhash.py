@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstock.llm.components import connected_components
-from tillstock.llm.rows import text_key
+from tillstock.llm.rows import in_parts, text_key
 from tillstock.session import work_root
 
 _SEED = 42
@@ -49,7 +49,7 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
     """doc_id, text_key and fingerprint (long) of each row of ``docs`` (doc_id, text)."""
     @F.pandas_udf("long")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pd.Series([simhash(text, width) for text in texts], dtype="int64")
 
     return docs.select("doc_id", text_key().alias("text_key"), of("text").alias("fingerprint"))
