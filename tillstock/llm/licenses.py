@@ -6,12 +6,15 @@ votes for the diagonal ``p - q``, which is where the template would start.
 A phrase stands in the text where its diagonal has every vote.  A longer
 notice may have words added or left out, which moves the rest of it to a
 neighbouring diagonal; neighbours are merged before their votes are weighed.
+Each place of the template counts once, however often its words are repeated.
 The join compares the words of each gram as well as its hash, so all votes are
 exact.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +57,8 @@ def template_grams(spark: SparkSession, phrases: dict[str, list[str]], notices:
         for label, texts in group.items():
             for text in texts:
                 words = text.split()
-                if len(words) < 3:
-                    raise ValueError(f"a template needs three words: {text!r}")
+                if not 3 <= len(words) <= 65:
+                    raise ValueError(f"a template needs 3 to 65 words: {text!r}")
                 for at in range(len(words) - 2):
                     rows.append((number, label, exact, len(words) - 2, at, *words[at:at + 3]))
                 number += 1
@@ -80,7 +83,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
                                NOTICES if notices is None else notices)
     words = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"),
-        F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)).alias("words"))
+        F.regexp_extract_all(F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), F.lit(WORD), F.lit(0)).alias("words"))
     size = F.size("words")
     grams = words.select(
         "row", "doc_id", size.cast("long").alias("n_words"),
@@ -97,13 +100,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
         "left").where((F.col("p") == 0) | F.col("template").isNotNull())
     diagonals = votes.groupBy(
         "row", "doc_id", "n_words", "template", "label", "exact", "n_grams", (F.col("p") - F.col("at")).alias("diagonal"),
-    ).agg(F.count("template").alias("votes"), F.min("p").alias("low"), F.max("p").alias("high"))
+    ).agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("places"), F.min("p").alias("low"), F.max("p").alias("high"))
 
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     breaks = F.when(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > max_shift), 1).otherwise(0)
     spans = diagonals.withColumn("breaks", breaks).withColumn("span", F.sum("breaks").over(in_order)).groupBy(
         "row", "doc_id", "n_words", "template", "label", "exact", "n_grams", "span",
-    ).agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"),
+    ).agg(F.min("diagonal").alias("start"), F.bit_count(F.bit_or("places")).alias("votes"),
           (F.max("high") - F.min("low") + 1).alias("length"))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("n_grams"))
     fits = F.col("length") <= F.col("n_grams") + 2 * max_shift

@@ -3,7 +3,8 @@
 Assignments, access key ids and long hex runs are reported on their own.  An
 opaque token is a weak candidate: it is reported only where the other parts of
 a credential stand near it, either an access key id, or both a named account
-and an endpoint.  Parts meet in an interval join: each text is cut into cells
+and an endpoint.  A part never confirms a token that it overlaps, such as one in
+the path of its own URL, and an access key id is no such token.  Parts meet in an interval join: each text is cut into cells
 as wide as a scope, and a candidate is joined with the parts of its own and
 the two neighbouring cells.  A scope can hold only so many parts, so the join
 grows with the text and not with its square.
@@ -28,7 +29,8 @@ STRONG = {
 
 #: Parts that only count together: opaque tokens, named accounts, endpoints.
 WEAK = {
-    "linked": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}",
+    "linked": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?![A-Za-z0-9+/_-]*AKIA[A-Z0-9]{16})"
+               r"[A-Za-z0-9+/_-]{20,}"),
     "account": r"""(?<![A-Za-z])(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
     "endpoint": r"""https?://[^\s"'<>]+""",
 }
@@ -78,18 +80,19 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     cell = F.floor(F.col("start") / scope)
     weak = parts.where(F.col("kind") == number["linked"]).select("row", "start", "end", cell.alias("cell"))
     others = parts.where(F.col("kind").isin(number["access"], number["account"], number["endpoint"]) & F.col("keep")).select(
-        F.col("row").alias("other_row"), F.col("kind").alias("other"), F.col("start").alias("other_start"),
+        F.col("row").alias("other_row"), F.col("kind").alias("other"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
         F.explode(F.array(cell - 1, cell, cell + 1)).alias("other_cell"))
     has = {kind: F.bool_or(F.col("other") == number[kind]) for kind in ("access", "account", "endpoint")}
     linked = weak.join(
         others,
         (F.col("row") == F.col("other_row")) & (F.col("cell") == F.col("other_cell"))
-        & (F.abs(F.col("start") - F.col("other_start")) <= scope) & (F.col("start") != F.col("other_start")),
+        & (F.abs(F.col("start") - F.col("other_start")) <= scope)
+        & ((F.col("end") <= F.col("other_start")) | (F.col("other_end") <= F.col("start"))),
     ).groupBy("row", "start", "end").agg((has["access"] | (has["account"] & has["endpoint"])).alias("whole")).where("whole")
 
     strong = parts.withColumn("kind", F.when(F.col("keep") & (F.col("kind") < len(STRONG)), F.col("kind")))
     linked = parts.where(F.col("kind") == number["linked"]).join(linked, ["row", "start", "end"], "left_semi")
-    names = F.element_at(F.array(*map(F.lit, _KINDS)), F.col("kind") + 1)
+    names = F.coalesce(*(F.when(F.col("kind") == number[kind], kind) for kind in _KINDS))
     shown = F.col("kind").isNotNull()
     return strong.unionByName(linked).select(
         "row", "doc_id", "text_key", names.alias("kind"), F.col("kind").alias("kind_order"),

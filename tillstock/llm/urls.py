@@ -8,7 +8,7 @@ DataFrame operations of Spark SQL and Spark ML.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +46,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(url, pattern, 2)
 
 
-def _grams(text: Column, sizes: tuple[int, ...]) -> Column:
-    """Character n-grams; a text shorter than n gives none of that size."""
-    def of(n: int) -> Column:
-        starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - (n - 1))).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
-
-    return F.concat(*map(of, sizes))
+def _grams(urls: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+    """``urls`` (host, path) with their character n-grams as ``grams``; a text shorter than n gives none of that size."""
+    urls = urls.withColumn("_characters", F.regexp_extract_all(F.concat(F.lit("^"), "host", "path"), F.lit("(?s)."), F.lit(0)))
+    for n in sizes:
+        urls = NGram(n=n, inputCol="_characters", outputCol=f"_grams_{n}").transform(urls)
+    parts = [f"_grams_{n}" for n in sizes]
+    return urls.withColumn("grams", F.concat(*parts)).drop("_characters", *parts)
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
@@ -85,16 +85,15 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, la
     ruled = F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    grams = _grams(F.concat(F.lit("^"), "host", "path"), sizes)
     labelled = labelled_urls(pages.sparkSession) if labelled is None else labelled
     host, path = host_and_path(F.col("url"))
     sample = labelled.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("url"), "url", "label").limit(max_labelled).select(
         host.alias("host"), path.alias("path"), F.col("label").cast("double").alias("label"))
     pages = pages.withColumn("ruled", ruled)
     if sample.select("label").distinct().count() == 2:
-        training = hashing.transform(sample.select("label", grams.alias("grams")))
+        training = hashing.transform(_grams(sample, sizes))
         model = LogisticRegression(regParam=0.01, maxIter=50).fit(training)
-        pages = model.transform(hashing.transform(pages.withColumn("grams", grams)))
+        pages = model.transform(hashing.transform(_grams(pages, sizes)))
         pages = pages.withColumn("block_probability", F.when(F.col("host") != "", vector_to_array("probability")[1]))
     else:
         pages = pages.withColumn("block_probability", F.lit(None).cast("double"))
