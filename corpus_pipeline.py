@@ -42,11 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packed token ids of each document, checked by decoding them."""
-    tokens = bpe.encode_texts(docs, rank_file())
-    checked = bpe.decode_tokens(tokens, rank_file())
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return checked.select("doc_id", "source", "lang", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens",
-                          same.alias("round_trip"))
+    return bpe.encode_checked(docs, rank_file()).select(
+        "doc_id", "source", "lang", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", "round_trip")
 
 
 STAGES = [
