@@ -1,17 +1,19 @@
 """Batch upserts: the one-job merge equals applying each nightly batch in
 turn, row by row; reruns and incremental runs change nothing."""
 
+import datetime as dt
 import decimal
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tillstock.operators.merge import NULL_DAY, NULL_TIME
 from tillstock.plans import loads
+from tillstock.sources.nights import Nights
 from tillstock.sources.staging import read_staging
-from tillstock.sources.tables import VersionedTable
 
 
 def _norm(value, kind):
@@ -92,7 +94,7 @@ def test_merge_equals_batch_by_batch(spark, table):
     spec = loads.LOADS[table]
     expected = sorted(map(_norm_out, simulate(rows, spec, _types(path))), key=repr)
     warehouse = tempfile.mkdtemp(prefix="wh-")
-    result = loads.run_load(spark, staging_dir, table, warehouse).result
+    result = loads.run_load(spark, staging_dir, table, warehouse)
     got = sorted((_norm_out(tuple(r[c] for c in spec.merge.columns)) for r in result.collect()), key=repr)
     assert got == expected
     key = spec.merge.surrogate_key
@@ -102,43 +104,85 @@ def test_merge_equals_batch_by_batch(spark, table):
         assert len(set(keys)) == len(keys)
 
 
-@pytest.mark.parametrize("table", ["item_cards", "item_ledger_entries", "item_variants", "stores",
-                                   "pos_entry_status", "transfer_lines", "sales_prices"])
-def test_incremental_equals_one_shot_and_rerun_is_stable(spark, table):
-    from pyspark.sql import functions as F
-    staging_dir = data_dir("sf0.001")
-    spec = loads.LOADS[table]
-    staged = read_staging(spark, staging_dir, table)
-    lo, hi = staged.agg(F.min(F.to_date("extracted_at")), F.max(F.to_date("extracted_at"))).first()
-    cut = lo + (hi - lo) / 2
-    once = tempfile.mkdtemp(prefix="wh-")
-    steps = tempfile.mkdtemp(prefix="wh-")
-    full = loads.apply_batches(spark, staged, spec, VersionedTable(spark, f"{once}/t")).result
-    t = VersionedTable(spark, f"{steps}/t")
-    loads.apply_batches(spark, staged.filter(F.to_date("extracted_at") <= F.lit(cut)), spec, t)
-    first_keys = None
-    key = spec.merge.surrogate_key
-    if key:
-        first_keys = {tuple(r[c] for c in spec.merge.keys): r[key]
-                      for r in t.read().collect() if all(r[c] is not None for c in spec.merge.keys)}
-    second = loads.apply_batches(spark, staged, spec, t)
-    assert second.report is not None
-    again = loads.apply_batches(spark, staged, spec, t)
-    assert again.report is None
-    cols = list(spec.merge.columns)
+def land(rows, folder):
+    """Add the rows to the landing folder as new files, and return all that landed there."""
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
-    def bag(df):
-        return sorted((_norm_out(tuple(r[c] for c in cols)) for r in df.collect()), key=repr)
 
-    assert bag(second.result) == bag(full)
-    assert bag(again.result) == bag(full)
-    if key:
-        later = {tuple(r[c] for c in spec.merge.keys): r[key] for r in again.result.collect()
-                 if all(r[c] is not None for c in spec.merge.keys)}
-        for k, v in first_keys.items():
-            assert later[k] == v
-        all_keys = [r[key] for r in again.result.collect()]
-        assert len(set(all_keys)) == len(all_keys)
+def bag(df, cols):
+    return sorted((_norm_out(tuple(r[c] for c in cols)) for r in df.collect()), key=repr)
+
+
+def skeys(df, merge_spec):
+    rows = df.collect()
+    numbers = [r[merge_spec.surrogate_key] for r in rows]
+    assert all(numbers) and len(set(numbers)) == len(numbers)
+    return {tuple(r[c] for c in merge_spec.keys): n for r, n in zip(rows, numbers, strict=True) if all(r[c] is not None for c in merge_spec.keys)}
+
+
+@pytest.mark.parametrize(("table", "split"), [
+    ("item_cards", "by night"), ("stores", "by night"), ("pos_entry_status", "by night"), ("item_ledger_entries", "within nights"),
+    ("item_variants", "within nights"), ("pos_sales_entries", "within nights"), ("sales_prices", "within nights")])
+def test_nights_may_land_in_any_parts_and_order(spark, tmp_path, table, split):
+    spec, staged = loads.LOADS[table], read_staging(spark, data_dir("sf0.001"), table)
+    cols = list(spec.merge.columns)
+    if split == "by night":
+        lo, hi = staged.agg(F.min(F.to_date("extracted_at")), F.max(F.to_date("extracted_at"))).first()
+        first = F.to_date("extracted_at") > F.lit(lo + (hi - lo) / 2)  # the later nights land first
+    else:
+        first = F.pmod(F.xxhash64(*spec.merge.keys, "system_row_version"), F.lit(2)) == 0
+    whole = loads.load_extracts(land(staged, tmp_path / "whole"), spec, f"{tmp_path}/a")
+    part = loads.load_extracts(land(staged.where(first), tmp_path / "parts"), spec, f"{tmp_path}/b")
+    numbers = skeys(part, spec.merge) if spec.merge.surrogate_key else {}
+    extracts = land(staged.where(~first), tmp_path / "parts")
+    full = loads.load_extracts(extracts, spec, f"{tmp_path}/b")
+    assert bag(full, cols) == bag(whole, cols)
+    nights = Nights(spark, f"{tmp_path}/b")
+    assert len(nights.loads()) == 2
+    if spec.merge.surrogate_key:
+        later = skeys(full, spec.merge)
+        assert {k: later[k] for k in numbers} == numbers
+    if table in ("item_variants", "item_ledger_entries"):
+        counts = [sorted(map(tuple, loads.batch_counts(spec, Nights(spark, f"{tmp_path}/{t}")).collect())) for t in "ab"]
+        assert counts[0] == counts[1]
+        assert sum(c[2] for c in counts[0]) == full.count()
+        assert all(sum(c[2:]) <= c[1] for c in counts[0])
+        loads.compact_nights(spec, nights)
+        again = loads.load_extracts(extracts, spec, f"{tmp_path}/b")
+        assert len(nights.loads()) == 1
+        assert bag(again, again.columns) == bag(full, full.columns)
+
+
+def variants(spark, rows):
+    """Made-up item variants: (item_no, variant, version, landing day, barcode)."""
+    schema = read_staging(spark, data_dir("sf0.001"), "item_variants").schema
+    day = dt.datetime(2024, 1, 1, 2)
+    values = [{"company_name": "c", "item_no": i, "variant": v, "system_row_version": n, "extracted_at": day + dt.timedelta(days=d), "barcode": b}
+              for i, v, n, d, b in rows]
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema) for row in values], schema)
+
+
+def test_variants_without_a_whole_key_are_all_inserted(spark, tmp_path):
+    spec = loads.LOADS["item_variants"]
+    rows = variants(spark, [("i", None, 1, 0, "x"), ("i", None, 1, 0, "x"), ("i", None, 2, 0, "y"), ("i", "v", 1, 0, None), ("i", "v", 1, 1, "")])
+    table = loads.load_extracts(land(rows, tmp_path / "in"), spec, f"{tmp_path}/t")
+    found = [(r.variant, r.barcode) for r in table.collect()]
+    assert sorted(found, key=repr) == sorted([(None, "x"), (None, "x"), (None, "y"), ("v", None)], key=repr)
+    numbers = sorted(r[spec.merge.surrogate_key] for r in table.collect())
+    assert numbers == [1, 2, 3, 4]
+    more = loads.load_extracts(land(variants(spark, [("i", None, 1, 1, "x"), ("j", "v", 1, 1, "")]), tmp_path / "in"), spec, f"{tmp_path}/t")
+    assert sorted(r[spec.merge.surrogate_key] for r in more.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_stopped_load_is_taken_again(spark, tmp_path):
+    """Rows written without the line that ends a load are not read, and old extracts may be gone."""
+    spec = loads.LOADS["item_variants"]
+    extracts = land(variants(spark, [("i", None, 1, 0, "x")]), tmp_path / "in")
+    loads.load_extracts(extracts, spec, f"{tmp_path}/t")
+    variants(spark, [("i", None, 1, 1, "half")]).write.parquet(f"{tmp_path}/t/rows/load=stopped")
+    late = land(variants(spark, [("k", "v", 1, 0, "late")]), tmp_path / "elsewhere")
+    assert sorted(r.barcode for r in loads.load_extracts(late, spec, f"{tmp_path}/t").collect()) == ["late", "x"]
 
 
 def test_run_silver_loads_reports_every_target(spark):
@@ -153,59 +197,11 @@ def test_run_silver_loads_reports_every_target(spark):
     assert again == {t: r["target_rows"] for t, r in out.items()}
 
 
-@pytest.mark.parametrize("table", ["item_ledger_entries", "item_cards", "item_variants", "stores"])
-def test_rows_landing_late_for_covered_dates_are_merged(spark, table):
-    """Half of every extract date lands first, the rest later: as if all had landed at once."""
-    from pyspark.sql import functions as F
-    spec = loads.LOADS[table]
-    staged = read_staging(spark, data_dir("sf0.001"), table)
-    part = F.pmod(F.xxhash64(*spec.merge.keys, "system_row_version"), F.lit(2)) == 0
-    late = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
-    first = loads.apply_batches(spark, staged.filter(part), spec, late).result.collect()
-    loads.apply_batches(spark, staged, spec, late)
-    whole = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
-    loads.apply_batches(spark, staged, spec, whole)
-    cols = list(spec.merge.columns)
-    bags = [sorted((_norm_out(tuple(r[c] for c in cols)) for r in t.read().collect()), key=repr) for t in (late, whole)]
-    assert bags[0] == bags[1]
-    counts = [sorted(map(tuple, t.batches().collect())) for t in (late, whole)]
-    assert counts[0] == counts[1]
-    assert sum(c[2] for c in counts[0]) == len(bags[0])
-    assert all(sum(c[2:]) <= c[1] for c in counts[0])
-    if key := spec.merge.surrogate_key:
-        after = {tuple(r[c] for c in spec.merge.keys): r[key] for r in late.read().collect()}
-        for r in first:
-            if all(r[c] is not None for c in spec.merge.keys):
-                assert after[tuple(r[c] for c in spec.merge.keys)] == r[key]
-
-
-def test_surrogate_keys_do_not_depend_on_shuffle_partitions(spark):
+def test_surrogate_keys_do_not_depend_on_shuffle_partitions(spark, tmp_path):
     staged = read_staging(spark, data_dir("sf0.001"), "item_cards")
     before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
     for partitions in ("8", "64"):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        table = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
-        rows = loads.apply_batches(spark, staged, loads.LOADS["item_cards"], table).result.collect()
-        found.append({(r.company_name, r.no): r.item_skey for r in rows})
+        found.append(skeys(loads.load_extracts(staged, loads.LOADS["item_cards"], f"{tmp_path}/{partitions}"), loads.LOADS["item_cards"].merge))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
-
-
-def test_a_load_rewrites_only_buckets_with_new_keys(spark):
-    """Made-up entries: a second night changes one entry; the folders of all other buckets stay."""
-    from pyspark.sql import functions as F
-    spec = loads.LOADS["item_ledger_entries"]
-    staged = read_staging(spark, data_dir("sf0.001"), "item_ledger_entries")
-    first = staged.where("extracted_at IS NOT NULL").limit(1)
-    night = first.drop("entry_no").crossJoin(spark.range(40).select((F.col("id") * 1_000_000).alias("entry_no")))
-    night = night.select(*staged.columns).checkpoint()
-    later = night.where("entry_no = 7000000").withColumn("extracted_at", F.expr("extracted_at + interval 1 day")).withColumn(
-        "quantity", F.lit(99).cast("decimal(38,20)"))
-    table = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='wh-')}/t")
-    loads.apply_batches(spark, night, spec, table)
-    before = table.folders()
-    result = loads.apply_batches(spark, night.union(later), spec, table).result
-    after = table.folders()
-    assert sum(before[b] != after[b] for b in before) == 1 < len({b for b, f in before.items() if f})
-    assert result.count() == 40
-    assert [r.entry_no for r in result.where("quantity = 99").collect()] == [7_000_000]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from compare import diff, rows_of
 from conftest import data_dir
-from tillstock.plans import loads
+from tillstock.plans import loads, sales
+from tillstock.plans.inputs import Inputs
 from tillstock.sources.staging import read_staging
 from tillstock.streaming import ledger
 
@@ -49,7 +50,7 @@ def test_ledger_stream_restarts_to_the_batch_result(spark):
     _land(spark, staging, table, landing, days[len(days) // 2:])
     final = ledger.stream_ledger_upsert(spark, landing, warehouse)
     again = ledger.stream_ledger_upsert(spark, landing, warehouse)
-    batch = loads.run_load(spark, staging, table, tempfile.mkdtemp(prefix="wh-")).result
+    batch = loads.run_load(spark, staging, table, tempfile.mkdtemp(prefix="wh-"))
     for got in (final, again):
         a, b = rows_of(got.select(*batch.columns)), rows_of(batch)
         problem = diff(a[0], a[1], b[0], b[1])
@@ -83,7 +84,11 @@ def test_daily_sales_stream_equals_the_batch_job(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     warehouse = tempfile.mkdtemp(prefix="stream-wh-")
     _land(spark, staging, table, landing, days[: len(days) // 2])
-    ledger.stream_store_daily_sales(spark, landing, warehouse)
+    ledger.stream_store_daily_sales(spark, landing, warehouse, files_per_batch=200)
+    landed = read_staging(spark, staging, table).where(F.to_date("extracted_at").isin(days[: len(days) // 2]))
+    half = sales.store_daily_sales(Inputs(spark, staging, documents={table: landed}))
+    a, b = rows_of(ledger.read_store_daily_sales(spark, warehouse)), rows_of(half)
+    assert not diff(a[0], a[1], b[0], b[1])  # up to date before the rest lands
     _land(spark, staging, table, landing, days[len(days) // 2:])
     got = ledger.stream_store_daily_sales(spark, landing, warehouse)
     a, b = rows_of(got), rows_of(jobs.store_daily_sales(spark, staging).select(*got.columns))

@@ -386,7 +386,7 @@ def sell_through_rate(spark, staging_dir, settings: Settings = DEFAULT):
 
 def _load_document(spark, staging_dir, table):
     extracts = _inp(spark, staging_dir, DEFAULT).staging(table)
-    return loads.load_document(spark, extracts, table, loads.warehouse_for(spark, staging_dir)).result
+    return loads.load_document(extracts, table, loads.warehouse_for(spark, staging_dir))
 
 
 def load_sales_header(spark, staging_dir):

@@ -118,43 +118,44 @@ def _all_keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec,
-          numbered: DataFrame | None = None, highest: int | None = None) -> MergeResult:
+def newest_of_batch(rows: DataFrame, spec: MergeSpec) -> tuple[DataFrame, DataFrame]:
+    """Rows with their ``_batch``, one per key and batch, and apart from them those that no key can match.
+
+    The collapse is a top-1 window, so Spark keeps one row per key and batch in
+    each map task before the shuffle: many landed copies of one key never reach
+    a single task.
+    """
+    keys = list(spec.keys)
+    rows = rows.withColumn("_batch", batch_of(spec.landed))
+    matchable = F.lit(True) if spec.null_keys_match else _all_keys_present(keys)
+    newest = [F.col(spec.version).desc_nulls_last(), F.col(spec.landed).desc_nulls_last()]
+    if spec.collapse_null_keys:
+        rows = top_per_group(rows, [*keys, "_batch"], newest)
+        return rows.filter(matchable), rows.filter(~matchable)
+    return top_per_group(rows.filter(matchable), [*keys, "_batch"], newest), rows.filter(~matchable)
+
+
+def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec, counted: bool = True) -> MergeResult:
     """Apply every batch of ``source`` in date order to ``target`` (None for empty).
 
-    ``numbered`` is a table built before from part of the same batches: its
-    members keep their surrogate keys when the table is built anew.  Rows whose
-    key has a NULL part are never matched, and are numbered anew.  ``highest``
-    is the largest surrogate key in use, where ``target`` is only the part of a
-    table that holds the keys of ``source``.
+    Without ``counted`` only the table is worked out, without writing anything
+    on the way; its actions are then not to be used.
     """
     work_root(source.sparkSession)
     keys = list(spec.keys)
     payload = [c for c in spec.columns]
     skey = spec.surrogate_key
 
-    src = source.withColumn("_batch", batch_of(spec.landed))
+    src = source
     if spec.transform is not None:
         src = spec.transform(src)
     if spec.loaded_columns is not None:
         for c in payload:
             if c not in spec.loaded_columns and c not in keys:
                 src = src.withColumn(c, F.lit(None).cast(src.schema[c].dataType))
-    carried = payload + ([spec.landed] if spec.landed not in payload else [])
-    # The within-batch collapse is a top-1 window, so Spark keeps one row per
-    # key and batch in each map task before the shuffle: many landed copies
-    # of one key never reach a single task.
-    src = src.select(*carried, "_batch").withColumn("_seq", _seq(F.col("_batch")))
-
     matchable = F.lit(True) if spec.null_keys_match else _all_keys_present(keys)
-    within_batch = [F.col(spec.version).desc_nulls_last(), F.col(spec.landed).desc_nulls_last()]
-    if spec.collapse_null_keys:
-        src = top_per_group(src, keys + ["_batch"], within_batch)
-        src_match = src.filter(matchable)
-        src_loose = src.filter(~matchable)
-    else:
-        src_match = top_per_group(src.filter(matchable), keys + ["_batch"], within_batch)
-        src_loose = src.filter(~matchable)
+    carried = payload + ([spec.landed] if spec.landed not in payload else [])
+    src_match, src_loose = (part.withColumn("_seq", _seq(F.col("_batch"))) for part in newest_of_batch(src.select(*carried), spec))
 
     if target is not None:
         tgt = target.withColumn("_batch", F.lit(None).cast("date")).withColumn("_seq", F.lit(0).cast("long"))
@@ -162,21 +163,22 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec,
         kept = tgt.join(src_keys, keys, "left_anti")
         touched = tgt.join(src_keys, keys, "left_semi")
         history = touched.unionByName(src_match, allowMissingColumns=True)
-        start = target.agg(F.max(skey)).first()[0] if skey and highest is None else highest
-        start = int(start or 0)
+        start = int(target.agg(F.max(skey)).first()[0] or 0) if skey else 0
     else:
         kept = None
         history, start = src_match, 0
-        if skey is not None and numbered is not None:
-            history = src_match.join(numbered.filter(matchable).select(*keys, skey), keys, "left")
-            start = int(numbered.agg(F.max(skey)).first()[0] or 0)
-        elif skey is not None:
+        if skey is not None:
             history = src_match.withColumn(skey, F.lit(None).cast("long"))
 
-    if spec.mode == "if_watched_changed":
-        final, actions = _fold_watched(history, keys, payload, spec, skey)
+    if spec.mode == "overwrite" and target is None and not counted:
+        # the last batch wins, and within it the newest row: one window finds both
+        latest = [batch_of(spec.landed).desc_nulls_last(), F.col(spec.version).desc_nulls_last(), F.col(spec.landed).desc_nulls_last()]
+        final = top_per_group(src.select(*carried).filter(matchable), keys, latest)
+        actions = history.select("_batch", F.lit("target").alias("_action"))
+    elif spec.mode == "if_watched_changed":
+        final, actions = _fold_watched(history, keys, payload, spec, skey, counted)
     else:
-        final, actions = _rank_history(history, keys, payload, spec, skey)
+        final, actions = _rank_history(history, keys, payload, spec, skey, counted)
 
     loose = src_loose
     if skey is not None:
@@ -202,7 +204,7 @@ def merge(target: DataFrame | None, source: DataFrame, spec: MergeSpec,
     return MergeResult(result, actions.unionByName(loose_actions))
 
 
-def _rank_history(history: DataFrame, keys, payload, spec: MergeSpec, skey):
+def _rank_history(history: DataFrame, keys, payload, spec: MergeSpec, skey, counted: bool):
     w = Window.partitionBy(*keys).orderBy("_seq")
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w_prev = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -234,15 +236,15 @@ def _rank_history(history: DataFrame, keys, payload, spec: MergeSpec, skey):
                 classified = classified.withColumn(
                     c, F.first(F.when(is_target, F.col(c)), ignorenulls=True).over(w_all))
 
-    # written once, so that the table and its counts do not merge twice
-    classified = classified.checkpoint()
+    if counted:  # written once, so that the table and its counts do not merge twice
+        classified = classified.checkpoint()
     stored = classified.filter(F.col("_action").isin("target", "insert", "update"))
     final = top_per_group(stored, keys, [F.col("_seq").desc()])
     actions = classified.filter(~is_target).select("_batch", "_action")
     return final, actions
 
 
-def _fold_watched(history: DataFrame, keys, payload, spec: MergeSpec, skey):
+def _fold_watched(history: DataFrame, keys, payload, spec: MergeSpec, skey, counted: bool):
     types = {f.name: f.dataType for f in history.schema.fields}
     row_cols = ["_seq", "_batch"] + payload + [spec.landed] * (spec.landed not in payload) + (
         [skey] if skey else [])
@@ -280,7 +282,8 @@ def _fold_watched(history: DataFrame, keys, payload, spec: MergeSpec, skey):
         head["_seq"].alias("_first_seq"),
         *([head[skey].alias("_first_key")] if skey else []),
     )
-    folded = folded.checkpoint()
+    if counted:
+        folded = folded.checkpoint()
     final = folded.select("_f.cur.*", "_first_seq", *(["_first_key"] if skey else []))
     if skey is not None:
         # the stored key was fixed by the first row of the key

@@ -79,8 +79,8 @@ def fact_item_ledger(inp: Inputs) -> DataFrame:
     all locations count.
     Columns extracted apart are NULL for an entry that has none.
     """
-    companies = loads.load_document(inp.spark, inp.staging("companies"), "companies",
-                                    loads.warehouse_for(inp.spark, inp.staging_dir)).result
+    companies = loads.load_document(inp.staging("companies"), "companies",
+                                    loads.warehouse_for(inp.spark, inp.staging_dir))
     companies = companies.select(F.col("name").alias("company_name"), "company_skey")
     details = inp.current("item_ledger_details").drop("system_row_version", *AUDIT_COLUMNS)
     led = stock.ledger_with_costs(inp, ("company_name", "item_no", "variant_code")).join(details, ["company_name", "entry_no"], "left")
@@ -104,7 +104,7 @@ def refresh_gold_layer(inp: Inputs, warehouse: str) -> DataFrame:
     """Run every load, rebuild every gold table under ``warehouse`` for the
     as-of date, and report the rows written per table."""
     loads.run_silver_loads(inp.spark, inp.staging_dir, warehouse)
-    companies = loads.load_document(inp.spark, inp.staging("companies"), "companies", warehouse).result
+    companies = loads.load_document(inp.staging("companies"), "companies", warehouse)
     builders = {
         "dim_company": lambda: dimensions.dim_company(companies, inp.settings),
         "dim_date": lambda: dimensions.dim_date(dimensions.calendar_for(inp), inp.settings),

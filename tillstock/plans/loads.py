@@ -1,17 +1,18 @@
 """Staging-to-conformed loads (load_*), declared as merge specs.
 
-Each load reads its staging table with the declared schema, applies every
-batch not yet applied in one job (see ``tillstock.operators.merge``) and
-commits a new table version named after the last batch it covers.  A rerun
-finds that version and applies nothing twice; a stopped run leaves no
-committed version and is simply run again.
+Each load reads the extract files that landed since the last one, with the
+declared schema, keeps one row per key of each night, and appends them to the
+nights it holds (see ``tillstock.sources.nights``).  What the table holds follows
+from the nights by the rules of ``tillstock.operators.merge``, in one pass.  So it
+does not matter in what order nights land, or in how many parts: a late row
+costs what it costs to append it.  Surrogate keys are given when a member first
+lands, and kept beside the nights.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.dates import parse_text_date
 from tillstock.functions.text import decode_spaces
-from tillstock.operators.merge import MergeSpec, action_counts, batch_of, merge
+from tillstock.operators.keys import assign_surrogate_keys
+from tillstock.operators.merge import MergeSpec, action_counts, batch_of, merge, newest_of_batch
 from tillstock.session import work_root
+from tillstock.sources.nights import Nights, new_rows
 from tillstock.sources.schemas import columns as staging_columns
 from tillstock.sources.staging import read_staging, staging_path
-from tillstock.sources.tables import VersionedTable, path_size
+from tillstock.sources.tables import path_size, replace_table
 
 
 def _cols(table: str, drop=("extracted_at",)) -> tuple[str, ...]:
@@ -66,7 +69,7 @@ LOADS: dict[str, LoadSpec] = {
         surrogate_key="item_skey")),
     "item_variants": LoadSpec("item_variants", MergeSpec(
         keys=("company_name", "item_no", "variant"), mode="if_changed",
-        columns=_cols("item_variants"), surrogate_key="item_variant_skey")),
+        columns=_cols("item_variants"), surrogate_key="item_variant_skey", collapse_null_keys=False)),
     "sales_prices": LoadSpec("sales_prices", MergeSpec(
         keys=("company_name", "item_no", "sales_type", "sales_code", "starting_date",
               "currency_code", "variant_code", "unit_of_measure_code", "minimum_quantity"),
@@ -100,21 +103,9 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
-# A new table gets a bucket for so many landed rows, within a bound that keeps
-# the list of buckets small.
-ROWS_PER_BUCKET, MAX_BUCKETS = 2_000_000, 4096
-
 BATCH_COUNTS = "extract_date date, staging_rows long, inserted long, updated long, ignored long, unchanged long"
 
 
-@dataclass
-class LoadOutcome:
-    table: str
-    result: DataFrame           # the conformed table after the load
-    report: DataFrame | None    # BATCH_COUNTS of the extract dates just merged
-    through: dt.date | None
-
-
 def _code_fingerprint() -> str:
     """Digest of the code that decides what a conformed table holds, so a
     warehouse written by other load logic is never resumed."""
@@ -122,7 +113,7 @@ def _code_fingerprint() -> str:
     here = Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
     for rel in ("operators/merge.py", "operators/keys.py", "operators/current.py", "plans/loads.py",
-                "sources/schemas.py", "sources/tables.py", "functions/text.py", "functions/dates.py"):
+                "sources/schemas.py", "sources/nights.py", "functions/text.py", "functions/dates.py"):
         digest.update((here / rel).read_bytes())
     return digest.hexdigest()[:8]
 
@@ -145,56 +136,82 @@ def output_columns(spec: LoadSpec) -> list[str]:
     return key + list(spec.merge.columns)
 
 
-def apply_batches(spark: SparkSession, staging: DataFrame, spec: LoadSpec,
-                  table: VersionedTable) -> LoadOutcome:
-    """Merge every staging row the table does not hold yet, and commit.
-
-    Beside each version stands how many rows of each extract date it holds, so
-    rows that land later for a date already covered are noticed.  Later dates
-    are merged into the table.  When an earlier date has grown, the table is
-    built anew from the staging history, in which that date comes in its place;
-    members keep their surrogate keys.
-
-    Later dates read and rewrite only the buckets that hold their keys, unless
-    the table has outgrown its number of buckets.
-    """
-    day = batch_of(spec.merge.landed).alias("extract_date")
-    landed = {r.extract_date: r.staging_rows for r in staging.groupBy(day).agg(F.count("*").alias("staging_rows")).collect()}
-    current = table.current()
-    target = table.read(output_columns(spec))
-    before = {r.extract_date: r for r in table.batches().collect()} if current else {}
-    grown = [d for d, rows in landed.items() if d not in before or rows > before[d].staging_rows]
-    if not grown:
-        result = target if target is not None else _empty(spark, staging, spec)
-        return LoadOutcome(spec.table, result, None, current.through if current else None)
-    dates = [d for d in grown if d is not None]
-    keys, touched = spec.merge.keys, None
-    table.buckets = min(MAX_BUCKETS, max(table.buckets, sum(landed.values()) // ROWS_PER_BUCKET))
-    if current is None:
-        merged = merge(None, staging, spec.merge)
-    elif current.through is not None and None not in grown and min(dates) > current.through:
-        later = staging.filter(day.isin(dates))
-        if table.buckets <= 4 * len(table.folders()):
-            touched = table.touched(later, keys)
-        skey = spec.merge.surrogate_key
-        highest = target.agg(F.max(skey)).first()[0] if skey else None
-        merged = merge(table.read(output_columns(spec), touched), later, spec.merge, highest=highest)
-    else:
-        if any(rows.staging_rows > landed.get(d, 0) for d, rows in before.items()):
-            raise RuntimeError(f"{spec.table}: rows landed late for {sorted(map(str, grown))}, "
-                               "but earlier extracts they must be merged with are gone")
-        merged, before = merge(None, staging, spec.merge, numbered=target), {}
-    counts = {r.extract_date: r for r in action_counts(merged.actions).collect()}
-    rows = [tuple(r) for r in before.values()] + [
-        (d, landed[d], *(counts[d][1:] if d in counts else (0, 0, 0, 0)))
-        for d in landed if d not in before]
-    batches = spark.createDataFrame(rows, BATCH_COUNTS)
-    out = merged.table
-    if spec.partition is not None:
-        out = spec.partition(out)
-    through = max(d for d in landed if d is not None) if any(landed) else None
-    table.commit(out, through, keys, spec.partition_by, batches, touched)
-    return LoadOutcome(spec.table, table.read(output_columns(spec)), batches.filter(F.col("extract_date").isin(dates)), through)
+def take_extracts(extracts: DataFrame, spec: LoadSpec, nights: Nights) -> None:
+    """Append what landed in files that no load has taken yet."""
+    rows, files = new_rows(extracts, nights)
+    if files:
+        take_rows(rows, files, spec, nights)
+
+
+def take_rows(rows: DataFrame, files: list[str], spec: LoadSpec, nights: Nights) -> None:
+    """Append ``rows``, which came from ``files``, one for each key and night."""
+    day, last_key = batch_of(spec.merge.landed), nights.last_key()
+    dates = {r.day: r.n for r in rows.groupBy(day.alias("day")).agg(F.count("*").alias("n")).collect()}
+    tables = {}
+    if dates:
+        rows = rows.select(*dict.fromkeys((*spec.merge.columns, spec.merge.landed)))
+        matched, loose = (part.drop("_batch") for part in newest_of_batch(rows, spec.merge))
+        if spec.merge.surrogate_key:
+            matched, loose, tables["members"], last_key = _number(matched, loose, spec.merge, nights.read("members"), last_key)
+        landed = matched.unionByName(loose)
+        tables["rows"] = _dealt(landed, spec)
+    nights.append(tables, files, dates, spec.partition_by, last_key)
+
+
+def _dealt(rows: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Rows in files of a good size, by partition where there are any."""
+    return (spec.partition(rows) if spec.partition else rows).hint("rebalance", *spec.partition_by)
+
+
+def _number(matched: DataFrame, loose: DataFrame, merge_spec: MergeSpec, members: DataFrame | None,
+            last_key: int) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """Surrogate keys for members never seen before, and for each row that no key can match."""
+    keys, skey = list(merge_spec.keys), merge_spec.surrogate_key
+    new = matched.select(*keys).distinct()
+    if members is not None:
+        new = new.join(members, keys, "left_anti")
+    unknown = new.unionByName(loose, allowMissingColumns=True).checkpoint()  # ranked and counted
+    numbered = assign_surrogate_keys(unknown, skey, [F.col(c).asc_nulls_first() for c in loose.columns], keys, start=last_key)
+    known = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))
+    return (matched.withColumn(skey, F.lit(None).cast("long")), numbered.where(~known).select(*loose.columns, skey),
+            numbered.where(known).select(*keys, skey), last_key + unknown.count())
+
+
+def conformed(extracts: DataFrame, spec: LoadSpec, nights: Nights) -> DataFrame:
+    """The table that the nights add up to."""
+    rows, skey = nights.read(), spec.merge.surrogate_key
+    if rows is None:
+        return extracts.sparkSession.createDataFrame([], extracts.schema).select(
+            *([F.lit(None).cast("long").alias(skey)] if skey else []), *spec.merge.columns)
+    if not skey:
+        return merge(None, rows, spec.merge, counted=False).table
+    keys = list(spec.merge.keys)
+    carried = replace(spec.merge, surrogate_key=None, columns=(*spec.merge.columns, skey), compare=_compared(spec.merge))
+    table = merge(None, rows, carried, counted=False).table.withColumnRenamed(skey, "_own")
+    return table.join(nights.read("members"), keys, "left").select(
+        F.coalesce("_own", skey).alias(skey), *spec.merge.columns)
+
+
+def _compared(merge_spec: MergeSpec) -> tuple[str, ...]:
+    return merge_spec.compare or tuple(c for c in merge_spec.columns if c not in merge_spec.keys)
+
+
+def batch_counts(spec: LoadSpec, nights: Nights) -> DataFrame | None:
+    """What became of each extract date's rows: BATCH_COUNTS, as if every date had landed whole and in order."""
+    rows = nights.read()
+    if rows is None:
+        return None
+    counts = action_counts(merge(None, rows, replace(spec.merge, surrogate_key=None)).actions)
+    landed = nights.spark.createDataFrame(list(nights.landed().items()), "day date, staging_rows long")
+    return landed.join(F.broadcast(counts), F.col("day").eqNullSafe(F.col("extract_date")), "left").select(
+        F.col("day").alias("extract_date"), "staging_rows",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("inserted", "updated", "ignored", "unchanged")))
+
+
+def compact_nights(spec: LoadSpec, nights: Nights) -> None:
+    """Gather the nights of many loads in few files, one row for each key and night."""
+    matched, loose = (part.drop("_batch") for part in newest_of_batch(nights.read(), spec.merge))
+    nights.compact(_dealt(matched.unionByName(loose), spec), spec.partition_by)
 
 
 def load_change_counts(spark: SparkSession, staging_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -206,8 +223,11 @@ def load_change_counts(spark: SparkSession, staging_dir: str, warehouse: str | N
     parts = []
     for table in LOAD_ORDER:
         run_load(spark, staging_dir, table, warehouse)
-        batches = VersionedTable(spark, conformed_root(warehouse, table)).batches()
+        batches = batch_counts(LOADS[table], Nights(spark, conformed_root(warehouse, table)))
         if batches is not None:
+            kept = f"{conformed_root(warehouse, table)}/counts"
+            replace_table(batches.coalesce(1), kept)
+            batches = spark.read.schema(BATCH_COUNTS).parquet(kept)
             parts.append(batches.select(F.lit(table).alias("target"), "extract_date", "staging_rows", "inserted", "updated",
                                         (F.col("ignored") + F.col("unchanged")).alias("unchanged")))
     if not parts:
@@ -216,21 +236,14 @@ def load_change_counts(spark: SparkSession, staging_dir: str, warehouse: str | N
     return reduce(DataFrame.unionByName, parts)
 
 
-def _empty(spark: SparkSession, staging: DataFrame, spec: LoadSpec) -> DataFrame:
-    cols = [F.col(c) for c in spec.merge.columns]
-    if spec.merge.surrogate_key:
-        cols = [F.lit(None).cast("long").alias(spec.merge.surrogate_key)] + cols
-    return staging.select(*cols).limit(0)
-
-
 # Loads already brought up to date in this application, so that jobs reading
 # surrogate keys do not re-check the same landing folder again and again.
-_UP_TO_DATE: dict[tuple, LoadOutcome] = {}
+_UP_TO_DATE: dict[tuple, DataFrame] = {}
 
 
 def run_load(spark: SparkSession, staging_dir: str, table: str,
-             warehouse: str | None = None, refresh: bool = True) -> LoadOutcome:
-    """Load one staging table of ``staging_dir`` into its conformed table.
+             warehouse: str | None = None, refresh: bool = True) -> DataFrame:
+    """Load one staging table of ``staging_dir`` and return its conformed table.
 
     With ``refresh=False`` a load already run in this application is not
     checked again unless files were added to its extract.
@@ -241,14 +254,15 @@ def run_load(spark: SparkSession, staging_dir: str, table: str,
             path_size(spark, staging_path(staging_dir, table)))
     if not refresh and memo in _UP_TO_DATE:
         return _UP_TO_DATE[memo]
-    staging = read_staging(spark, staging_dir, table)
-    outcome = apply_batches(spark, staging, spec, VersionedTable(spark, conformed_root(warehouse, table)))
-    _UP_TO_DATE[memo] = outcome
-    return outcome
+    _UP_TO_DATE[memo] = load_extracts(read_staging(spark, staging_dir, table), spec, conformed_root(warehouse, table))
+    return _UP_TO_DATE[memo]
 
 
-def read_conformed(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
-    return VersionedTable(spark, conformed_root(warehouse, table)).read(output_columns(LOADS[table]))
+def load_extracts(extracts: DataFrame, spec: LoadSpec, root: str) -> DataFrame:
+    """Take what is new in ``extracts`` into the table under ``root``, and return that table."""
+    nights = Nights(extracts.sparkSession, root)
+    take_extracts(extracts, spec, nights)
+    return conformed(extracts, spec, nights)
 
 
 def run_silver_loads(spark: SparkSession, staging_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -261,9 +275,8 @@ def run_silver_loads(spark: SparkSession, staging_dir: str, warehouse: str | Non
     rows = []
     for table in LOAD_ORDER:
         try:
-            outcome = run_load(spark, staging_dir, table, warehouse)
-            staged = read_staging(spark, staging_dir, table).count()
-            held = outcome.result.count()
+            held = run_load(spark, staging_dir, table, warehouse).count()
+            staged = sum(Nights(spark, conformed_root(warehouse, table)).landed().values())
         except Exception as exc:
             raise RuntimeError(f"load of {table} failed: {exc}") from exc
         rows.append((table, int(staged), int(held)))
@@ -272,7 +285,7 @@ def run_silver_loads(spark: SparkSession, staging_dir: str, warehouse: str | Non
 
 def load_table(spark: SparkSession, staging_dir: str, table: str, refresh: bool = True) -> DataFrame:
     """The conformed table after loading every batch of ``staging_dir``."""
-    return run_load(spark, staging_dir, table, refresh=refresh).result
+    return run_load(spark, staging_dir, table, refresh=refresh)
 
 
 # Item cards with the version in the key: every version is kept as its own
@@ -285,9 +298,7 @@ def item_version_history(spark: SparkSession, staging_dir: str, warehouse: str |
     """Every version of every item card, flagged current for the highest one."""
     from pyspark.sql import Window
     warehouse = warehouse or warehouse_for(spark, staging_dir)
-    table = VersionedTable(spark, f"{warehouse.rstrip('/')}/history/item_cards")
-    staging = read_staging(spark, staging_dir, "item_cards")
-    versions = apply_batches(spark, staging, ITEM_HISTORY, table).result
+    versions = load_extracts(read_staging(spark, staging_dir, "item_cards"), ITEM_HISTORY, f"{warehouse.rstrip('/')}/history/item_cards")
     top = F.max("system_row_version").over(Window.partitionBy("company_name", "no"))
     return versions.withColumn("is_current", F.col("system_row_version") == top)
 
@@ -321,7 +332,6 @@ DOCUMENT_LOADS: dict[str, LoadSpec] = {
 }
 
 
-def load_document(spark: SparkSession, extracts: DataFrame, table: str, warehouse: str) -> LoadOutcome:
-    """Merge document extracts (a DataFrame) into their conformed table under ``warehouse``."""
-    spec = DOCUMENT_LOADS[table]
-    return apply_batches(spark, extracts, spec, VersionedTable(spark, conformed_root(warehouse, table)))
+def load_document(extracts: DataFrame, table: str, warehouse: str) -> DataFrame:
+    """Merge document extracts, read from files, into their conformed table under ``warehouse``."""
+    return load_extracts(extracts, DOCUMENT_LOADS[table], conformed_root(warehouse, table))

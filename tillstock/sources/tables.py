@@ -1,35 +1,10 @@
-"""Conformed tables on immutable Parquet folders (replace_table).
-
-The rows of a table are dealt to buckets by a hash of their key, in which
-numbers count in runs of ``RUN``: new entries are numbered in order, so a night's
-entries meet in few buckets.  A commit writes the buckets it changes into a new folder, never over one it reads, and
-then a version: a small file that names the folder of every bucket.  So a load
-costs what the buckets with new rows cost, not what the whole table costs.
-
-A version is named after the last batch date it covers.  Its ``_SUCCESS`` is
-written last, so a version without it is ignored: a stopped load leaves the table as it was, and the next run starts from
-the last committed batch.  Folders that only older versions name stay, for jobs
-that still read them.
-"""
+"""Parquet tables that are written whole (replace_table) or by partition."""
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import re
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_VERSION_DIR = re.compile(r"^v(\d{6})_(\d{4}-\d{2}-\d{2}|none)$")
-
-#: Numbers in keys that share a bucket.
-RUN = 100_000
 
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,137 +25,10 @@ def path_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file; an existing one is an error."""
-    fs, p = _fs(spark, path)
-    stream = fs.create(p, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-
-
-@dataclass(frozen=True)
-class Version:
-    number: int
-    through: dt.date | None
-    path: str
-
-
-class VersionedTable:
-    """Numbered, immutable versions of one table under ``root``.
-
-    ``buckets`` is how many a table gets when all of it is written; aim at
-    about a gigabyte for each.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def _all(self) -> list[tuple[int, str, str]]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            m = _VERSION_DIR.match(name)
-            if m:
-                out.append((int(m.group(1)), m.group(2), f"{self.root}/{name}"))
-        return sorted(out)
-
-    def current(self) -> Version | None:
-        for number, through, path in reversed(self._all()):
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                day = None if through == "none" else dt.date.fromisoformat(through)
-                return Version(number, day, path)
-        return None
-
-    def folders(self) -> dict[int, str | None]:
-        """The folder of each bucket in the current version; None for an empty bucket."""
-        version = self.current()
-        return dict(enumerate(self._places(version)["folders"])) if version else {}
-
-    def _places(self, version: Version) -> dict:
-        return json.loads(read_text(self.spark, f"{version.path}/places.json"))
-
-    def touched(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
-        """The buckets that hold, or would hold, the keys of ``rows``."""
-        found = rows.select(_bucket(rows, keys, len(self.folders())).alias("bucket")).distinct()
-        return sorted(r.bucket for r in found.collect())
-
-    def read(self, columns: Sequence[str] | None = None, buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """The current version, or only some of its buckets; None before the first commit."""
-        version = self.current()
-        if version is None:
-            return None
-        places = self._places(version)
-        schema = T.StructType.fromJson(places["columns"])
-        paths = [f"{self.root}/data/{folder}/bucket={bucket}" for bucket, folder in enumerate(places["folders"])
-                 if folder and (buckets is None or bucket in buckets)]
-        if paths:
-            df = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], schema)
-        return df.select(*(columns or schema.names))
-
-    def batches(self) -> DataFrame | None:
-        """What was kept beside the current version about the batches it holds."""
-        version = self.current()
-        path = version and f"{self.root}/batches/{version.path.rsplit('/', 1)[1]}"
-        return self.spark.read.parquet(path) if path and path_exists(self.spark, path) else None
-
-    def commit(self, df: DataFrame, through: dt.date | None, keys: Sequence[str], partition_by: Sequence[str] = (),
-               batches: DataFrame | None = None, touched: Sequence[int] | None = None) -> Version:
-        """Write ``df`` as the next version, after the small ``batches`` table that describes it.
-
-        ``df`` is the whole table, or with ``touched`` all rows of those buckets
-        only; the others stay as they are.
-        """
-        taken = self._all()
-        number = (taken[-1][0] + 1) if taken else 1
-        name = f"v{number:06d}_{through.isoformat() if through else 'none'}"
-        path = f"{self.root}/{name}"
-        if batches is not None:
-            # a stopped commit may have left this file without its version
-            batches.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/batches/{name}")
-        folders = dict.fromkeys(range(self.buckets)) if touched is None else self.folders()
-        folder = f"write=w{uuid.uuid4().hex}"
-        # rebalance gathers a bucket's rows, and splits a bucket too big for one task
-        (df.withColumn("bucket", _bucket(df, keys, len(folders))).hint("rebalance", "bucket", *partition_by)
-         .write.partitionBy("bucket", *partition_by).parquet(f"{self.root}/data/{folder}"))
-        filled = {int(d.split("=")[1]) for d in list_dirs(self.spark, f"{self.root}/data/{folder}")}
-        folders |= {b: folder if b in filled else None for b in (folders if touched is None else touched)}
-        places = {"folders": [folders[b] for b in sorted(folders)], "columns": df.schema.jsonValue()}
-        write_text(self.spark, f"{path}/places.json", json.dumps(places))
-        write_text(self.spark, f"{path}/_SUCCESS", "")
-        return Version(number, through, path)
-
-
-def _bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> Column:
-    parts = [F.floor(F.col(k) / RUN) if isinstance(rows.schema[k].dataType, T.LongType) else F.col(k) for k in keys]
-    return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
-
-
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the whole content of ``path``.
 
-    ``df`` must not read from ``path``; use VersionedTable for tables that
-    are read and rewritten.
+    ``df`` must not read from ``path``.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
