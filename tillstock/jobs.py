@@ -320,19 +320,19 @@ def transfer_line_derivation_root(spark, staging_dir, settings: Settings = DEFAU
 # ---------------------------------------------------------------- stock report
 
 def stock_key_spine(spark, staging_dir, settings: Settings = DEFAULT):
-    return reports.stock_key_spine(Inputs(spark, staging_dir, settings, materialize=True))
+    return reports.stock_key_spine(Inputs(spark, staging_dir, settings, materialize=True, from_conformed=True))
 
 
 def available_to_sell(spark, staging_dir, settings: Settings = DEFAULT):
-    return reports.available_to_sell(Inputs(spark, staging_dir, settings, materialize=True))
+    return reports.available_to_sell(Inputs(spark, staging_dir, settings, materialize=True, from_conformed=True))
 
 
 def active_stock_filter(spark, staging_dir, settings: Settings = DEFAULT):
-    return reports.active_stock_filter(Inputs(spark, staging_dir, settings, materialize=True))
+    return reports.active_stock_filter(Inputs(spark, staging_dir, settings, materialize=True, from_conformed=True))
 
 
 def current_stock(spark, staging_dir, settings: Settings = DEFAULT):
-    return reports.current_stock(Inputs(spark, staging_dir, settings, materialize=True))
+    return reports.current_stock(Inputs(spark, staging_dir, settings, materialize=True, from_conformed=True))
 
 
 def item_version_history(spark, staging_dir):
@@ -356,13 +356,13 @@ def closing_stock_pivot(spark, staging_dir, settings: Settings = DEFAULT):
 
 def current_stock_detail(spark, staging_dir, settings: Settings = DEFAULT):
     from tillstock.plans import gold
-    return gold.current_stock_detail(Inputs(spark, staging_dir, settings, materialize=True))
+    return gold.current_stock_detail(Inputs(spark, staging_dir, settings, materialize=True, from_conformed=True))
 
 
 def current_stock_snapshot(spark, staging_dir, settings: Settings = DEFAULT):
     from tillstock.plans import gold
     path = f"{loads.warehouse_for(spark, staging_dir)}/snapshots/current_stock"
-    return gold.write_current_stock_snapshot(Inputs(spark, staging_dir, settings, materialize=True), path)
+    return gold.write_current_stock_snapshot(Inputs(spark, staging_dir, settings, materialize=True, from_conformed=True), path)
 
 
 def fact_item_ledger(spark, staging_dir, settings: Settings = DEFAULT):
@@ -372,7 +372,7 @@ def fact_item_ledger(spark, staging_dir, settings: Settings = DEFAULT):
 
 def refresh_gold_layer(spark, staging_dir, settings: Settings = DEFAULT):
     from tillstock.plans import gold
-    return gold.refresh_gold_layer(Inputs(spark, staging_dir, settings, materialize=True),
+    return gold.refresh_gold_layer(Inputs(spark, staging_dir, settings, materialize=True, from_conformed=True),
                                    loads.warehouse_for(spark, staging_dir))
 
 

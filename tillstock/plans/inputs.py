@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstock.config import DEFAULT, Settings
 from tillstock.operators.current import current_rows
+from tillstock.session import work_root
 from tillstock.sources.documents import PARTS, read_part
 from tillstock.sources.schemas import KEYS
 from tillstock.sources.staging import empty_table, read_staging, staging_path
@@ -36,13 +37,11 @@ class Inputs:
         that build long plans on top of them; later steps then analyse and
         run a short plan.
 
-        ``from_conformed``: read the conformed tables the loads maintain
-        (bringing them up to date first) instead of selecting current rows
-        from the whole staging history.  This is the production path: each
-        table is already one row per key, and the POS table is partitioned
-        by month.  Its rows follow each load's own rule (for example, the
-        last batch wins for the ledger), so results can differ from the
-        highest-version rows where stale versions landed last."""
+        ``from_conformed``: pick current rows from the landed rows that the
+        loads keep (taking new extract files first) instead of from the whole
+        staging history.  These hold one row per key and night, so the repeats
+        and stale copies of each night are out of the way, and old extracts
+        need not be kept.  The result is the same."""
         self.spark = spark
         self.staging_dir = staging_dir
         self.settings = settings
@@ -78,13 +77,11 @@ class Inputs:
 
     def current(self, table: str) -> DataFrame:
         if table not in self._current:
-            if self.from_conformed and table in CONFORMED:
-                from tillstock.plans.loads import LOADS, load_table
-                skey = LOADS[table].merge.surrogate_key
-                conformed = load_table(self.spark, self.staging_dir, table, refresh=False)
-                self._current[table] = conformed.drop(skey) if skey else conformed
-            else:
-                self._current[table] = current_rows(self.staging(table), KEYS[table])
+            rows = None
+            if self.from_conformed and table in CONFORMED and table not in self.documents:
+                from tillstock.plans.loads import landed_rows
+                rows = landed_rows(self.spark, self.staging_dir, table)
+            self._current[table] = current_rows(self.staging(table) if rows is None else rows, KEYS[table])
         return self._current[table]
 
     @cached_property
@@ -97,7 +94,12 @@ class Inputs:
 
     @cached_property
     def pos(self) -> DataFrame:
-        return self.current("pos_sales_entries")
+        lines = self.current("pos_sales_entries")
+        if not self.materialize:
+            return lines
+        # Several measures of a report read these lines, each with other columns: they are picked once for all.
+        work_root(self.spark)
+        return lines.select(*KEYS["pos_sales_entries"], "item_no", "variant_code", "quantity", "net_amount", "date").checkpoint()
 
 
 def join_on_k(left: DataFrame, right: DataFrame, how: str = "left", keys=K) -> DataFrame:
