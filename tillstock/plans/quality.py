@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 
 from tillstock.functions.dates import text_date_form
 from tillstock.operators.chains import resolve_chains
+from tillstock.operators.conform import conform
 from tillstock.plans.inputs import Inputs
-from tillstock.sources.schemas import (
-    LEDGER_MAX_LENGTH,
-    LEDGER_NOT_NULL,
-    SALES_HEADER_MAX_LENGTH,
-    SALES_HEADER_NOT_NULL,
-    SALES_HEADER_PRECISION,
-    STAGING_TABLES,
-)
+from tillstock.sources.schemas import DECLARED, STAGING_TABLES
 from tillstock.sources.staging import staging_path
 from tillstock.sources.tables import replace_table
 
@@ -92,57 +86,25 @@ def parse_text_dates(inp: Inputs) -> DataFrame:
     return _union_all(frames)
 
 
-def conform(df: DataFrame, key_cols: list[str], not_null, max_length: dict[str, int],
-            precision: dict[str, tuple[int, int]] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that pass every rule and one row per broken rule.
-
-    Violations carry ``key_cols``, the column and the rule ('not_null',
-    'max_length' or 'precision'); lengths are counted in characters.
-    ``precision`` gives the digits of a number and how many of them are decimals.
-    """
-    checks = [F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("rule")))
-              for c in not_null]
-    checks += [F.when(F.length(F.col(c)) > n, F.struct(F.lit(c).alias("column_name"),
-                                                          F.lit("max_length").alias("rule")))
-               for c, n in max_length.items()]
-    for c, (digits, decimals) in (precision or {}).items():
-        too_long = (F.abs(F.col(c)) >= F.lit(10 ** (digits - decimals)).cast("decimal(38,0)")) | (F.round(c, decimals) != F.col(c))
-        checks.append(F.when(too_long, F.struct(F.lit(c).alias("column_name"), F.lit("precision").alias("rule"))))
-    tagged = df.withColumn("_broken", F.array_compact(F.array(*checks)))
-    passed = tagged.filter(F.size("_broken") == 0).drop("_broken")
-    broken = tagged.filter(F.size("_broken") > 0).select(*key_cols, F.explode("_broken").alias("_b")) \
-        .select(*key_cols, "_b.column_name", "_b.rule")
-    return passed, broken
+def conform_staging(rows: DataFrame, declared: str, shown: list[str], out_dir: str) -> DataFrame:
+    """Write rows that fit the declared schema to ``out_dir/typed`` and the
+    violations of the others to ``out_dir/quarantine``; return these."""
+    passed, broken = conform(rows, declared, shown)
+    replace_table(passed, f"{out_dir}/typed")
+    replace_table(broken, f"{out_dir}/quarantine")
+    return rows.sparkSession.read.parquet(f"{out_dir}/quarantine")
 
 
 def conform_sales_header_staging(inp: Inputs, out_dir: str) -> DataFrame:
-    """Check every landed sales order header against the declared schema.
-
-    Passing rows are written to ``out_dir/typed`` and the violations, which
-    are returned, to ``out_dir/quarantine``.
-    """
+    """Check every landed sales order header against the declared schema."""
     headers = inp.spark.read.parquet(staging_path(inp.staging_dir, "document_headers")).filter(F.col("source") == "Sales")
-    passed, broken = conform(headers, ["company_name", "document_type", "no", "extracted_at"], SALES_HEADER_NOT_NULL,
-                             SALES_HEADER_MAX_LENGTH, SALES_HEADER_PRECISION)
-    replace_table(passed, f"{out_dir}/typed")
-    replace_table(broken, f"{out_dir}/quarantine")
-    return inp.spark.read.parquet(f"{out_dir}/quarantine")
-
-
-def conform_ledger_staging(inp: Inputs, out_dir: str | None = None) -> DataFrame:
-    """Check every ledger staging row against the declared schema.
-
-    With ``out_dir`` the passing rows are written to ``out_dir/typed`` and
-    the violations to ``out_dir/quarantine``.  Returns the violations.
-    """
-    df = inp.staging("item_ledger_entries")
-    passed, broken = conform(df, ["company_name", "entry_no", "extracted_at"], LEDGER_NOT_NULL,
-                             LEDGER_MAX_LENGTH)
-    if out_dir:
-        replace_table(passed, f"{out_dir}/typed")
-        replace_table(broken, f"{out_dir}/quarantine")
-        return inp.spark.read.parquet(f"{out_dir}/quarantine")
-    return broken
+    return conform_staging(headers, DECLARED["sales_headers"], ["company_name", "document_type", "no", "extracted_at"], out_dir)
+
+
+def conform_ledger_staging(inp: Inputs, out_dir: str) -> DataFrame:
+    """Check every ledger staging row against the declared schema."""
+    return conform_staging(inp.staging("item_ledger_entries"), DECLARED["item_ledger_entries"],
+                           ["company_name", "entry_no", "extracted_at"], out_dir)
 
 
 def ledger_application_root(inp: Inputs) -> DataFrame:

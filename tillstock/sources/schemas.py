@@ -94,22 +94,19 @@ KEYS: dict[str, tuple[str, ...]] = {
     "transfer_lines": ("company_name", "document_no", "line_no"),
 }
 
-# Declared maximum text sizes of the ledger staging table, in characters,
-# and the columns that may never be NULL.
-LEDGER_MAX_LENGTH: dict[str, int] = {
-    "company_name": 30, "item_no": 20, "posting_date": 30, "entry_type": 50, "source_no": 20,
-    "document_no": 20, "description": 100, "location_code": 10, "open": 10, "positive": 10,
-    "document_type": 50, "variant_code": 10, "item_tracking": 50,
-}
-LEDGER_NOT_NULL: tuple[str, ...] = ("company_name", "system_row_version", "entry_no")
-
-# The same for sales order headers; numbers have 20 digits, 5 of them decimals.
-SALES_HEADER_MAX_LENGTH: dict[str, int] = {
-    "company_name": 30, "document_type": 40, "no": 20, "sell_to_customer_no": 20, "location_code": 10,
-    "external_document_no": 35, "order_date": 30, "shipment_date": 30, "status": 40,
+# What the source declares of its columns: text sizes in characters, digits of numbers, and what may never be NULL.
+DECLARED: dict[str, str] = {
+    "item_ledger_entries": (
+        "company_name varchar(30) not null, system_row_version bigint not null, entry_no bigint not null, item_no varchar(20), "
+        "posting_date varchar(30), entry_type varchar(50), source_no varchar(20), document_no varchar(20), "
+        "description varchar(100), location_code varchar(10), open varchar(10), positive varchar(10), "
+        "document_type varchar(50), variant_code varchar(10), item_tracking varchar(50)"),
+    "sales_headers": (
+        "company_name varchar(30) not null, system_row_version bigint not null, document_type varchar(40) not null, "
+        "no varchar(20) not null, sell_to_customer_no varchar(20), location_code varchar(10), external_document_no varchar(35), "
+        "order_date varchar(30), shipment_date varchar(30), status varchar(40), quantity decimal(20,5), "
+        "outstanding_quantity decimal(20,5)"),
 }
-SALES_HEADER_NOT_NULL: tuple[str, ...] = ("company_name", "system_row_version", "document_type", "no")
-SALES_HEADER_PRECISION: dict[str, tuple[int, int]] = {"quantity": (20, 5), "outstanding_quantity": (20, 5)}
 
 STAGING_TABLES: tuple[str, ...] = tuple(STAGING_DDL)
 
