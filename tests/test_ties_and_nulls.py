@@ -4,11 +4,14 @@ import datetime as dt
 import tempfile
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from compare import diff, rows_of
 from conftest import data_dir
 from tillstock.config import DEFAULT
+from tillstock.functions.dates import parse_text_date
 from tillstock.plans import pricing, snapshots, stock
 from tillstock.plans.inputs import Inputs
 from tillstock.sources.schemas import ALL_DDL
@@ -50,3 +53,25 @@ def test_rerun_for_an_earlier_date_returns_no_later_weeks(spark):
     earlier = replace(DEFAULT, as_of=dt.date(2023, 12, 29))
     weeks = snapshots.write_weekly_closing_stock(Inputs(spark, folder, earlier), path)
     assert weeks.agg(F.max("week_start")).first()[0] == dt.date(2023, 12, 25)
+
+
+def test_late_postings_rewrite_only_later_weeks(spark, tmp_path):
+    """Entries and values of the last months land in part first; then the rest lands, some of it for old weeks."""
+    source, folder, path = Path(data_dir("sf0.001")), tmp_path / "landing", f"{tmp_path}/weeks"
+    folder.mkdir()
+    for table in ("item_cards", "item_variants", "sales_prices"):
+        (folder / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
+    recent = F.coalesce(parse_text_date("posting_date") >= F.lit("2024-03-04").cast("date"), F.lit(True))
+    late = recent & (F.pmod(F.xxhash64("entry_no", "system_row_version"), F.lit(3)) == 0)
+    tables = {table: spark.read.parquet(str(source / f"{table}.parquet")) for table in ("item_ledger_entries", "value_entries")}
+    written = {}
+    for part in (~late, late):
+        for table, rows in tables.items():
+            rows.where(part).write.mode("append").parquet(str(folder / f"{table}.parquet"))
+        inp = Inputs(spark, str(folder))
+        got, full = (rows_of(df) for df in (snapshots.write_weekly_closing_stock(inp, path), snapshots.weekly_closing_stock(inp)))
+        assert not diff(*got, *full)
+        before, written = written, {week.name: {f.name for f in week.glob("*.parquet")} for week in Path(path).glob("week_start=*")}
+    kept = [week for week in written if written[week] == before[week]]
+    assert max(kept) < min(set(written) - set(kept))
+    assert len(kept) > 50

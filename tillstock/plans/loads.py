@@ -290,11 +290,16 @@ def load_table(spark: SparkSession, staging_dir: str, table: str, refresh: bool
 
 def landed_rows(spark: SparkSession, staging_dir: str, table: str) -> DataFrame | None:
     """Every key's row of every night, after taking what is new in ``staging_dir``; None if nothing ever landed."""
-    run_load(spark, staging_dir, table, refresh=False)
-    rows = Nights(spark, conformed_root(warehouse_for(spark, staging_dir), table)).read()
+    rows = landed_nights(spark, staging_dir, table).read()
     return rows if rows is None else rows.select(*staging_columns(table))
 
 
+def landed_nights(spark: SparkSession, staging_dir: str, table: str) -> Nights:
+    """What has landed of one table, new extract files included."""
+    run_load(spark, staging_dir, table, refresh=False)
+    return Nights(spark, conformed_root(warehouse_for(spark, staging_dir), table))
+
+
 # Item cards with the version in the key: every version is kept as its own
 # row, and a replayed version overwrites itself.
 ITEM_HISTORY = LoadSpec("item_cards", MergeSpec(

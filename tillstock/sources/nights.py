@@ -57,9 +57,9 @@ class Nights:
         line = self.spark.createDataFrame([(load, list(files), list(dates.items()), last_key, list(replaces))], LOADS_DDL)
         line.coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
 
-    def read(self, name: str = "rows") -> DataFrame | None:
-        """All rows of the loads that count; None before the first."""
-        parts = [f"{self.root}/{name}/load={line.load}" for line in self.loads()]
+    def read(self, name: str = "rows", but: Sequence[str] = ()) -> DataFrame | None:
+        """All rows of the loads that count, ``but`` for some; None if there are none."""
+        parts = [f"{self.root}/{name}/load={line.load}" for line in self.loads() if line.load not in but]
         parts = [part for part in parts if path_exists(self.spark, part)]
         if not parts:
             return None
