@@ -54,3 +54,28 @@ def test_prior_year_month_end_and_date_dimension(spark):
         days = sorted(r["day_of_trading_month"] for r in rows)
         assert days == list(range(1, len(rows) + 1))
         assert all(r["days_in_trading_month"] == len(rows) for r in rows)
+
+
+def test_trading_years_from_given_starts_and_patterns(spark):
+    """A 53-week year between two of 52 weeks, and each week pattern."""
+    starts = (dt.date(2019, 6, 30), dt.date(2020, 6, 28), dt.date(2021, 7, 4))  # Sundays
+    span = [F.lit(d).cast("date") for d in ("2019-07-01", "2021-07-10")]
+    for pattern in ((4, 4, 5), (4, 5, 4), (5, 4, 4)):
+        rows = calendar(spark, *span, Settings(trading_year_starts=starts, trading_week_pattern=pattern)).collect()
+        for r in rows:
+            start = max(s for s in starts if s <= r.date_day_date)
+            week = (r.date_day_date - start).days // 7 + 1
+            months = [m for m, weeks in enumerate(pattern * 4, 1) for _ in range(weeks)] + [12]
+            assert (r.trading_year, r.trading_week, r.trading_month) == (start.year + 1, week, months[week - 1]), r.date_day_date
+        assert max(r.trading_week for r in rows if r.trading_year == 2021) == 53
+
+
+def test_periods_of_every_kind_of_year(spark):
+    span = [F.lit(d).cast("date") for d in ("2023-12-30", "2024-07-02")]
+    rows = {r.date_day: r for r in calendar(spark, *span, Settings(fiscal_year_start_month=4)).collect()}
+    day = rows["2024-02-29"]
+    assert (day.week_label, day.month_label, day.quarter_label, day.year_label, day.day_of_quarter) == ("2024-W09", "Feb 2024", "2024-Q1", "2024", 60)
+    assert (day.fiscal_year, day.fiscal_month_of_year, day.fiscal_quarter_of_year, day.fiscal_year_label) == (2024, 11, 4, "Fiscal 2024")
+    assert (day.financial_year, day.financial_month_id, day.financial_month_of_quarter) == (2024, 202408, 2)
+    assert (rows["2023-12-31"].week_id, rows["2024-01-01"].week_id, rows["2024-01-07"].week_of_month) == (202353, 202401, 1)
+    assert (rows["2024-06-30"].financial_year, rows["2024-07-01"].financial_year, rows["2024-07-01"].financial_week_id) == (2024, 2025, 202501)

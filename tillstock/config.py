@@ -37,6 +37,12 @@ class Settings:
     daily_sales_store: the store charted by the daily sales fact.
     excluded_location_keys: location surrogate keys left out of the
         location dimension.
+    financial_year_start_month, fiscal_year_start_month: each year is named
+        after the calendar year it ends in.
+    trading_year_starts: first days of trading years, in order.  Before the
+        first one, or without any, a trading year starts on the Monday of the
+        week that holds the first day of the financial year.
+    trading_week_pattern: weeks in the three months of a trading quarter.
     """
 
     as_of: dt.date = dt.date(2024, 6, 28)
@@ -50,6 +56,9 @@ class Settings:
         default_factory=lambda: dict(DEFAULT_COMPANY_SHORT_NAMES))
     excluded_location_keys: tuple[int, ...] = ()
     financial_year_start_month: int = 7
+    fiscal_year_start_month: int = 7
+    trading_year_starts: tuple[dt.date, ...] = ()
+    trading_week_pattern: tuple[int, int, int] = (4, 4, 5)
 
     def with_(self, **kw) -> "Settings":
         return replace(self, **kw)

@@ -147,58 +147,80 @@ def ledger_surrogate_keys(inp: Inputs) -> DataFrame:
 
 # ---------------------------------------------------------------- dates
 
-def calendar(spark: SparkSession, start: Column, end: Column, settings: Settings,
-             source: DataFrame | None = None) -> DataFrame:
-    """One row per day from ``start`` to ``end`` with calendar, financial and
-    trading attributes.
+def _year_of(day: Column, first_month: int) -> Column:
+    """The year that starts on the first of ``first_month`` and is named after the calendar year it ends in."""
+    return F.year(day) + F.when(F.month(day) >= first_month, 1).otherwise(0) if first_month > 1 else F.year(day)
+
+
+def _year_start(year: Column, first_month: int) -> Column:
+    return F.make_date(year - (1 if first_month > 1 else 0), F.lit(first_month), F.lit(1))
+
 
-    The financial year starts on the first of ``financial_year_start_month``
-    and is named after the calendar year it ends in.  The trading year starts
-    on the Monday of the week holding that day and follows a 4-4-5 week
-    pattern per quarter, week 53 falling into the last trading month.
+def _periods(day: Column, first_month: int, prefix: str = "") -> dict[str, Column]:
+    """Weeks, months, quarters and the year of a day, in years that start on the first of ``first_month``.
+
+    Weeks start on Monday, and the first one may be short.  Ids sort in time.
     """
+    year = _year_of(day, first_month)
+    month = F.pmod(F.month(day) - first_month, F.lit(12)) + 1
+    quarter = F.floor((month - 1) / 3).cast("int") + 1
+
+    def weeks_since(first: Column) -> Column:
+        return (F.datediff(F.trunc(day, "week"), F.trunc(first, "week")) / 7 + 1).cast("int")
+
+    week = weeks_since(_year_start(year, first_month))
+    columns = {
+        "week_id": year * 100 + week, "week_label": F.format_string("%d-W%02d", year, week),
+        "week_of_month": weeks_since(F.trunc(day, "month")), "week_code": F.format_string("W%02d", week),
+        "month_id": year * 100 + month, "month_of_quarter": F.pmod(month - 1, F.lit(3)) + 1, "month_of_year": month,
+        "month_code": F.format_string("M%02d", month), "month_name": F.date_format(day, "MMMM"),
+        "month_label": F.format_string("%s %d", F.date_format(day, "MMM"), year),
+        "quarter_id": year * 10 + quarter, "quarter_of_year": quarter, "quarter_code": F.format_string("Q%d", quarter),
+        "quarter_name": F.format_string("Quarter %d", quarter), "quarter_label": F.format_string("%d-Q%d", year, quarter),
+        "year": year, "year_label": F.format_string(f"{prefix[:-1].title()} %d" if prefix else "%d", year)}
+    return {f"{prefix}{name}": column for name, column in columns.items()}
+
+
+def _trading_periods(day: Column, settings: Settings) -> dict[str, Column]:
+    """Trading weeks, months and years: whole weeks, dealt to months by a pattern; week 53 falls into the last month."""
+    first_month, (first, second, third) = settings.financial_year_start_month, settings.trading_week_pattern
+    if first + second + third != 13:
+        raise ValueError(f"a trading quarter has 13 weeks, not {settings.trading_week_pattern}")
+    year = _year_of(day, first_month)
+    begins = [F.trunc(_year_start(year + shift, first_month), "week") for shift in (1, 0, -1)]
+    start = F.when(day >= begins[0], begins[0]).when(day >= begins[1], begins[1]).otherwise(begins[2])
+    if settings.trading_year_starts:
+        given = F.filter(F.array(*map(lit_date, settings.trading_year_starts)), lambda x: x <= day)
+        start = F.coalesce(F.array_max(given), start)
+    year = _year_of(F.date_add(start, 15), first_month)  # a trading year may start some days early
+    week = (F.floor(F.datediff(day, start) / 7) + 1).cast("int")
+    in_quarter = F.pmod(week - 1, F.lit(13))
+    month = F.when(in_quarter < first, 1).when(in_quarter < first + second, 2).otherwise(3)
+    month = F.when(week > 52, 12).otherwise(F.floor((week - 1) / 13) * 3 + month).cast("int")
+    return {
+        "trading_year": year, "trading_week": week, "trading_month": month,
+        "trading_quarter": F.floor((month - 1) / 3).cast("int") + 1, "trading_month_id": year * 100 + month,
+        "trading_week_id": year * 100 + week, "trading_week_label": F.format_string("%d-W%02d", year, week),
+        "trading_month_label": F.format_string("%d-M%02d", year, month), "trading_year_start": start,
+        "trading_day_of_week": F.pmod(F.datediff(day, start), F.lit(7)) + 1}
+
+
+def calendar(spark: SparkSession, start: Column, end: Column, settings: Settings,
+             source: DataFrame | None = None) -> DataFrame:
+    """One row per day from ``start`` to ``end`` with its place in the calendar,
+    fiscal, financial and trading year."""
     base = source if source is not None else spark.range(1)
     days = base.select(F.explode(F.sequence(start, end)).alias("date_day_date"))
     d = F.col("date_day_date")
-    fm0 = settings.financial_year_start_month
-    fin_year = F.when(F.month(d) >= fm0, F.year(d) + (1 if fm0 > 1 else 0)).otherwise(F.year(d))
-    fin_month = F.pmod(F.month(d) - fm0, F.lit(12)) + 1
-    fy_start = F.make_date(fin_year - (1 if fm0 > 1 else 0), F.lit(fm0), F.lit(1))
-    ty_start = F.trunc(fy_start, "week")
-    next_ty_start = F.trunc(F.add_months(fy_start, 12), "week")
-    trading_year = F.when(d >= next_ty_start, fin_year + 1).when(d < ty_start, fin_year - 1).otherwise(fin_year)
-    ty_start_actual = F.trunc(F.make_date(trading_year - (1 if fm0 > 1 else 0), F.lit(fm0), F.lit(1)), "week")
-    trading_week = (F.floor(F.datediff(d, ty_start_actual) / 7) + 1).cast("int")
-    wk_in_q = F.pmod(trading_week - 1, F.lit(13))
-    quarter = F.least(F.floor((trading_week - 1) / 13), F.lit(3)).cast("int")
-    month_in_q = F.when(wk_in_q < 4, 1).when(wk_in_q < 8, 2).otherwise(3)
-    trading_month = F.when(trading_week > 52, F.lit(12)).otherwise(quarter * 3 + month_in_q).cast("int")
-    return days.select(
-        date_id(d).cast("long").alias("dim_date_id"),
-        F.date_format(d, "yyyy-MM-dd").alias("date_day"),
-        d.alias("date_day_date"),
-        F.dayofweek(d).alias("_dow"),
-        ((F.dayofweek(d) + 5) % 7 + 1).alias("day_of_week_id"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.dayofyear(d).alias("day_of_year"),
-        F.weekofyear(d).alias("week_of_year"),
-        (F.year(d) * 100 + F.month(d)).alias("month_id"),
-        F.month(d).alias("month_of_year"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.quarter(d).alias("quarter_of_year"),
-        F.year(d).alias("calendar_year"),
-        F.last_day(d).alias("month_end"),
-        (d == F.last_day(d)).alias("is_month_end"),
-        fin_year.alias("financial_year"),
-        fin_month.alias("financial_month_of_year"),
-        (F.floor((fin_month - 1) / 3) + 1).cast("int").alias("financial_quarter"),
-        trading_year.alias("trading_year"),
-        trading_week.alias("trading_week"),
-        trading_month.alias("trading_month"),
-        (trading_year * 100 + trading_month).alias("trading_month_id"),
-        (trading_year * 100 + trading_week).alias("trading_week_id"),
-    ).drop("_dow")
+    columns = {
+        "dim_date_id": date_id(d).cast("long"), "date_day": F.date_format(d, "yyyy-MM-dd"), "date_day_date": d,
+        "day_of_week_id": F.weekday(d) + 1, "day_of_week": F.date_format(d, "EEE"), "is_weekend": F.weekday(d) >= 5,
+        "day_name": F.date_format(d, "EEEE"), "day_label": F.date_format(d, "d MMM yyyy"), "day_of_month": F.dayofmonth(d),
+        "day_of_quarter": F.datediff(d, F.trunc(d, "quarter")) + 1, "day_of_year": F.dayofyear(d), "week_of_year": F.weekofyear(d),
+        **_periods(d, 1), "calendar_year": F.year(d), "month_end": F.last_day(d), "is_month_end": d == F.last_day(d),
+        **_periods(d, settings.fiscal_year_start_month, "fiscal_"),
+        **_periods(d, settings.financial_year_start_month, "financial_"), **_trading_periods(d, settings)}
+    return days.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def calendar_for(inp: Inputs) -> DataFrame:
@@ -240,6 +262,7 @@ def dim_date(cal: DataFrame, settings: Settings) -> DataFrame:
     return (cal.withColumn("days_in_trading_month", F.count(F.lit(1)).over(w))
             .withColumn("day_of_trading_month", F.row_number().over(ordered))
             .withColumn("is_today", F.col("date_day_date") == lit_date(settings.as_of))
+            .withColumn("same_weekday_last_year", F.date_sub("date_day_date", 364))
             .withColumn("leap_date", F.lit(0))
             .join(prior, "date_day_date", "left"))
 
