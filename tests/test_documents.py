@@ -140,7 +140,8 @@ CREDIT_MEMO = f"""
            CASE WHEN l.location_code = '' THEN s.location_code ELSE l.location_code END AS location_code,
            l.no AS item_no, l.variant_code, l.type, l.quantity, l.amount,
            coalesce({DAY.format(c='l.posting_date')}, {DAY.format(c='h.posting_date')}) AS posting_date,
-           h.sell_to_customer_no
+           h.sell_to_customer_no, h.document_type, l.unit_price, {DAY.format(c='h.due_date')} AS due_date, h.reason_code,
+           h.location_code AS header_location_code, l.location_code AS line_location_code
     FROM {_cur('credit_memo_headers')} h
     LEFT JOIN {_cur('credit_memo_lines')} l ON l.company_name = h.company_name AND l.document_no = h.no
     LEFT JOIN {_cur('stores')} s ON s.company_name = h.company_name AND s.no = coalesce(l.store_no, h.store_no)"""

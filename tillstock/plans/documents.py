@@ -105,10 +105,11 @@ def fact_credit_memo(inp: Inputs, stores: DataFrame, locations: DataFrame) -> Da
     h = inp.current("credit_memo_headers").select(
         "company_name", F.col("no").alias("document_no"), F.col("store_no").alias("header_store_no"),
         F.col("location_code").alias("header_location_code"),
-        parse_text_date("posting_date").alias("header_posting_date"), "sell_to_customer_no")
+        parse_text_date("posting_date").alias("header_posting_date"), parse_text_date("due_date").alias("due_date"),
+        "document_type", "sell_to_customer_no", "reason_code", F.col("system_modified_at").alias("header_modified_at"))
     lines = inp.current("credit_memo_lines").select(
         "company_name", "document_no", "line_no", "type", F.col("no").alias("item_no"), "variant_code",
-        F.col("location_code").alias("line_location_code"), "quantity", "amount",
+        F.col("location_code").alias("line_location_code"), "quantity", "unit_price", "amount",
         parse_text_date("posting_date").alias("posting_date"), F.col("store_no").alias("line_store_no"))
     st = stores.filter(F.col("store_skey") != -9).select(
         "company_name", "store_no", "store_skey", F.col("location_code").alias("_store_location"))
@@ -124,7 +125,10 @@ def fact_credit_memo(inp: Inputs, stores: DataFrame, locations: DataFrame) -> Da
         F.coalesce("location_skey", F.lit(-9)).cast("long").alias("location_skey"),
         "company_name", "document_no", "line_no", "store_no", "location_code", "item_no", "variant_code",
         "type", F.col("quantity").cast(MONEY).alias("quantity"), F.col("amount").cast(MONEY).alias("amount"),
-        F.coalesce("posting_date", "header_posting_date").alias("posting_date"), "sell_to_customer_no")
+        F.coalesce("posting_date", "header_posting_date").alias("posting_date"), "sell_to_customer_no",
+        "document_type", F.col("unit_price").cast(MONEY).alias("unit_price"), "due_date",
+        F.date_format(F.coalesce("posting_date", "header_posting_date"), "yyyyMMdd").alias("posting_date_id"),
+        "reason_code", "header_location_code", "line_location_code", "header_modified_at")
 
 
 def net_sales_56_days(inp: Inputs, credit_memos: DataFrame, days: int = 56) -> DataFrame:

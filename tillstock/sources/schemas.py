@@ -162,14 +162,15 @@ DOCUMENT_DDL: dict[str, str] = {
         "lot_no string, qc_required string, last_location_code string, quantity decimal(38,20), "
         + AUDIT),
     "credit_memo_headers": (
-        "company_name string, system_row_version bigint, no string, store_no string, "
-        "location_code string, posting_date string, sell_to_customer_no string, "
+        "company_name string, system_row_version bigint, document_type string, no string, store_no string, "
+        "location_code string, posting_date string, due_date string, sell_to_customer_no string, reason_code string, "
         "amount decimal(38,20), gross_profit decimal(38,20), inv_discount_amount decimal(38,20), "
         + AUDIT),
     "credit_memo_lines": (
         "company_name string, system_row_version bigint, document_no string, line_no bigint, "
         "type string, no string, variant_code string, location_code string, "
-        "quantity decimal(38,20), amount decimal(38,20), posting_date string, store_no string, " + AUDIT),
+        "quantity decimal(38,20), unit_price decimal(38,20), amount decimal(38,20), posting_date string, "
+        "store_no string, " + AUDIT),
 }
 
 KEYS.update({
