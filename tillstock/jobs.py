@@ -152,6 +152,14 @@ def standard_cost_variance(spark, staging_dir, settings: Settings = DEFAULT):
     return stock.standard_cost_variance(_inp(spark, staging_dir, settings))
 
 
+def stock_value_by_age(spark, staging_dir, settings: Settings = DEFAULT):
+    return stock.stock_value_by_age(_inp(spark, staging_dir, settings))
+
+
+def stockout_days(spark, staging_dir, settings: Settings = DEFAULT):
+    return stock.stockout_days(_inp(spark, staging_dir, settings))
+
+
 def movement_dates(spark, staging_dir, settings: Settings = DEFAULT):
     return stock.movement_dates(_inp(spark, staging_dir, settings))
 

@@ -8,6 +8,8 @@ and every ledger measure is computed in one pass of conditional aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -288,8 +290,8 @@ def running_sum(df: DataFrame, keys, order: list[Column], value: str, chunk: Col
             .drop("_chunk", "_part_sum", "_offset", "_o_chunk", *[f"_o_{k}" for k in keys]))
 
 
-def fifo_remaining_check(inp: Inputs) -> DataFrame:
-    """Remaining quantity of each receipt recomputed first-in-first-out."""
+def _first_in_first_out(inp: Inputs) -> DataFrame:
+    """Each inbound entry with its posting date ``_d`` and what the outbound ones leave of it."""
     led = inp.ledger.withColumn("_d", parse_text_date("posting_date"))
     inbound = led.filter(F.col("quantity") > 0)
     out_total = led.filter(F.col("quantity") < 0).groupBy(*K).agg(
@@ -300,9 +302,56 @@ def fifo_remaining_check(inp: Inputs) -> DataFrame:
     joined = join_on_k(cum, out_total, "left")
     avail = F.col("_cum_in") - F.coalesce(F.col("_out_total"), F.lit(0))
     fifo = F.least(F.greatest(avail, F.lit(0)), F.col("quantity"))
-    return joined.select(*K, "entry_no", F.col("quantity").cast(MONEY).alias("quantity"),
-                         F.col("remaining_quantity").cast(MONEY).alias("remaining_quantity"),
-                         fifo.cast(MONEY).alias("fifo_remaining"))
+    return joined.withColumn("fifo_remaining", fifo.cast(MONEY))
+
+
+def fifo_remaining_check(inp: Inputs) -> DataFrame:
+    """Remaining quantity of each receipt recomputed first-in-first-out."""
+    return _first_in_first_out(inp).select(*K, "entry_no", F.col("quantity").cast(MONEY).alias("quantity"),
+                                           F.col("remaining_quantity").cast(MONEY).alias("remaining_quantity"), "fifo_remaining")
+
+
+def stock_value_by_age(inp: Inputs) -> DataFrame:
+    """Quantity and value of stock on hand by the age of the receipts it stems from.
+
+    What is on hand stems from the latest receipts.  Each one's cost is shared
+    among its units, those that have left included.
+    """
+    held = _first_in_first_out(inp).where("fifo_remaining > 0").select(*K, "entry_no", "_d", "quantity", "fifo_remaining")
+    nothing = F.lit(0).cast(MONEY)
+    cost = (F.coalesce("_actual", nothing) + F.coalesce("_expected", nothing)).cast("double")
+    _, age = age_band(F.col("_d"), inp.settings.as_of, "", "")
+    return held.join(entry_costs(inp), ["company_name", "entry_no"], "left").groupBy(*K, age.alias("age_sort")).agg(
+        F.sum("fifo_remaining").cast(MONEY).alias("quantity"),
+        F.sum(F.col("fifo_remaining").cast("double") / F.col("quantity").cast("double") * cost).alias("value"),
+        F.count("*").alias("receipts"))
+
+
+def stockout_days(inp: Inputs, days: int = 56) -> DataFrame:
+    """How long each stock key was out of stock over the ``days`` up to as_of, and the sales that probably cost.
+
+    A key counts from its first dated entry on, and is out of stock on a day that
+    ends with a balance of zero or less.  ``lost_units`` takes the units sold per
+    day in stock for the days out; it is NULL without a day in stock.
+    """
+    start, day = inp.settings.as_of - dt.timedelta(days=days - 1), parse_text_date("posting_date")
+    entries = inp.ledger.select(*K, "entry_type", "quantity", day.alias("day")).where(F.col("day") <= lit_date(inp.settings.as_of))
+    sold = F.when((F.col("entry_type") == SALE) & (F.col("day") >= lit_date(start)), -F.col("quantity"))
+    # All that came before the period makes up the balance it opens with.
+    moved = entries.groupBy(*K, F.greatest("day", lit_date(start)).alias("since")).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("moved"), F.sum(sold).alias("sold"))
+    in_order = Window.partitionBy(*K).orderBy("since")
+    until = F.coalesce(F.lead("since").over(in_order), F.date_add(lit_date(inp.settings.as_of), 1))
+    spans = moved.select(*K, "since", "sold", F.datediff(until, "since").alias("length"), (F.sum("moved").over(in_order) <= 0).alias("out"))
+    # Spans out of stock in a row share the number of spans in stock before them.
+    runs = spans.withColumn("run", F.count_if(~F.col("out")).over(in_order)).groupBy(*K, "run").agg(
+        F.sum(F.when(F.col("out"), F.col("length"))).alias("out"), F.sum(F.when(~F.col("out"), F.col("length"))).alias("in_stock"),
+        F.sum("sold").alias("sold"))
+    total = runs.groupBy(*K).agg(
+        F.sum("out").alias("days_out"), F.max("out").alias("longest_run"), F.coalesce(F.sum("in_stock"), F.lit(0)).alias("days_in_stock"),
+        F.coalesce(F.sum("sold"), F.lit(0)).cast(MONEY).alias("units_sold")).where("days_out > 0")
+    lost = F.col("days_out") * F.col("units_sold").cast("double") / F.nullif("days_in_stock", F.lit(0))
+    return total.withColumn("lost_units", lost)
 
 
 def ledger_cost_reconciliation(inp: Inputs) -> DataFrame:
