@@ -8,10 +8,13 @@ resumes from the last committed batch.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstock.config import DEFAULT, Settings
-from tillstock.plans import dimensions, loads, pricing, quality, reports, sales, stock, transfers
+from tillstock.plans import dimensions, loads, pricing, quality, replenishment, reports, sales, stock, transfers
 from tillstock.plans.inputs import Inputs
 
 
@@ -281,6 +284,14 @@ def unposted_pos_sales(spark, staging_dir, settings: Settings = DEFAULT):
     return sales.unposted_pos_sales(inp, dimensions.dim_location(inp))
 
 
+def demand_forecast(spark, staging_dir, settings: Settings = replace(DEFAULT, as_of=dt.date(2024, 5, 26))):
+    return replenishment.demand_forecast(_inp(spark, staging_dir, settings))
+
+
+def replenishment_proposal(spark, staging_dir, settings: Settings = DEFAULT):
+    return replenishment.replenishment_proposal(_inp(spark, staging_dir, settings))
+
+
 # ---------------------------------------------------------------- quality
 
 def duplicate_extract_rows(spark, staging_dir, settings: Settings = DEFAULT):

@@ -113,6 +113,11 @@ def _bridge(inp: Inputs) -> DataFrame:
     return inp.current("store_locations").select("company_name", "store_no", "location_code")
 
 
+def credited_lines(inp: Inputs) -> DataFrame:
+    """Dated POS lines, one for each location that their store is bridged to."""
+    return pos_lines(inp).where("sales_date IS NOT NULL").join(_bridge(inp), ["company_name", "store_no"], "left")
+
+
 def weekly_sales(inp: Inputs) -> DataFrame:
     """Units sold per stock key and week, for as_of's week and the eight before."""
     s = inp.settings
