@@ -83,12 +83,14 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     beside the archives.  ``folder`` must be new, and one every worker reaches.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("html"))
-    digests = pages.where(F.length("html") >= min_revisit_bytes).groupBy(F.sha1("html").alias("same")).agg(
+    large = F.length("html") >= min_revisit_bytes
+    digests = pages.where(large).groupBy(F.sha1("html").alias("same")).agg(
         F.max("page_id").alias("first_id"), F.count("*").alias("copies"))
     repeated = digests.where("copies > 1 AND first_id IS NOT NULL").select("same", "first_id")
-    payload = F.when(F.length("html") >= min_revisit_bytes, F.sha1("html"))
-    records = pages.withColumn("same", payload).join(repeated, "same", "left").select(
+    # Smaller payloads need no partner, so they are written where they are read.
+    joined = pages.where(large).withColumn("same", F.sha1("html")).join(repeated, "same", "left").select(
         "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("refers_to"))
+    records = joined.unionByName(pages.where(~large).withColumn("refers_to", F.lit(None).cast("long")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, offset = None, 0
