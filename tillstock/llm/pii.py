@@ -14,10 +14,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstock.session import work_root
@@ -81,9 +79,42 @@ def _listed(words: Iterable[str]) -> str:
     return " ".join({word.lower() for word in words})
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    """What Spark's xxhash64 gives for each word in lower case."""
-    return np.array([xxhash.xxh64_intdigest(word.lower().encode(), 42) for word in words], np.uint64).view(np.int64)
+_TERMS = "array<struct<word:string,remove:boolean>>"
+
+
+def _text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
+
+
+def _all_words() -> Column:
+    """The different words of ``text`` in lower case, parted by blanks."""
+    @F.pandas_udf("string")
+    def words(texts: pd.Series) -> pd.Series:
+        return pd.Series([_listed(_WORD.findall(text or "")) for text in texts], dtype=object)
+
+    return words("text")
+
+
+def _with_terms(docs: DataFrame, **thresholds: float) -> DataFrame:
+    """``doc`` (a struct of all other columns), text, and as ``terms`` the disclosing words among those of the text.
+
+    The words are joined to the texts that hold them, so neither the driver nor
+    a task ever holds more than those of its texts.
+    """
+    docs = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), "text")
+    words = disclosing_words(docs, **thresholds).checkpoint()
+    if words.isEmpty():
+        return docs.withColumn("terms", F.lit(None).cast(_TERMS))
+    held = docs.select(_text_key().alias("held_by"), F.explode(F.split(_all_words(), " ")).alias("spelled"))
+    held = held.join(words, F.xxhash64("spelled") == F.col("word")).groupBy("held_by").agg(
+        F.collect_set(F.struct(F.col("spelled").alias("word"), "remove")).alias("terms"))
+    return docs.join(held, _text_key() == F.col("held_by"), "left").drop("held_by")
+
+
+def _term_spans(text: str, base: list[tuple[str, int, int]], terms: Iterable[dict] | None) -> list[tuple[str, int, int]]:
+    """All places of the disclosing words that no span of ``base`` touches."""
+    kinds = {term["word"]: "remove" if term["remove"] else "generalise" for term in terms} if terms is not None else {}
+    return [(kinds[m[0].lower()], m.start(), m.end()) for m in _free_words(text, base) if m[0].lower() in kinds] if kinds else []
 
 
 def find_personal_data(docs: DataFrame, generalise_bits: float = 4.0, remove_bits: float = 8.0, min_share: float = 0.5) -> DataFrame:
@@ -92,32 +123,51 @@ def find_personal_data(docs: DataFrame, generalise_bits: float = 4.0, remove_bit
     ``base`` holds the spans found by pattern, ``terms`` those of disclosing
     words as ``remove`` or ``generalise``: all places of such a word, also in
     texts that do not hold the value it discloses.  ``disclosing_words`` says
-    which words these are; 9 bytes for each are held in memory.  NULL counts as
-    empty; repeated rows each get a result; other columns of ``docs`` are not read.
+    which words these are.  NULL counts as empty; repeated rows each get a
+    result; other columns of ``docs`` are not read.
     """
-    words = disclosing_words(docs, generalise_bits, remove_bits, min_share).toArrow().sort_by("word")
-    known, remove = words["word"].to_numpy(), words["remove"].to_numpy()
     span = "struct<kind:string,start:long,end:long>"
 
-    def terms(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        spelled = list(set(_WORD.findall(text))) if len(known) else []
-        if not spelled:
-            return []
-        hashes = _hashes(spelled)
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        kinds = {spelled[i]: "remove" if remove[at[i]] else "generalise" for i in np.flatnonzero(known[at] == hashes)}
-        return [(kinds[m[0]], m.start(), m.end()) for m in _free_words(text, base) if m[0] in kinds] if kinds else []
-
     @F.pandas_udf(f"base array<{span}>, terms array<{span}>")
-    def scan(texts: pd.Series) -> pd.DataFrame:
+    def scan(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
+        for text, known in zip(texts, terms, strict=True):
             base = personal_spans(text or "")
             rows.append([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans]
-                         for spans in (base, terms(text or "", base))])
+                         for spans in (base, _term_spans(text or "", base, known))])
         return pd.DataFrame(rows, columns=["base", "terms"])
 
-    return docs.select("doc_id", scan("text").alias("f")).select("doc_id", "f.*")
+    marked = _with_terms(docs.select("doc_id", "text"), generalise_bits=generalise_bits, remove_bits=remove_bits, min_share=min_share)
+    return marked.select("doc.doc_id", scan("text", "terms").alias("f")).select("doc_id", "f.*")
+
+
+def clean_personal_data(docs: DataFrame, generalise_bits: float = 4.0, remove_bits: float = 8.0, min_share: float = 0.5) -> DataFrame:
+    """``docs`` without personal data in ``text``; all columns and rows stay.
+
+    What is found by pattern is replaced by its kind, as ``[email]``.  Words that
+    disclose such a value are taken out, or where they only narrow it down,
+    replaced by ``[name]`` if they start with a capital and by ``[word]`` if not.
+    Where spans overlap, the one that starts first is replaced, with what stands
+    out of the later one.  A NULL text stays NULL.
+    """
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([text if text is None else _cleaned(text, known) for text, known in zip(texts, terms, strict=True)], dtype=object)
+
+    marked = _with_terms(docs, generalise_bits=generalise_bits, remove_bits=remove_bits, min_share=min_share)
+    return marked.withColumn("cleaned", clean("text", "terms")).select(
+        *(F.col("cleaned").alias("text") if name == "text" else F.col("doc").getField(name).alias(name) for name in docs.columns))
+
+
+def _cleaned(text: str, terms: Iterable[dict] | None) -> str:
+    base, parts, done = personal_spans(text), [], 0
+    for kind, start, end in sorted([*base, *_term_spans(text, base, terms)], key=lambda span: (span[1], -span[2])):
+        if end > done:
+            general = "[name]" if text[start].isupper() else "[word]"
+            shown = {"remove": "", "generalise": general}.get(kind, f"[{kind}]") if start >= done else ""
+            parts += [text[done:max(start, done)], shown]
+            done = end
+    return "".join(parts) + text[done:]
 
 
 def disclosing_words(docs: DataFrame, generalise_bits: float = 4.0, remove_bits: float = 8.0, min_share: float = 0.5) -> DataFrame:
@@ -134,7 +184,7 @@ def disclosing_words(docs: DataFrame, generalise_bits: float = 4.0, remove_bits:
     Exact copies of a text count as one text.
     """
     work_root(docs.sparkSession)
-    text_key = F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
+    text_key = _text_key().alias("text_key")
 
     @F.pandas_udf("values array<string>, words string")
     def protected(texts: pd.Series) -> pd.DataFrame:
@@ -145,10 +195,6 @@ def disclosing_words(docs: DataFrame, generalise_bits: float = 4.0, remove_bits:
                          _listed(m[0] for m in _free_words(text, spans)) if spans else ""))
         return pd.DataFrame(rows, columns=["values", "words"])
 
-    @F.pandas_udf("string")
-    def all_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([_listed(_WORD.findall(text or "")) for text in texts], dtype=object)
-
     word = F.explode(F.split("words", " ")).alias("word")
     found = docs.select(text_key, protected("text").alias("f")).select("text_key", "f.*").where(
         "words <> ''").dropDuplicates(["text_key"]).checkpoint()
@@ -170,7 +216,7 @@ def disclosing_words(docs: DataFrame, generalise_bits: float = 4.0, remove_bits:
     total = docs.count() - copies + n_copied
     if n_copied <= 1_000_000:
         copied = F.broadcast(copied)
-    texts = docs.select(text_key, all_words("text").alias("words")).where("words <> ''").join(copied, "text_key", "left").select(
+    texts = docs.select(text_key, _all_words().alias("words")).where("words <> ''").join(copied, "text_key", "left").select(
         word, (1 / F.coalesce("copies", F.lit(1))).alias("part")).select(F.xxhash64("word").alias("word"), "part")
 
     # As all texts with a word are at least those that hold both, pairs that fail here would fail below.
