@@ -12,6 +12,7 @@ lands, and kept beside the nights.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -26,7 +27,7 @@ from tillstock.session import work_root
 from tillstock.sources.nights import Nights, new_rows
 from tillstock.sources.schemas import columns as staging_columns
 from tillstock.sources.staging import read_staging, staging_path
-from tillstock.sources.tables import path_size, replace_table
+from tillstock.sources.tables import path_size
 
 
 def _cols(table: str, drop=("extracted_at",)) -> tuple[str, ...]:
@@ -225,8 +226,8 @@ def load_change_counts(spark: SparkSession, staging_dir: str, warehouse: str | N
         run_load(spark, staging_dir, table, warehouse)
         batches = batch_counts(LOADS[table], Nights(spark, conformed_root(warehouse, table)))
         if batches is not None:
-            kept = f"{conformed_root(warehouse, table)}/counts"
-            replace_table(batches.coalesce(1), kept)
+            kept = f"{conformed_root(warehouse, table)}/counts/{uuid.uuid4().hex}"
+            batches.coalesce(1).write.parquet(kept)
             batches = spark.read.schema(BATCH_COUNTS).parquet(kept)
             parts.append(batches.select(F.lit(table).alias("target"), "extract_date", "staging_rows", "inserted", "updated",
                                         (F.col("ignored") + F.col("unchanged")).alias("unchanged")))
