@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstock.llm.hashing import mixed, word_hashes
+from tillstock.llm.hashing import mixed, packed, unpacked, word_hashes
 from tillstock.session import work_root
 
 #: Stand for the end of a text, a token of its own, and for what precedes its first word.
@@ -33,15 +33,6 @@ _END, _START = np.uint64(1), np.uint64(2)
 _SCORES = ("doc_id {id}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers as planes of bytes; the many zeros of the high planes compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
 def _grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word and pair hash of each token of the texts in turn, and where each text starts."""
     end = np.array([_END])
@@ -98,15 +89,15 @@ def score_texts(docs: DataFrame, block_chars: int = 12_000_000, smoothing: float
             cuts = np.searchsorted(grams, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
             for part, (keys, counts) in enumerate(zip(np.split(grams, cuts), np.split(times, cuts), strict=True)):
                 steps = np.diff(keys, prepend=np.uint64(0))
-                rows.append((key[0], kind, part, _packed(steps), _packed(counts if key[0] >= each else np.zeros_like(counts))))
+                rows.append((key[0], kind, part, packed(steps), packed(counts if key[0] >= each else np.zeros_like(counts))))
         return pd.DataFrame(rows, columns=["block", "kind", "part", "grams", "times"])
 
     def answer(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
-        grams = [np.cumsum(_unpacked(g), dtype=np.uint64) for g in asked["grams"]]
+        grams = [np.cumsum(unpacked(g), dtype=np.uint64) for g in asked["grams"]]
         _, which = np.unique(np.concatenate(grams), return_inverse=True)
-        totals = np.bincount(which, weights=np.concatenate([_unpacked(t) for t in asked["times"]]))
+        totals = np.bincount(which, weights=np.concatenate([unpacked(t) for t in asked["times"]]))
         found = np.split(totals[which], np.cumsum([len(g) for g in grams])[:-1])
-        rows = pd.DataFrame({"block": asked["block"], "kind": key[0], "part": key[1], "totals": [_packed(f) for f in found]})
+        rows = pd.DataFrame({"block": asked["block"], "kind": key[0], "part": key[1], "totals": [packed(f) for f in found]})
         rows["tokens"], rows["types"] = 0, 0
         rows.loc[0, ["tokens", "types"]] = int(totals.sum()), int((totals > 0).sum())
         return rows
@@ -123,7 +114,7 @@ def score_texts(docs: DataFrame, block_chars: int = 12_000_000, smoothing: float
         """Count of each token, of its pair and of the word before it, and where each text starts."""
         words, pairs, starts = _grams(texts["text"])
         answers = answers.sort_values(["kind", "part"])
-        word, pair = (np.concatenate([_unpacked(t) for t in answers["totals"][answers["kind"] == kind]])[
+        word, pair = (np.concatenate([unpacked(t) for t in answers["totals"][answers["kind"] == kind]])[
             np.unique(grams, return_inverse=True)[1]].astype(float) for kind, grams in enumerate((words, pairs)))
         context = np.concatenate((word[-1:], word[:-1]))
         context[starts] = word[-1]  # as many texts start as end
