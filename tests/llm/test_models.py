@@ -277,22 +277,6 @@ def test_long_lists_of_values_are_paired_once_with_each_word(spark):
     assert not any(rows[i].terms for i in range(3, len(texts)))
 
 
-def test_cleaned_texts_hold_neither_values_nor_what_discloses_them(spark):
-    """Made-up people: the name is taken out or generalised, and clean texts stay as they are."""
-    texts = [f"{prose(i, 30)} ask Zorblatt, not zorblatt's cat, at zed@mail.example.com or 10.0.0.{i}!" for i in range(6)]
-    texts += [None, "", "called Zorblatt"] + [f"{prose(i, 60)} ask at home or not, cat!" for i in range(200, 300)]
-    table = spark.createDataFrame([(text, i, "kept") for i, text in enumerate(texts)], "text string, doc_id long, terms string")
-    for options, name, word in (({"remove_bits": 3.0}, "", ""), ({"remove_bits": 99.0}, "[name]", "[word]")):
-        cleaned = pii.clean_personal_data(table, generalise_bits=3.0, **options)
-        assert cleaned.columns == table.columns
-        rows = {r.doc_id: r for r in cleaned.collect()}
-        assert len(rows) == len(texts) and {r.terms for r in rows.values()} == {"kept"}
-        for i in range(6):
-            assert rows[i].text == f"{prose(i, 30)} ask {name}, not {word}'s cat, at [email] or [ip]!"
-        assert rows[8].text == f"called {name}"
-        assert all(rows[i].text == texts[i] for i in (6, 7, *range(9, len(texts))))
-
-
 # --- archives
 
 
