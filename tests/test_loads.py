@@ -4,13 +4,14 @@ turn, row by row; reruns and incremental runs change nothing."""
 import datetime as dt
 import decimal
 import tempfile
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tillstock.operators.merge import NULL_DAY, NULL_TIME
+from tillstock.operators.merge import NULL_DAY, NULL_TIME, action_counts, merge
 from tillstock.plans import loads
 from tillstock.sources.nights import Nights
 from tillstock.sources.staging import read_staging
@@ -205,3 +206,13 @@ def test_surrogate_keys_do_not_depend_on_shuffle_partitions(spark, tmp_path):
         found.append(skeys(loads.load_extracts(staged, loads.LOADS["item_cards"], f"{tmp_path}/{partitions}"), loads.LOADS["item_cards"].merge))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+@pytest.mark.parametrize("table", ["value_entries", "transfer_lines", "pos_entry_status", "stores"])
+def test_counts_need_only_the_columns_that_decide(spark, table, tmp_path):
+    spec, nights = loads.LOADS[table], Nights(spark, str(tmp_path))
+    loads.take_extracts(read_staging(spark, data_dir("sf0.001"), table), spec, nights)
+    whole = action_counts(merge(None, nights.read(), replace(spec.merge, surrogate_key=None)).actions)
+    counts = loads.batch_counts(spec, nights).drop("staging_rows")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, whole.collect()))
+    assert len(loads._deciding(spec.merge).columns) < len(spec.merge.columns)
