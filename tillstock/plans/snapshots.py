@@ -108,10 +108,12 @@ def write_weekly_closing_stock(inp: Inputs, path: str) -> DataFrame:
         if opening is not None:
             weeks = weeks.where(F.col("week_start") >= lit_date(since))
         # range partitioning by week, then key: each task writes a contiguous run
-        # of weeks, so a week is a few files rather than one per task
+        # of weeks, so a week is a few files rather than one per task; in order of
+        # items, neighbours are alike and take little room, here and when prices are joined
         seen = Observation()
         weeks = weeks.observe(seen, F.min("week_start").alias("first_week"))
-        write_partitions(weeks.repartitionByRange("week_start", *K), path, ["week_start"])
+        in_order = ("week_start", "company_name", "item_no", "variant_code", "location_code")
+        write_partitions(weeks.repartitionByRange(*in_order).sortWithinPartitions(*in_order), path, ["week_start"])
         first = seen.get["first_week"] if opening is None else done.first_week
         done = Row(run=(done.run if done else 0) + 1, first_week=first, last_week=last,
                    ledger_loads=[line.load for line in nights[0].loads()], value_loads=[line.load for line in nights[1].loads()])
