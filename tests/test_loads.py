@@ -215,4 +215,5 @@ def test_counts_need_only_the_columns_that_decide(spark, table, tmp_path):
     whole = action_counts(merge(None, nights.read(), replace(spec.merge, surrogate_key=None)).actions)
     counts = loads.batch_counts(spec, nights).drop("staging_rows")
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, whole.collect()))
-    assert len(loads._deciding(spec.merge).columns) < len(spec.merge.columns)
+    spared = set(spec.merge.columns) - set(loads._deciding(spec.merge).columns)
+    assert bool(spared) == (table != "pos_entry_status")  # there every column decides
