@@ -315,7 +315,8 @@ def stock_value_by_age(inp: Inputs) -> DataFrame:
     """Quantity and value of stock on hand by the age of the receipts it stems from.
 
     What is on hand stems from the latest receipts.  Each one's cost is shared
-    among its units, those that have left included.
+    among its units, those that have left included.  Values are summed as
+    decimals, so that the order of receipts does not show in the last digits.
     """
     held = _first_in_first_out(inp).where("fifo_remaining > 0").select(*K, "entry_no", "_d", "quantity", "fifo_remaining")
     nothing = F.lit(0).cast(MONEY)
@@ -323,7 +324,8 @@ def stock_value_by_age(inp: Inputs) -> DataFrame:
     _, age = age_band(F.col("_d"), inp.settings.as_of, "", "")
     return held.join(entry_costs(inp), ["company_name", "entry_no"], "left").groupBy(*K, age.alias("age_sort")).agg(
         F.sum("fifo_remaining").cast(MONEY).alias("quantity"),
-        F.sum(F.col("fifo_remaining").cast("double") / F.col("quantity").cast("double") * cost).alias("value"),
+        F.sum((F.col("fifo_remaining").cast("double") / F.col("quantity").cast("double") * cost).cast("decimal(28,10)"))
+        .cast("double").alias("value"),
         F.count("*").alias("receipts"))
 
 

@@ -20,6 +20,6 @@ SELECT company_name, location_code, item_no, variant_code,
        CASE WHEN day IS NULL THEN 9 WHEN DATE '2024-06-28' - day <= 30 THEN 1 WHEN DATE '2024-06-28' - day <= 90 THEN 2
             WHEN DATE '2024-06-28' - day <= 180 THEN 3 WHEN DATE '2024-06-28' - day <= 270 THEN 4 WHEN DATE '2024-06-28' - day <= 364 THEN 5
             WHEN DATE '2024-06-28' - day <= 544 THEN 6 WHEN DATE '2024-06-28' - day <= 728 THEN 7 ELSE 8 END AS age_sort,
-       sum(still) AS quantity, sum(still::DOUBLE / quantity::DOUBLE * coalesce(c, 0)::DOUBLE) AS value, count(*) AS receipts
+       sum(still) AS quantity, sum((still::DOUBLE / quantity::DOUBLE * coalesce(c, 0)::DOUBLE)::DECIMAL(28,10))::DOUBLE AS value, count(*) AS receipts
 FROM receipt LEFT JOIN cost USING (company_name, entry_no)
 WHERE still > 0 GROUP BY ALL
