@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -277,6 +278,13 @@ def test_long_lists_of_values_are_paired_once_with_each_word(spark):
     assert not any(rows[i].terms for i in range(3, len(texts)))
 
 
+def test_results_leave_python_in_small_parts():
+    texts = pd.Series(["Zorblatt zed@mail.example.com", None] * 1500)
+    for scan in (pii._protected, pii._all_words):
+        parts = list(scan(iter([texts])))
+        assert max(map(len, parts)) <= 500 and sum(map(len, parts)) == len(texts)
+
+
 # --- archives
 
 

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstock.llm.rows import in_parts
 from tillstock.session import work_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -81,6 +82,22 @@ def _listed(words: Iterable[str]) -> str:
     return " ".join({word.lower() for word in words})
 
 
+def _protected(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The protected values of each text and, if it has any, its other words."""
+    for texts in in_parts(batches):
+        rows = []
+        for text in texts:
+            spans = personal_spans(text or "")
+            rows.append((list({text[start:end] for _, start, end in spans}),
+                         _listed(m[0] for m in _free_words(text, spans)) if spans else ""))
+        yield pd.DataFrame(rows, columns=["values", "words"])
+
+
+def _all_words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in in_parts(batches):
+        yield pd.Series([_listed(_WORD.findall(text or "")) for text in texts], dtype=object)
+
+
 def _hashes(words: list[str]) -> np.ndarray:
     """What Spark's xxhash64 gives for each word in lower case."""
     return np.array([xxhash.xxh64_intdigest(word.lower().encode(), 42) for word in words], np.uint64).view(np.int64)
@@ -109,13 +126,14 @@ def find_personal_data(docs: DataFrame, generalise_bits: float = 4.0, remove_bit
         return [(kinds[m[0]], m.start(), m.end()) for m in _free_words(text, base) if m[0] in kinds] if kinds else []
 
     @F.pandas_udf(f"base array<{span}>, terms array<{span}>")
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            base = personal_spans(text or "")
-            rows.append([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans]
-                         for spans in (base, terms(text or "", base))])
-        return pd.DataFrame(rows, columns=["base", "terms"])
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_parts(batches):
+            rows = []
+            for text in texts:
+                base = personal_spans(text or "")
+                rows.append([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans]
+                             for spans in (base, terms(text or "", base))])
+            yield pd.DataFrame(rows, columns=["base", "terms"])
 
     return docs.select("doc_id", scan("text").alias("f")).select("doc_id", "f.*")
 
@@ -136,19 +154,8 @@ def disclosing_words(docs: DataFrame, generalise_bits: float = 4.0, remove_bits:
     work_root(docs.sparkSession)
     text_key = F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
 
-    @F.pandas_udf("values array<string>, words string")
-    def protected(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            spans = personal_spans(text or "")
-            rows.append((list({text[start:end] for _, start, end in spans}),
-                         _listed(m[0] for m in _free_words(text, spans)) if spans else ""))
-        return pd.DataFrame(rows, columns=["values", "words"])
-
-    @F.pandas_udf("string")
-    def all_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([_listed(_WORD.findall(text or "")) for text in texts], dtype=object)
-
+    protected = F.pandas_udf(_protected, "values array<string>, words string")
+    all_words = F.pandas_udf(_all_words, "string")
     word = F.explode(F.split("words", " ")).alias("word")
     found = docs.select(text_key, protected("text").alias("f")).select("text_key", "f.*").where(
         "words <> ''").dropDuplicates(["text_key"]).checkpoint()

@@ -24,7 +24,8 @@ def in_parts(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Serie
     """
     for batch in batches:
         for low in range(0, len(batch), rows):
-            yield batch.iloc[low:low + rows]
+            yield batch.iloc[low:low + rows].copy()  # a view would keep the whole batch while the next is read
+        del batch
         pa.default_memory_pool().release_unused()
 
 
