@@ -75,3 +75,24 @@ def test_late_postings_rewrite_only_later_weeks(spark, tmp_path):
     kept = [week for week in written if written[week] == before[week]]
     assert max(kept) < min(set(written) - set(kept))
     assert len(kept) > 50
+
+
+def test_balances_and_measures_share_a_kept_ledger(spark):
+    landed = dt.datetime(2024, 1, 2, 2)
+    key = {"company_name": "C", "location_code": None, "item_no": "I", "variant_code": "V", "system_row_version": 1, "extracted_at": landed}
+    ledger = [key | {"entry_no": n, "location_code": place, "entry_type": "Purchase", "document_type": " ", "quantity": Decimal(n or 5),
+                     "remaining_quantity": Decimal(1), "posting_date": day}
+              for n, place, day in ((1, "L", "2024-01-01"), (2, "L", "2024-02-01"), (3, None, "2024-01-01"), (None, "L", None))]
+    values = [key | {"entry_no": 10 + n, "item_ledger_entry_no": n, "location_code": "L", "cost_amount_actual": Decimal("1.5"),
+                     "cost_amount_expected": Decimal(n)} for n in (1, 2, 3)]
+    inp = Inputs(spark, "unused", documents={"item_ledger_entries": _table(spark, "item_ledger_entries", ledger * 2),
+                                             "value_entries": _table(spark, "value_entries", values * 2)})
+
+    def results():
+        return snapshots.closing_spans(inp), stock.ledger_measures(stock.ledger_with_costs(inp))
+
+    before = [rows_of(df) for df in results()]
+    stock.keep_costed_ledger(inp)
+    for df, rows in zip(results(), before, strict=True):
+        assert df.inputFiles() and all("costed-ledger" in file for file in df.inputFiles())
+        assert len(rows[1]) >= 2 and not diff(*rows_of(df), *rows)

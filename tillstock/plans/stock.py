@@ -9,6 +9,7 @@ and every ledger measure is computed in one pass of conditional aggregates.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillstock.functions.numbers import MONEY, times
 from tillstock.functions.text import decode_escapes
 from tillstock.operators.intervals import join_valid
 from tillstock.plans.inputs import K, Inputs, join_on_k
+from tillstock.session import work_root
 
 VALUE_SUMS: tuple[str, ...] = (
     "valued_quantity", "item_ledger_entry_quantity", "invoiced_quantity", "cost_amount_actual",
@@ -105,6 +107,8 @@ def ledger_with_costs(inp: Inputs, match: tuple[str, ...] = K) -> DataFrame:
     A NULL key part never matches, so value entries without a ledger entry
     number are left out before they meet in one task.
     """
+    if inp.costed_ledger is not None and match == K:
+        return inp.costed_ledger
     vals = inp.values.filter(F.col("item_ledger_entry_no").isNotNull()).repartition("company_name", "item_ledger_entry_no")
     roll = vals.groupBy(*match, "item_ledger_entry_no").agg(
         F.sum("cost_amount_actual").alias("_actual"), F.sum("cost_amount_expected").alias("_expected"))
@@ -118,6 +122,17 @@ def ledger_with_costs(inp: Inputs, match: tuple[str, ...] = K) -> DataFrame:
     return joined.drop(*[f"_v_{k}" for k in match], "_v_entry_no")
 
 
+def keep_costed_ledger(inp: Inputs) -> None:
+    """Write once what balances and measures read of ``ledger_with_costs``, for runs that work out several of them.
+
+    Each would else shuffle the whole ledger and all value entries again.
+    """
+    path = f"{work_root(inp.spark)}/costed-ledger-{uuid.uuid4().hex}"
+    ledger_with_costs(inp).select(*K, "entry_type", "document_type", "posting_date", "quantity", "remaining_quantity",
+                                  "_actual", "_expected").write.parquet(path)
+    inp.costed_ledger = inp.spark.read.parquet(path)
+
+
 def ledger_measures(ledger: DataFrame, with_costs: bool = True) -> DataFrame:
     """One pass over ledger rows: balances, costs, movement dates, received and sold."""
     et, doc = F.col("entry_type"), F.col("document_type")
